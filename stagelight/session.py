@@ -78,3 +78,35 @@ def ensure_parent(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(os.path.dirname(p), exist_ok=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def publish_version(spark: SparkSession, base: str, version: str) -> None:
+    """Make ``{base}/{version}`` the current version of a set of tables.
+
+    A new pointer file ``_CURRENT.{version}`` is written under a temporary name
+    and renamed into place; readers take the greatest pointer, so tables are
+    swapped together and nothing is overwritten in place.
+    """
+    fs, tmp = _fs(spark, f"{base}/_tmp.{version}")
+    out = fs.create(tmp, True)
+    out.write(bytearray(version.encode("utf-8")))
+    out.close()
+    _, final = _fs(spark, f"{base}/_CURRENT.{version}")
+    if not fs.rename(tmp, final):
+        raise RuntimeError(f"could not publish {base}/{version}")
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The version named by the greatest pointer under ``base``, if any."""
+    fs, root = _fs(spark, base)
+    if not fs.exists(root):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    pointers = sorted(n for n in names if n.startswith("_CURRENT."))
+    return pointers[-1][len("_CURRENT."):] if pointers else None

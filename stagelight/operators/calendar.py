@@ -298,6 +298,7 @@ def event_calendar(joined: DataFrame, listing: DataFrame, now: datetime) -> Data
     ts = F.col("timestamp")
     return cal.select(
         *EVENT_KEY, "title", "slug", "performanceType", "date", "time", "day", "url", "performanceId",
+        "poll_id",
         ((ts > t) & (ts <= now_c + F.expr("INTERVAL 23 HOURS"))).alias("in_next_24h"),
         ((ts > t) & (ts <= t + F.expr("INTERVAL 7 DAYS"))).alias("in_next_7d"),
         (F.col("_first_poll").isNull() | (F.col("_first_poll") == F.col("poll_id"))).alias("is_new"),

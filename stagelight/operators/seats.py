@@ -46,6 +46,7 @@ def zone_price_map(records: Column) -> Column:
             r["ZoneId"].alias("k"),
             effective_price(r["Price"], r["Enabled"]).isNull().alias("n"),
             effective_price(r["Price"], r["Enabled"]).alias("p"),
+            r["PriceTypeId"].isNull().alias("tn"),
             r["PriceTypeId"].alias("t"),
         ),
     )
@@ -130,7 +131,8 @@ def cheapest_price_per_seat(api: DataFrame) -> DataFrame:
     )
     g = s.groupBy("poll_id", "SeatId", "SectionId").agg(
         _pick_min(
-            [F.col("Price").isNull(), F.col("Price"), F.col("PriceTypeId"), F.col("pos")],
+            [F.col("Price").isNull(), F.col("Price"), F.col("PriceTypeId").isNull(), F.col("PriceTypeId"),
+             F.col("pos")],
             ["PerformanceId", "ZoneId", "PriceTypeId", "Price"],
         ).alias("m")
     )
@@ -209,7 +211,8 @@ def seat_table(
         "SeatName", "PriceTypeId", "Price", "SeatStatusId", "x", "y",
     ]
     g = s.groupBy("poll_id", "SeatId", "SectionId").agg(
-        _pick_min([F.col("Price").isNull(), F.col("Price"), F.col("PriceTypeId"), F.col("pos")], keep).alias("m")
+        _pick_min([F.col("Price").isNull(), F.col("Price"), F.col("PriceTypeId").isNull(), F.col("PriceTypeId"),
+                   F.col("pos")], keep).alias("m")
     )
     g = g.select("poll_id", "SeatId", "SectionId", *[F.col(f"m.row.{c}").alias(c) for c in keep])
     labels = checked_broadcast(seat_status_labels(statuses).select(F.col("Id").alias("SeatStatusId"), "SeatStatusStr"))

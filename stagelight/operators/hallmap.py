@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stagelight.config import VenueConfig
 from stagelight.sources import markup
 from stagelight.sources.payloads import parsed_payloads, prune
 from stagelight import schemas
-from stagelight.session import checked_broadcast
 
 
 def svg_seat_positions(maps: DataFrame, venue: VenueConfig) -> DataFrame:
@@ -18,13 +16,7 @@ def svg_seat_positions(maps: DataFrame, venue: VenueConfig) -> DataFrame:
 
     One row per ``(map_id, ZoneName, element_id)``; a repeated id keeps its first element.
     """
-    els = markup.svg_seat_elements(maps, venue)
-    w = Window.partitionBy("map_id", "ZoneName", "element_id").orderBy("doc_pos")
-    return (
-        els.withColumn("_r", F.row_number().over(w))
-        .where("_r = 1")
-        .select("map_id", "ZoneName", "element_id", "cx", "cy")
-    )
+    return markup.svg_seat_elements(maps, venue).select("map_id", "ZoneName", "element_id", "cx", "cy")
 
 
 def seat_name_from_element(positions: DataFrame) -> DataFrame:
@@ -42,12 +34,13 @@ def seat_names_by_id(api: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     Records of one seat agree across polls, so the smallest name is taken. When
     ``ids`` is given, only those seat ids are kept before the aggregation.
     """
-    p = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["Id", "SeatRow", "SeatNumber"]))
+    p = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["Id", "SeatRow", "SeatNumber"]), dedupe=False)
     recs = p.select(F.inline("records")).select(
         F.col("Id").alias("SeatId"), F.concat("SeatRow", "SeatNumber").alias("SeatName")
     )
     if ids is not None:
-        recs = recs.join(checked_broadcast(ids), "SeatId", "left_semi")
+        # The ids come from one drawing, so their number is bounded by the hall.
+        recs = recs.join(F.broadcast(ids), "SeatId", "left_semi")
     return recs.where(F.col("SeatId").isNotNull()).groupBy("SeatId").agg(F.min("SeatName").alias("SeatName"))
 
 
@@ -67,8 +60,7 @@ def resolve_icon_seats(positions: DataFrame, api: DataFrame, venue: VenueConfig)
 
 def current_map(maps: DataFrame) -> DataFrame:
     """The drawing with the greatest ``fetched_at`` (ties to the greatest ``map_id``)."""
-    latest = maps.agg(F.max(F.struct("fetched_at", "map_id")).alias("m")).select("m.map_id")
-    return maps.join(latest, "map_id", "left_semi")
+    return maps.orderBy(F.desc("fetched_at"), F.desc("map_id")).limit(1)
 
 
 def seat_position_load(maps: DataFrame, api: DataFrame, venue: VenueConfig) -> DataFrame:

@@ -82,8 +82,12 @@ def _bigint(c: Column) -> Column:
 
 
 def availability_timeline(api: DataFrame) -> DataFrame:
-    """Counts per usable seats poll: records, free (status 0), null status, changed since opening."""
-    p = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["SeatStatusId", "StatusChangedAt"]))
+    """Counts per usable seats poll: records, free (status 0), null status, changed since opening.
+
+    Each landed copy is reduced to one narrow row where it lies; copies of a
+    poll give equal rows, which are then collapsed by ``poll_id``.
+    """
+    p = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["SeatStatusId", "StatusChangedAt"]), dedupe=False)
     r = F.col("records")
     return p.select(
         F.col("performance_id").alias("PerformanceId"),
@@ -93,7 +97,7 @@ def availability_timeline(api: DataFrame) -> DataFrame:
         _bigint(F.size(F.filter(r, lambda x: x["SeatStatusId"] == 0))).alias("available"),
         _bigint(F.size(F.filter(r, lambda x: x["SeatStatusId"].isNull()))).alias("null_status"),
         _bigint(F.size(F.filter(r, lambda x: x["StatusChangedAt"].isNotNull()))).alias("sold_since_open"),
-    )
+    ).dropDuplicates(["poll_id"])
 
 
 # Seat x price joins ----------------------------------------------------------------
@@ -202,9 +206,8 @@ def seat_table(
         best["PriceTypeId"].alias("PriceTypeId"), best["Price"].alias("Price"),
         F.col("r.SeatStatusId").alias("SeatStatusId"),
     ).where(F.col("ZoneName").isin(list(venue.zone_whitelist)))
-    pos = checked_broadcast(positions.select(
-        "SeatName", F.col("ZoneName").alias("ZoneNameGeneral"), "x", "y"
-    ))
+    # Positions come from one seat-map drawing: one row per seat of the hall.
+    pos = F.broadcast(positions.select("SeatName", F.col("ZoneName").alias("ZoneNameGeneral"), "x", "y"))
     s = s.join(pos, ["SeatName", "ZoneNameGeneral"], "inner")
     keep = [
         "PerformanceId", "fetched_at", "ZoneId", "ZoneName", "ZoneNameGeneral", "SeatRow", "SeatNumber",

@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Landed response bodies are JSON that compresses about twenty-fold in Parquet,
+# so a scan split is sized for the expanded text: 8 MiB on disk is roughly
+# 160 MiB of JSON per task. The open cost is lowered so small tables still
+# spread over the cores. Each value applies only where the session still has
+# Spark's default.
+TUNING = {
+    "spark.sql.files.maxPartitionBytes": ("134217728b", "8m"),
+    "spark.sql.files.openCostInBytes": ("4194304b", "1m"),
+}
+
+
+def configure(spark: SparkSession) -> None:
+    """Apply the scan sizing above to a session that has not chosen its own."""
+    for key, (default, value) in TUNING.items():
+        if spark.conf.get(key) == default:
+            spark.conf.set(key, value)
+
+
 def ship_by_value(module) -> None:
     """Send a module's task-side Python code inside the task itself.
 

@@ -78,7 +78,11 @@ class _SeatWalker(HTMLParser):
 
 
 def svg_seat_elements(maps: DataFrame, venue: VenueConfig) -> DataFrame:
-    """Seat elements of every drawing: ``(map_id, ZoneName, element_id, cx, cy, doc_pos)``."""
+    """Seat elements of every drawing: ``(map_id, ZoneName, element_id, cx, cy, doc_pos)``.
+
+    One row per ``(map_id, ZoneName, element_id)``: a drawing is one row, so
+    repeats are dropped inside the task that parses it.
+    """
     groups = dict(venue.svg_zone_groups)
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +94,12 @@ def svg_seat_elements(maps: DataFrame, venue: VenueConfig) -> DataFrame:
                 w = _SeatWalker(groups)
                 w.feed(svg)
                 w.close()
+                seen: set[tuple[str, str]] = set()
                 for i, (zone, eid, cx, cy) in enumerate(w.out):
+                    # A repeated (zone, id) within one drawing keeps its first element.
+                    if (zone, eid) in seen:
+                        continue
+                    seen.add((zone, eid))
                     rows.append((map_id, zone, eid, cx, cy, i))
             yield pd.DataFrame(rows, columns=["map_id", "ZoneName", "element_id", "cx", "cy", "doc_pos"])
 

@@ -43,14 +43,20 @@ def payload_index(api: DataFrame, kind: str) -> DataFrame:
     return d.select(*META, failure_reason(F.col("http_status"), F.col("body")).alias("reason"))
 
 
-def parsed_payloads(api: DataFrame, kind: str, record: StructType | None = None) -> DataFrame:
+def parsed_payloads(
+    api: DataFrame, kind: str, record: StructType | None = None, dedupe: bool = True
+) -> DataFrame:
     """Usable responses of ``kind`` with their body parsed into ``records`` (array of structs).
 
     A body parses when it is a whole JSON array; ``from_json`` alone would wrap a
     JSON object into a one-element array, hence the leading-bracket test.
+    With ``dedupe=False`` copies are parsed where they lie and the caller must
+    reduce them (a per-poll count or a min/max does not change with copies),
+    which spares the shuffle of whole bodies.
     """
     record = record or schemas.PAYLOAD_RECORDS[kind]
-    d = distinct_payloads(api, kind).where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    src = distinct_payloads(api, kind) if dedupe else api.where(F.col("kind") == kind)
+    d = src.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     recs = F.from_json(F.col("body"), ArrayType(record))
     return d.select(
         *META,

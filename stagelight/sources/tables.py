@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagelight import schemas
+from stagelight.session import configure
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,6 +19,7 @@ class Landed:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        configure(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

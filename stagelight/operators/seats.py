@@ -347,10 +347,12 @@ def status_filter_seats(filters: DataFrame, seats: DataFrame, venue: VenueConfig
     counts = ex.join(per_status, "SeatStatusId", "inner").groupBy("viewer_id", "saved_at", "filter_text").agg(
         F.sum("n").alias("matching_seats")
     )
-    out = f.join(counts, ["viewer_id", "saved_at", "filter_text"], "left")
+    fa, ca = f.alias("f"), counts.alias("c")
+    key = ["viewer_id", "saved_at", "filter_text"]
+    out = fa.join(ca, [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in key], "left")
     return out.select(
-        "viewer_id", "saved_at", "filter_text", "status_ids",
-        F.coalesce(F.col("matching_seats"), F.lit(0)).cast("bigint").alias("matching_seats"),
+        *[F.col(f"f.{k}").alias(k) for k in key], F.col("f.status_ids").alias("status_ids"),
+        F.coalesce(F.col("c.matching_seats"), F.lit(0)).cast("bigint").alias("matching_seats"),
     )
 
 

@@ -30,13 +30,16 @@ def complete_polls(landed: DataFrame) -> DataFrame:
 
 def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig = DEFAULT_VENUE,
                     max_files: int | None = None) -> DataFrame:
-    """Keep ``{out}/seat_table`` current; return it.
+    """Keep ``{out}/seat_table`` current; return the visible seat table.
 
     Each batch lands its rows (the bronze copy, one partition per batch id),
-    quarantines failed responses, finds every touched performance's newest
-    complete poll, and rewrites that performance's partition only when the
-    poll is newer than the stored one. A late poll never replaces a newer
-    one, and a poll whose prices or zones arrive later is used once complete.
+    quarantines failed responses, and for every touched performance records
+    its current poll: the newest usable seats poll. When that poll is
+    complete (usable prices and zones landed too) and newer than the stored
+    one, the performance's partition is rewritten from it; a late poll never
+    replaces a newer one, and a poll whose prices or zones arrive in a later
+    batch is written once complete. Readers see a performance's rows only for
+    its current poll, so the final table equals the batch seat table.
     """
     t = Landed(spark, root)
     positions = build_seat_positions(spark, root, f"{out}/positions", venue)
@@ -52,23 +55,36 @@ def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig
         landed = spark.read.schema(_LANDED).parquet(f"{out}/landed").drop("batch_id")
         touched = df.select(F.col("performance_id")).distinct()
         landed = landed.join(touched, "performance_id", "left_semi")
-        newest = complete_polls(landed).groupBy("PerformanceId").agg(
-            F.max(F.struct("fetched_at", "poll_id")).alias("n")
-        ).select("PerformanceId", F.col("n.poll_id").alias("poll_id"), F.col("n.fetched_at").alias("fetched_at"))
+        current = seats.latest_seat_polls(landed)
+        store.write_partitioned(current.withColumn("batch_id", F.lit(batch_id).cast("int")),
+                                f"{out}/current_polls", ["batch_id"], "dynamic")
+        todo = current.join(complete_polls(landed).select("poll_id"), "poll_id", "left_semi")
         if path_exists(spark, table_path):
             stored = store.read_typed(spark, table_path, schemas.SEAT_TABLE).groupBy("PerformanceId").agg(
                 F.max(F.struct("fetched_at", "poll_id")).alias("s")
             )
-            newest = newest.join(stored, "PerformanceId", "left").where(
+            todo = todo.join(stored, "PerformanceId", "left").where(
                 F.col("s").isNull() | (F.struct("fetched_at", "poll_id") > F.col("s"))
             ).drop("s")
         # Fix the choice before the partitions it was read from are rewritten.
-        newest = newest.checkpoint(eager=True)
-        rows = seats.seat_table(landed, statuses, positions, venue, polls=newest)
+        todo = todo.checkpoint(eager=True)
+        rows = seats.seat_table(landed, statuses, positions, venue, polls=todo)
         store.write_partitioned(rows, table_path, ["PerformanceId"], "dynamic")
 
     run_until_caught_up(landed_stream(spark, root, "api_payloads", max_files), handle, f"{out}/_checkpoints/seats")
-    return store.read_typed(spark, table_path, schemas.SEAT_TABLE)
+    return read_seat_table(spark, out)
+
+
+def read_seat_table(spark: SparkSession, out: str) -> DataFrame:
+    """Seat rows of each performance's current poll."""
+    table = store.read_typed(spark, f"{out}/seat_table", schemas.SEAT_TABLE)
+    cur_path = f"{out}/current_polls"
+    if not path_exists(spark, cur_path):
+        return table.where(F.lit(False))
+    cur = spark.read.parquet(cur_path).groupBy("PerformanceId").agg(
+        F.max(F.struct("fetched_at", "poll_id")).alias("c")
+    ).select("PerformanceId", F.col("c.poll_id").alias("poll_id"))
+    return table.join(cur, ["PerformanceId", "poll_id"], "left_semi")
 
 
 STREAM_SEAT_COLUMNS = ["PerformanceId", "SeatId", "SectionId", "poll_id", "ZoneNameGeneral", "SeatName", "Price",

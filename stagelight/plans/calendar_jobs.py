@@ -176,6 +176,14 @@ def request_plan(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, mo
     return C.request_plan(activities(spark, root), now, V, mode_of_sale)
 
 
+def fetch_endpoints(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Responses for every planned request, replayed from the landed responses, with their errors."""
+    from stagelight.sources.fetch import replay_from_archive
+
+    plan = C.request_plan(activities(spark, root), now, V)
+    return replay_from_archive(plan, Landed(spark, root).api_payloads)
+
+
 def performance_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Details of every polled performance, ordered by date and time."""
     return C.performance_lookup(Landed(spark, root).api_payloads, all_events(spark, root), V)

@@ -81,6 +81,15 @@ def flatten_events(listing: DataFrame, venue: VenueConfig) -> DataFrame:
     ).dropDuplicates(["poll_id", "page", "item_pos", "perf_pos", "location_id"])
 
 
+def extract_locations(listing: DataFrame) -> DataFrame:
+    """Location ids and names from the ``included`` rows of every parseable listing page."""
+    pages = listing.dropDuplicates(["poll_id", "page"]).where(F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
+    doc = F.from_json(F.col("body"), schemas.LISTING_DOC)
+    inc = pages.select("poll_id", F.explode(doc["included"]).alias("i")).where(F.col("i.type") == "locations")
+    return inc.select("poll_id", F.col("i.id").alias("locationId"), F.col("i.attributes.title").alias("location")) \
+        .distinct()
+
+
 def dedup_events(flat: DataFrame) -> DataFrame:
     """One row per ``(poll_id, type, productionId, location, timestamp)``.
 

@@ -66,6 +66,19 @@ def zone_name_map(records: Column) -> Column:
     return F.map_from_entries(F.transform(firsts, lambda x: F.struct(x["k"], x["a"])))
 
 
+def flatten_zones(api: DataFrame, venue: VenueConfig) -> DataFrame:
+    """Zone records of every usable zones payload, unnested: the zone name is the group's alias."""
+    p = parsed_payloads(api, "zones")
+    z = p.select("poll_id", F.col("performance_id").alias("PerformanceId"), F.posexplode("records").alias("pos", "r"))
+    return z.select(
+        "poll_id", "PerformanceId", F.col("r.Zone.Id").alias("ZoneId"),
+        F.col("r.Zone.Description").alias("Description"), F.col("r.Zone.ZoneGroup.Id").alias("ZoneGroupId"),
+        F.col("r.Zone.ZoneGroup.AliasDescription").alias("ZoneName"),
+        general_zone(F.col("r.Zone.ZoneGroup.AliasDescription"), venue).alias("ZoneNameGeneral"),
+        F.col("r.Zone.ZoneGroup.AliasDescription").isin(list(venue.zone_whitelist)).alias("on_map"),
+    )
+
+
 def general_zone(zone: Column, venue: VenueConfig) -> Column:
     """Boxes and slips fold into their parent zone; other zones stay as they are."""
     pairs = []
@@ -158,6 +171,11 @@ def latest_seat_polls(api: DataFrame) -> DataFrame:
     )
 
 
+def _small(df: DataFrame, limit: int = 1_000_000) -> bool:
+    """Whether a materialised frame holds at most ``limit`` rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def seat_status_labels(statuses: DataFrame) -> DataFrame:
     """Seat statuses with their display label ``Id (StatusCode)``."""
     return statuses.select(
@@ -182,7 +200,9 @@ def seat_table(
     """
     available_ids = tuple(available_ids if available_ids is not None else venue.available_status_ids)
     polls = polls if polls is not None else latest_seat_polls(api)
-    chosen = api.join(polls.select("poll_id"), "poll_id", "left_semi")
+    # One small row per performance; fixed once so the three payload kinds reuse it.
+    ids = polls.select("poll_id").checkpoint(eager=True)
+    chosen = api.join(F.broadcast(ids) if _small(ids) else ids, "poll_id", "left_semi")
     seats = parsed_payloads(chosen, "seats", prune(schemas.SEAT_RECORD, _SEAT_FIELDS))
     prices = parsed_payloads(chosen, "prices").select("poll_id", zone_price_map(F.col("records")).alias("price_map"))
     zones = parsed_payloads(chosen, "zones").select("poll_id", zone_name_map(F.col("records")).alias("zone_map"))

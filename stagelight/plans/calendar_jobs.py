@@ -62,6 +62,11 @@ def dedup_events(spark: SparkSession, root: str) -> DataFrame:
     return deduped_events(spark, root).select(*C.DEDUP_COLUMNS)
 
 
+def extract_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Location ids and names listed by every parseable listing page."""
+    return C.extract_locations(Landed(spark, root).listing_pages)
+
+
 def production_activities(spark: SparkSession, root: str) -> DataFrame:
     """Performances embedded in production pages, with local time parts."""
     return activities(spark, root)
@@ -301,6 +306,9 @@ def scan_filter(df: DataFrame, filters, columns) -> DataFrame:
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cond = F.lit(True)
+    if isinstance(filters, dict):
+        # {column: values} means column IN values.
+        filters = [(c, "in", list(v)) for c, v in filters.items()]
     for col, op, value in filters:
         c = F.col(col)
         if op == "=":

@@ -52,6 +52,11 @@ def derive_seat_columns(spark: SparkSession, root: str, venue: VenueConfig = DEF
     return seats.derive_seat_columns(_t(spark, root).api_payloads, venue)
 
 
+def flatten_zones(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
+    """Zone records of every usable zones payload with their display and folded names."""
+    return seats.flatten_zones(_t(spark, root).api_payloads, venue)
+
+
 def price_quantiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Approximate price percentiles per zone across all polls."""
     return seats.price_quantiles_by_zone(_t(spark, root).api_payloads)

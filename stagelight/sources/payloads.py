@@ -38,9 +38,15 @@ def distinct_payloads(api: DataFrame, kind: str) -> DataFrame:
 
 
 def payload_index(api: DataFrame, kind: str) -> DataFrame:
-    """Narrow per-poll facts for ``kind``: meta columns plus ``reason`` (null = usable)."""
-    d = distinct_payloads(api, kind)
-    return d.select(*META, failure_reason(F.col("http_status"), F.col("body")).alias("reason"))
+    """Narrow per-poll facts for ``kind``: meta columns plus ``reason`` (null = usable).
+
+    Validity is decided where each landed row lies and only the narrow rows
+    are de-duplicated, so no response body is shuffled.
+    """
+    d = api.where(F.col("kind") == kind)
+    return d.select(*META, failure_reason(F.col("http_status"), F.col("body")).alias("reason")).dropDuplicates(
+        ["poll_id"]
+    )
 
 
 def parsed_payloads(
@@ -55,14 +61,16 @@ def parsed_payloads(
     which spares the shuffle of whole bodies.
     """
     record = record or schemas.PAYLOAD_RECORDS[kind]
-    src = distinct_payloads(api, kind) if dedupe else api.where(F.col("kind") == kind)
-    d = src.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    d = api.where((F.col("kind") == kind) & (F.col("http_status") == 200) & F.col("body").isNotNull())
     recs = F.from_json(F.col("body"), ArrayType(record))
-    return d.select(
+    parsed = d.select(
         *META,
         recs.alias("records"),
         F.ltrim(F.col("body")).startswith("[").alias("_array"),
     ).where(F.col("records").isNotNull() & F.col("_array")).drop("_array")
+    # Copies are parsed where they lie (with only the fields asked for) and the
+    # compact parsed arrays, not the JSON text, are de-duplicated by poll.
+    return parsed.dropDuplicates(["poll_id"]) if dedupe else parsed
 
 
 def prune(record: StructType, names: list[str]) -> StructType:

@@ -27,13 +27,18 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
         w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     elif replace == "append":
         w.mode("append").parquet(path)
+    elif replace == "append-unique":
+        # Every run adds new uniquely named files; nothing is replaced.
+        w.mode("append").option("compression", "gzip").parquet(path)
     else:
         w.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored dataset with its declared schema; a missing dataset reads as empty."""
+def read_typed(spark: SparkSession, path: str, schema: StructType, allow_empty: bool = True) -> DataFrame:
+    """Read a stored dataset with its declared schema; a missing dataset reads as empty unless forbidden."""
     if not path_exists(spark, path):
+        if not allow_empty:
+            raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -43,6 +48,36 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def overwrite_staged(df: DataFrame, path: str, stage: str) -> DataFrame:
+    """Replace a dataset that ``df`` itself reads: write to ``stage`` first, then copy into place.
+
+    The replacement is computed completely before ``path`` is touched, so the
+    plan never reads files it is deleting. Returns the staged rows.
+    """
+    df.write.mode("errorifexists").parquet(stage)
+    staged = df.sparkSession.read.parquet(stage)
+    staged.write.mode("overwrite").parquet(path)
+    return staged
+
+
+def sink_table(df: DataFrame, table: str, mode: str = "append") -> None:
+    """Write to a catalog table, appending or replacing it."""
+    df.write.mode(mode).saveAsTable(table)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType, allow_empty: bool = True) -> DataFrame:
+    """Read multi-line JSON documents with a declared schema; a missing path is empty unless forbidden."""
+    if not path_exists(spark, path):
+        if not allow_empty:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.option("multiLine", True).schema(schema).json(path)
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").json(path)
+
+
 _SNAPSHOT = StructType(
     [StructField("name", StringType()), StructField("schema", StringType()), StructField("rows", StringType())]
 )

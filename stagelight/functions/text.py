@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: separators (incl. no-break space) and control blanks.
-_WS = r"[\s\p{Z}\u0085​﻿]"
+# Unicode white space as Python's str.isspace sees it: ASCII blanks, separators
+# (no-break spaces included), the information separators and next-line.
+_WS = r"[\s\p{Z}\u001c-\u001f\u0085]"
 
 
 def trim_unicode(c: Column) -> Column:

@@ -76,7 +76,8 @@ def seat_position_load(maps: DataFrame, api: DataFrame, venue: VenueConfig) -> D
         F.col("cx").try_cast("double").alias("x"), F.col("cy").try_cast("double").alias("y"),
     )
     both = icons.unionByName(plain).where(F.col("SeatName").isNotNull())
-    return both.groupBy("SeatName", "ZoneName").agg(F.min(F.struct("x", "y")).alias("p")).select(
+    order = F.struct(F.col("x").isNull(), "x", F.col("y").isNull(), "y")
+    return both.groupBy("SeatName", "ZoneName").agg(F.min(F.struct(order.alias("o"), "x", "y")).alias("p")).select(
         "SeatName", "ZoneName", "p.x", "p.y"
     )
 

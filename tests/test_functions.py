@@ -85,6 +85,8 @@ def test_url_decoders(spark):
 def test_trim_and_shorten(spark):
     assert one(spark, text.trim_unicode(F.col("s")), " \t Aune Elsel \t") == "Aune Elsel"
     assert one(spark, text.trim_unicode(F.col("s")), None) is None
+    odd = "\u00a0\u2003\x1f Ann B\u00a0\u3000\x85"
+    assert one(spark, text.trim_unicode(F.col("s")), odd) == odd.strip()
     assert one(spark, text.shorten(F.col("s"), 20), "The Widow of the Northern Marsh") == "The Widow of the Nor..."
     assert one(spark, text.shorten(F.col("s"), 20), "Exactly twenty chars") == "Exactly twenty chars"
 

@@ -17,7 +17,7 @@ from stagelight.config import DEFAULT_NOW, DEFAULT_VENUE, VenueConfig
 from stagelight.operators import calendar as C
 from stagelight.operators import colours
 from stagelight.operators.seats import availability_timeline as _timeline
-from stagelight.session import fresh_store
+from stagelight.session import fresh_store, materialize
 from stagelight.sources import events_store, store
 from stagelight.sources.tables import Landed
 
@@ -46,7 +46,9 @@ def all_events(spark: SparkSession, root: str, venue: VenueConfig = V) -> DataFr
 
 
 def calendar(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, venue: VenueConfig = V) -> DataFrame:
-    return C.event_calendar(joined_events(spark, root, venue), Landed(spark, root).listing_pages, now)
+    """The latest calendar; the joined events it reads twice are computed once."""
+    joined = materialize(joined_events(spark, root, venue))
+    return C.event_calendar(joined, Landed(spark, root).listing_pages, now)
 
 
 # Registered jobs -------------------------------------------------------------------------------
@@ -104,14 +106,14 @@ def new_performances(spark: SparkSession, root: str) -> DataFrame:
 
 def unseen_events(spark: SparkSession, root: str) -> DataFrame:
     """Per poll, events with a performance id not stored before and not of a new production."""
-    d = deduped_events(spark, root)
+    d = materialize(deduped_events(spark, root))
     j = C.join_event_performances(d, activities(spark, root))
     return C.unseen_events(j, C.new_productions(d))
 
 
 def classify_new_titles(spark: SparkSession, root: str) -> DataFrame:
     """Per poll, new titles labelled as new productions or new performances only."""
-    d = deduped_events(spark, root)
+    d = materialize(deduped_events(spark, root))
     return C.classify_new_titles(d, C.new_productions(d), C.new_performances(d))
 
 
@@ -214,7 +216,7 @@ def title_colours(spark: SparkSession, root: str, venue: VenueConfig = V) -> Dat
 
 def persist_title_colours(spark: SparkSession, root: str) -> DataFrame:
     """Stable chart colours of main-stage titles across polls; the latest map is stored."""
-    c = title_colours(spark, root)
+    c = materialize(title_colours(spark, root))
     out = fresh_store(spark, "colours")
     last = c.groupBy("venue").agg(F.max("seq").alias("seq"))
     store.overwrite(c.join(last, ["venue", "seq"], "left_semi").select("venue", "title", "colour_index"),
@@ -279,7 +281,7 @@ LEFT JOIN (SELECT productionId, min(location) AS location FROM {events} GROUP BY
 def productions_view(spark: SparkSession, root: str) -> DataFrame:
     """A typed catalog view over stored production performances, timestamps to whole seconds."""
     out = fresh_store(spark, "productions")
-    d = deduped_events(spark, root)
+    d = materialize(deduped_events(spark, root))
     acts = activities(spark, root).join(
         d.select(F.col("productionId").alias("production_id")).distinct(), "production_id", "left_semi"
     )

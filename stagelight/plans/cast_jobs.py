@@ -12,7 +12,7 @@ from stagelight import schemas
 from stagelight.config import DEFAULT_NOW, DEFAULT_VENUE, VenueConfig
 from stagelight.operators import casts as K
 from stagelight.plans.calendar_jobs import all_events
-from stagelight.session import current_version, fresh_store, path_exists, publish_version
+from stagelight.session import current_version, fresh_store, materialize, publish_version
 from stagelight.sources import store
 from stagelight.sources.tables import Landed
 
@@ -37,7 +37,8 @@ def historic(spark: SparkSession, root: str, venue: VenueConfig = V) -> DataFram
 
 
 def backfill(spark: SparkSession, root: str, venue: VenueConfig = V) -> DataFrame:
-    return K.historic_cast_backfill(historic(spark, root, venue), current_casts(spark, root, venue))
+    """The full casts table, computed once per job."""
+    return materialize(K.historic_cast_backfill(historic(spark, root, venue), current_casts(spark, root, venue)))
 
 
 def seen(spark: SparkSession, root: str, venue: VenueConfig = V) -> DataFrame:
@@ -45,7 +46,8 @@ def seen(spark: SparkSession, root: str, venue: VenueConfig = V) -> DataFrame:
 
 
 def seen_cast_rows(spark: SparkSession, root: str, venue: VenueConfig = V) -> DataFrame:
-    return K.seen_casts(seen(spark, root, venue), backfill(spark, root, venue))
+    """Seen casts, computed once per job (both sides of the artist self-join read it)."""
+    return materialize(K.seen_casts(seen(spark, root, venue), backfill(spark, root, venue)))
 
 
 def prev_seen(spark: SparkSession, root: str, venue: VenueConfig = V) -> DataFrame:
@@ -186,7 +188,7 @@ def seen_history_text(spark: SparkSession, root: str) -> DataFrame:
 def cast_sheet_with_history(spark: SparkSession, root: str) -> DataFrame:
     """Each attended cast with seen flags and histories."""
     sc = seen_cast_rows(spark, root)
-    prev = K.previously_seen_artists(sc, V)
+    prev = materialize(K.previously_seen_artists(sc, V))
     hist = K.seen_history_text(K.skip_consecutive_months(prev, V), V)
     return K.cast_sheet_with_history(sc, prev, hist)
 

@@ -20,7 +20,7 @@ from stagelight.operators import calendar as C
 from stagelight.operators.audit import listing_page_ok
 from stagelight.plans import calendar_jobs as CJ
 from stagelight.plans import cast_jobs as KJ
-from stagelight.session import fresh_store
+from stagelight.session import fresh_store, materialize
 from stagelight.sources import events_store, store
 from stagelight.sources.tables import Landed
 
@@ -33,8 +33,8 @@ def refresh_calendar(spark: SparkSession, root: str, out: str, now: datetime = D
     bad = listing.where(~F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
     store.overwrite(bad.select("poll_id", "page", "fetched_at", "landed_at", "body"), f"{out}/quarantine_listing")
 
-    joined = CJ.joined_events(spark, root, venue)
-    cal = C.event_calendar(joined, listing, now)
+    joined = materialize(CJ.joined_events(spark, root, venue))
+    cal = materialize(C.event_calendar(joined, listing, now))
     events_path = f"{out}/events"
     stored = events_store.read_events(spark, events_path)
 

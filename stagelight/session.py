@@ -68,6 +68,17 @@ def fresh_store(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/stagelight/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
+
+    Used where a job reads the same intermediate table more than once, so its
+    lineage is not re-run for every reference (and a lost executor recomputes
+    from the checkpoint, not from the raw tables).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when it holds at most ``limit`` rows, else leave it to a shuffle join.
 

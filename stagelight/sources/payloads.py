@@ -49,6 +49,13 @@ def payload_index(api: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def payload_index_all(api: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """The narrow per-poll index of several kinds at once: one scan, one validity check per landed row."""
+    d = api.where(F.col("kind").isin(list(kinds)))
+    return d.select("kind", *META, failure_reason(F.col("http_status"), F.col("body")).alias("reason")) \
+        .dropDuplicates(["kind", "poll_id"])
+
+
 def parsed_payloads(
     api: DataFrame, kind: str, record: StructType | None = None, dedupe: bool = True
 ) -> DataFrame:

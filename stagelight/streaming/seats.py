@@ -10,21 +10,33 @@ from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE, VenueConfig
 from stagelight.operators import seats
 from stagelight.plans.seat_jobs import build_seat_positions
-from stagelight.session import path_exists
+from stagelight.session import materialize, path_exists
 from stagelight.sources import store
-from stagelight.sources.payloads import failure_reason, payload_index
+from stagelight.sources.payloads import failure_reason, payload_index_all
 from stagelight.sources.tables import Landed
 from stagelight.streaming.common import landed_stream, run_until_caught_up
 
 _LANDED = StructType(schemas.API_PAYLOADS.fields + [StructField("batch_id", IntegerType())])
 
 
-def complete_polls(landed: DataFrame) -> DataFrame:
-    """Polls whose seats, prices and zones payloads have all landed usable: ``(PerformanceId, poll_id, fetched_at)``."""
-    ok = {k: payload_index(landed, k).where(F.col("reason").isNull()) for k in ("seats", "prices", "zones")}
-    s = ok["seats"].select(F.col("performance_id").alias("PerformanceId"), "poll_id", "fetched_at")
-    return s.join(ok["prices"].select("poll_id"), "poll_id", "left_semi").join(
-        ok["zones"].select("poll_id"), "poll_id", "left_semi"
+def complete_polls(index: DataFrame) -> DataFrame:
+    """Polls whose seats, prices and zones payloads have all landed usable.
+
+    ``index`` is the narrow per-poll index of the three kinds; the answer is
+    ``(PerformanceId, poll_id, fetched_at)`` of the seats payload.
+    """
+    ok = index.where(F.col("reason").isNull())
+    kinds = ok.groupBy("poll_id").agg(F.count_distinct("kind").alias("n"))
+    s = ok.where(F.col("kind") == "seats").select(F.col("performance_id").alias("PerformanceId"), "poll_id", "fetched_at")
+    return s.join(kinds.where(F.col("n") == 3).select("poll_id"), "poll_id", "left_semi")
+
+
+def current_polls(index: DataFrame) -> DataFrame:
+    """Each performance's newest usable seats poll, from the narrow index."""
+    ok = index.where(F.col("reason").isNull() & (F.col("kind") == "seats"))
+    return ok.groupBy("performance_id").agg(F.max(F.struct("fetched_at", "poll_id")).alias("m")).select(
+        F.col("performance_id").alias("PerformanceId"), F.col("m.poll_id").alias("poll_id"),
+        F.col("m.fetched_at").alias("fetched_at"),
     )
 
 
@@ -55,10 +67,11 @@ def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig
         landed = spark.read.schema(_LANDED).parquet(f"{out}/landed").drop("batch_id")
         touched = df.select(F.col("performance_id")).distinct()
         landed = landed.join(touched, "performance_id", "left_semi")
-        current = seats.latest_seat_polls(landed)
+        index = materialize(payload_index_all(landed, ("seats", "prices", "zones")))
+        current = current_polls(index)
         store.write_partitioned(current.withColumn("batch_id", F.lit(batch_id).cast("int")),
                                 f"{out}/current_polls", ["batch_id"], "dynamic")
-        todo = current.join(complete_polls(landed).select("poll_id"), "poll_id", "left_semi")
+        todo = current.join(complete_polls(index).select("poll_id"), "poll_id", "left_semi")
         if path_exists(spark, table_path):
             stored = store.read_typed(spark, table_path, schemas.SEAT_TABLE).groupBy("PerformanceId").agg(
                 F.max(F.struct("fetched_at", "poll_id")).alias("s")

@@ -193,7 +193,8 @@ def cast_sheet_with_history(spark: SparkSession, root: str) -> DataFrame:
     return K.cast_sheet_with_history(sc, prev, hist)
 
 
-def refresh_seen_history(spark: SparkSession, root: str, out: str, venue: VenueConfig = V) -> DataFrame:
+def refresh_seen_history(spark: SparkSession, root: str, out: str, venue: VenueConfig = V,
+                         events: DataFrame | None = None, casts: DataFrame | None = None) -> DataFrame:
     """Rewrite seen events and seen casts as a new version and publish both together.
 
     Nothing is overwritten in place: each refresh writes a new version folder
@@ -201,10 +202,12 @@ def refresh_seen_history(spark: SparkSession, root: str, out: str, venue: VenueC
     """
     base = f"{out}/seen_history"
     version = f"{time.time_ns():020d}"
-    se = seen(spark, root, venue)
+    events = events if events is not None else all_events(spark, root, venue)
+    casts = casts if casts is not None else backfill(spark, root, venue)
+    se = K.seen_events(Landed(spark, root).attendance, events, venue)
     se.write.mode("errorifexists").parquet(f"{base}/{version}/seen_events")
     se_back = spark.read.parquet(f"{base}/{version}/seen_events")
-    sc = K.seen_casts(se_back, backfill(spark, root, venue))
+    sc = K.seen_casts(se_back, casts)
     sc.write.mode("errorifexists").parquet(f"{base}/{version}/seen_casts")
     publish_version(spark, base, version)
     return read_seen_casts(spark, out)

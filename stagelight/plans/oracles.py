@@ -171,3 +171,91 @@ SELECT DISTINCT * FROM (
   SELECT 'cast_docs', performance_id, fetched_at, CASE WHEN NOT json_valid(body) THEN 'parse' END FROM cast_docs
 ) WHERE reason IS NOT NULL
 """
+
+# Listing pages flattened to one row per production, performance and location id.
+_LISTING_FLAT = """
+pages AS (
+  SELECT DISTINCT poll_id, page, body FROM listing_pages
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+),
+doc AS (
+  SELECT poll_id, page, from_json(body, '{"data":[{"type":"VARCHAR","id":"VARCHAR","attributes":{"title":"VARCHAR",
+    "slug":"VARCHAR","isCancelled":"BOOLEAN","performances":[{"date":"VARCHAR","performanceType":"VARCHAR"}]},
+    "relationships":{"locations":{"data":[{"id":"VARCHAR"}]}}}],
+    "included":[{"type":"VARCHAR","id":"VARCHAR","attributes":{"title":"VARCHAR"}}]}') AS d
+  FROM pages
+),
+items AS (
+  SELECT poll_id, page, d.included AS inc, unnest(d.data) AS it, generate_subscripts(d.data, 1) - 1 AS item_pos
+  FROM doc
+),
+perfs AS (
+  SELECT poll_id, page, inc, item_pos, it, unnest(it.attributes.performances) AS pf,
+         generate_subscripts(it.attributes.performances, 1) - 1 AS perf_pos
+  FROM items
+  WHERE it.attributes.isCancelled IS DISTINCT FROM true AND coalesce(len(it.attributes.performances), 0) > 0
+    AND regexp_full_match(it.id, '[0-9]+')
+),
+locs AS (
+  SELECT poll_id, page, inc, item_pos, perf_pos, it, pf,
+         unnest(CASE WHEN coalesce(len(it.relationships.locations.data), 0) = 0 THEN [NULL]
+                     ELSE list_transform(it.relationships.locations.data, lambda l: l.id) END) AS location_id
+  FROM perfs
+),
+flat AS (
+  SELECT poll_id, page, CAST(item_pos AS INTEGER) AS item_pos, CAST(perf_pos AS INTEGER) AS perf_pos, location_id,
+         it.type AS type, CAST(it.id AS BIGINT) AS productionId, it.attributes.title AS title,
+         it.attributes.slug AS slug, pf.performanceType AS performanceType,
+         (SELECT i.attributes.title FROM (SELECT unnest(inc) AS i) WHERE i.type = 'locations' AND i.id = location_id
+          LIMIT 1) AS location,
+         TRY_CAST(pf.date AS TIMESTAMPTZ) AS timestamp,
+         CAST(timezone('Europe/London', TRY_CAST(pf.date AS TIMESTAMPTZ)) AS DATE) AS date,
+         strftime(timezone('Europe/London', TRY_CAST(pf.date AS TIMESTAMPTZ)), '%H:%M:%S') AS time,
+         dayname(timezone('Europe/London', TRY_CAST(pf.date AS TIMESTAMPTZ))) AS day,
+         'https://www.house.example/tickets-and-events/' || it.attributes.slug || '-dates' AS url
+  FROM locs
+)
+"""
+
+# Every parseable listing page flattened.
+FLATTEN_EVENTS_SQL = "WITH " + _LISTING_FLAT + "SELECT DISTINCT * FROM flat"
+
+# One row per poll, type, production, location and start: lowest page, item, performance, location id.
+_DEDUP = _LISTING_FLAT + """,
+dedup AS (
+  SELECT * EXCLUDE (rn, location_id) FROM (
+    SELECT *, row_number() OVER (PARTITION BY poll_id, type, productionId, location, timestamp
+                                 ORDER BY page, item_pos, perf_pos, location_id NULLS FIRST) AS rn FROM flat)
+  WHERE rn = 1
+),
+polls AS (SELECT poll_id, min(fetched_at) AS fetched_at FROM listing_pages GROUP BY poll_id)
+"""
+
+DEDUP_EVENTS_SQL = "WITH " + _DEDUP + """
+SELECT poll_id, type, productionId, location, timestamp, page, item_pos, perf_pos, title, slug, performanceType,
+       date, time, day, url FROM dedup
+"""
+
+# Per poll, productions that no earlier poll listed (row by row: no earlier poll exists with the id).
+NEW_PRODUCTIONS_SQL = "WITH " + _DEDUP + """,
+per AS (SELECT d.poll_id, p.fetched_at, d.productionId, min(d.timestamp) AS first_timestamp, count(*) AS events
+        FROM dedup d JOIN polls p USING (poll_id) GROUP BY ALL)
+SELECT poll_id, productionId, first_timestamp, events FROM per a
+WHERE NOT EXISTS (SELECT 1 FROM per b WHERE b.productionId = a.productionId
+                  AND (b.fetched_at < a.fetched_at OR (b.fetched_at = a.fetched_at AND b.poll_id < a.poll_id)))
+"""
+
+# Per poll, (production, local date, local time) keys no earlier poll listed.
+NEW_PERFORMANCES_SQL = "WITH " + _DEDUP + """,
+per AS (SELECT d.poll_id, p.fetched_at, d.productionId, d.date, d.time, min(d.title) AS title
+        FROM dedup d JOIN polls p USING (poll_id) GROUP BY ALL)
+SELECT poll_id, productionId, date, time, title FROM per a
+WHERE NOT EXISTS (SELECT 1 FROM per b WHERE b.productionId = a.productionId AND b.date = a.date AND b.time = a.time
+                  AND (b.fetched_at < a.fetched_at OR (b.fetched_at = a.fetched_at AND b.poll_id < a.poll_id)))
+"""
+
+# One production page per url.
+PRODUCTION_PAGE_TARGETS_SQL = "WITH " + _DEDUP + """
+SELECT url, min(productionId) AS productionId, min(timestamp) AS first_timestamp, count(DISTINCT poll_id) AS polls
+FROM dedup WHERE url IS NOT NULL GROUP BY url
+"""

@@ -69,7 +69,7 @@ def refresh_calendar(spark: SparkSession, root: str, out: str, now: datetime = D
     store.write_snapshots(soonest, f"{out}/snapshots/soonest", None, soonest.columns)
 
     KJ.collect_casts(spark, root, out, venue)
-    KJ.refresh_seen_history(spark, root, out, venue)
+    KJ.refresh_seen_history(spark, root, out, venue, events=C.stored_events(joined))
     return store.read_snapshots(spark, f"{out}/snapshots/calendar").select(*cal_cols)
 
 

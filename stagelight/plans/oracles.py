@@ -259,3 +259,83 @@ PRODUCTION_PAGE_TARGETS_SQL = "WITH " + _DEDUP + """
 SELECT url, min(productionId) AS productionId, min(timestamp) AS first_timestamp, count(DISTINCT poll_id) AS polls
 FROM dedup WHERE url IS NOT NULL GROUP BY url
 """
+
+# Performances embedded in production pages: latest fetch per url that carries a decodable state object.
+_ACTIVITIES = """
+st AS (
+  SELECT url, fetched_at, url_decode(regexp_extract(html, '__INITIAL_STATE__[^=]*=\\s*"([^"]*)"', 1)) AS dec
+  FROM production_pages WHERE regexp_matches(html, '__INITIAL_STATE__[^=]*=\\s*"')
+),
+ok AS (SELECT * FROM st WHERE json_valid(dec) AND json_type(dec) = 'OBJECT'),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn FROM ok)
+           WHERE rn = 1),
+s AS (SELECT url, from_json(dec, '{"production":{"id":"VARCHAR","title":"VARCHAR","slug":"VARCHAR"},
+        "activities":[{"id":"VARCHAR","date":"VARCHAR","title":"VARCHAR","performanceType":"VARCHAR"}]}') AS j
+      FROM latest),
+a AS (SELECT url, j.production AS prod, unnest(j.activities) AS act, generate_subscripts(j.activities, 1) AS pos FROM s),
+acts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT url, act.id AS performance_id,
+           CASE WHEN regexp_full_match(prod.id, '[0-9]+') THEN TRY_CAST(prod.id AS BIGINT) END AS production_id,
+           prod.title AS title, prod.slug AS slug, TRY_CAST(act.date AS TIMESTAMPTZ) AS timestamp,
+           act.performanceType AS performanceType,
+           row_number() OVER (PARTITION BY url, act.id ORDER BY TRY_CAST(act.date AS TIMESTAMPTZ) NULLS LAST, pos) AS rn
+    FROM a)
+  WHERE rn = 1
+)
+"""
+
+PRODUCTION_ACTIVITIES_SQL = "WITH " + _ACTIVITIES + """
+SELECT url, performance_id, production_id, title, slug, timestamp,
+       CAST(timezone('Europe/London', timestamp) AS DATE) AS date,
+       strftime(timezone('Europe/London', timestamp), '%H:%M:%S') AS time,
+       dayname(timezone('Europe/London', timestamp)) AS day, performanceType
+FROM acts
+"""
+
+# Every de-duplicated calendar row with the numerically smallest matching performance id.
+JOIN_EVENT_PERFORMANCES_SQL = "WITH " + _DEDUP + "," + _ACTIVITIES + """,
+ad AS (SELECT *, CAST(timezone('Europe/London', timestamp) AS DATE) AS d,
+              strftime(timezone('Europe/London', timestamp), '%H:%M:%S') AS t FROM acts)
+SELECT e.poll_id, e.type, e.productionId, e.location, e.timestamp, e.title,
+       (SELECT ad.performance_id FROM ad
+        WHERE ad.production_id = e.productionId AND ad.title = e.title AND ad.d = e.date AND ad.t = e.time
+        ORDER BY TRY_CAST(ad.performance_id AS DECIMAL(38, 0)) NULLS LAST, ad.performance_id LIMIT 1) AS performanceId
+FROM dedup e
+"""
+
+# Cast entries of each performance's latest usable cast document, names trimmed of Unicode white space.
+_CAST_FLAT = """
+d AS (SELECT performance_id, fetched_at, body FROM cast_docs
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+        AND json_array_length(body, '$.data') > 0),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY performance_id ORDER BY fetched_at DESC) AS rn
+                          FROM d) WHERE rn = 1),
+j AS (SELECT performance_id, fetched_at,
+             from_json(body, '{"included":[{"type":"VARCHAR","id":"VARCHAR",
+                               "attributes":{"name":"VARCHAR","role":"VARCHAR","slug":"VARCHAR"}}]}').included AS inc
+      FROM latest),
+cf AS (
+  SELECT performance_id, c.id AS cast_id,
+         regexp_replace(c.attributes.name, '^[\\s\\pZ\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+|[\\s\\pZ\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+$', '', 'g')
+           AS name,
+         c.attributes.role AS role,
+         (list_filter(inc, lambda x: x.type = 'accountEvent'))[1].attributes.slug AS event_slug, fetched_at
+  FROM (SELECT performance_id, fetched_at, inc, unnest(list_filter(inc, lambda x: x.type = 'accountCast')) AS c FROM j)
+)
+"""
+
+FLATTEN_CAST_DOCS_SQL = "WITH " + _CAST_FLAT + "SELECT * FROM cf"
+
+# Stand-ins paired with the outgoing artist of the same role; plain entries pass unchanged.
+CAST_REPLACEMENTS_SQL = "WITH " + _CAST_FLAT + """,
+plain AS (SELECT performance_id, event_slug, role, name, CAST(NULL AS VARCHAR) AS replaced_name, false AS is_replacing
+          FROM cf WHERE cast_id NOT LIKE '%replaced%' AND cast_id NOT LIKE '%-replacement%'),
+outgoing AS (SELECT * FROM cf WHERE cast_id LIKE '%replaced%'),
+standins AS (SELECT performance_id, replace(role, 'R ', '') AS role, name FROM cf WHERE cast_id LIKE '%-replacement%'),
+pairs AS (SELECT o.performance_id, o.event_slug, o.role, s.name, o.name AS replaced_name, true AS is_replacing
+          FROM outgoing o LEFT JOIN standins s ON s.performance_id = o.performance_id AND s.role = o.role)
+SELECT CAST(NULL AS VARCHAR) AS season_id, performance_id, event_slug AS slug, role, name, replaced_name, is_replacing,
+       'https://www.house.example/api/account-activities?ids=' || performance_id AS url
+FROM (SELECT * FROM plain UNION ALL SELECT * FROM pairs)
+"""

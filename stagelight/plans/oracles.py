@@ -267,11 +267,11 @@ st AS (
   FROM production_pages WHERE regexp_matches(html, '__INITIAL_STATE__[^=]*=\\s*"')
 ),
 ok AS (SELECT * FROM st WHERE json_valid(dec) AND json_type(dec) = 'OBJECT'),
-latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn FROM ok)
-           WHERE rn = 1),
+latest_page AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn
+                               FROM ok) WHERE rn = 1),
 s AS (SELECT url, from_json(dec, '{"production":{"id":"VARCHAR","title":"VARCHAR","slug":"VARCHAR"},
         "activities":[{"id":"VARCHAR","date":"VARCHAR","title":"VARCHAR","performanceType":"VARCHAR"}]}') AS j
-      FROM latest),
+      FROM latest_page),
 a AS (SELECT url, j.production AS prod, unnest(j.activities) AS act, generate_subscripts(j.activities, 1) AS pos FROM s),
 acts AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -339,3 +339,91 @@ SELECT CAST(NULL AS VARCHAR) AS season_id, performance_id, event_slug AS slug, r
        'https://www.house.example/api/account-activities?ids=' || performance_id AS url
 FROM (SELECT * FROM plain UNION ALL SELECT * FROM pairs)
 """
+
+# Every event ever listed, with the values of the earliest poll listing it.
+_STORED = _DEDUP + "," + _ACTIVITIES + """,
+ad AS (SELECT *, CAST(timezone('Europe/London', timestamp) AS DATE) AS d,
+              strftime(timezone('Europe/London', timestamp), '%H:%M:%S') AS t FROM acts),
+joined AS (
+  SELECT e.*, p.fetched_at,
+         (SELECT ad.performance_id FROM ad
+          WHERE ad.production_id = e.productionId AND ad.title = e.title AND ad.d = e.date AND ad.t = e.time
+          ORDER BY TRY_CAST(ad.performance_id AS DECIMAL(38, 0)) NULLS LAST, ad.performance_id LIMIT 1) AS performanceId
+  FROM dedup e JOIN polls p USING (poll_id)
+),
+stored AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY type, productionId, location, timestamp
+                                 ORDER BY fetched_at, poll_id) AS rn FROM joined)
+  WHERE rn = 1
+),
+last_poll AS (SELECT poll_id FROM polls ORDER BY fetched_at DESC, poll_id DESC LIMIT 1),
+cal AS (
+  SELECT j.*,
+         NOT EXISTS (SELECT 1 FROM joined b WHERE b.productionId = j.productionId AND b.date = j.date
+                     AND b.time = j.time AND (b.fetched_at < j.fetched_at
+                     OR (b.fetched_at = j.fetched_at AND b.poll_id < j.poll_id))) AS is_new
+  FROM joined j WHERE j.poll_id = (SELECT poll_id FROM last_poll)
+)
+"""
+
+_NOW = "TIMESTAMPTZ '2026-03-01 12:00:00+00'"
+
+STORED_EVENTS_SQL = "WITH " + _STORED + """
+SELECT type, productionId, location, timestamp, poll_id AS first_poll_id, title, slug, performanceType, date, time,
+       day, url, performanceId FROM stored
+"""
+
+# The latest poll's calendar at the default clock reading.
+EVENT_CALENDAR_SQL = "WITH " + _STORED + f"""
+SELECT type, productionId, location, timestamp, title, slug, performanceType, date, time, day, url, performanceId,
+       timestamp > {_NOW} - INTERVAL 1 HOUR AND timestamp <= {_NOW} + INTERVAL 23 HOUR AS in_next_24h,
+       timestamp > {_NOW} - INTERVAL 1 HOUR AND timestamp <= {_NOW} - INTERVAL 1 HOUR + INTERVAL 7 DAY AS in_next_7d,
+       is_new
+FROM cal
+"""
+
+UPCOMING_HORIZONS_SQL = "WITH " + _STORED + f"""
+SELECT type, productionId, location, timestamp, title, performanceId,
+       timestamp <= {_NOW} - INTERVAL 1 HOUR + INTERVAL 24 HOUR AS horizon_24h
+FROM cal
+WHERE timestamp > {_NOW} - INTERVAL 1 HOUR AND timestamp <= {_NOW} - INTERVAL 1 HOUR + INTERVAL 7 DAY
+"""
+
+SOONEST_PERFORMANCES_SQL = "WITH " + _STORED + f""",
+per AS (SELECT performanceId, min(timestamp) AS timestamp FROM cal
+        WHERE location = 'Main Hall' AND title IS DISTINCT FROM 'Members'' Open Rehearsal'
+          AND performanceId IS NOT NULL AND timestamp > {_NOW} - INTERVAL 1 HOUR
+        GROUP BY performanceId)
+SELECT CAST(row_number() OVER (ORDER BY timestamp, performanceId) - 1 AS INTEGER) AS rank, performanceId, timestamp
+FROM per ORDER BY timestamp, performanceId LIMIT 10
+"""
+
+PERFORMANCE_LOOKUP_SQL = "WITH " + _STORED + """,
+ids AS (SELECT DISTINCT performance_id FROM api_payloads),
+m AS (SELECT i.performance_id, s.location, s.title, s.timestamp,
+             row_number() OVER (PARTITION BY i.performance_id, s.location ORDER BY s.timestamp, s.title) AS rn
+      FROM ids i JOIN stored s ON TRY_CAST(s.performanceId AS BIGINT) = i.performance_id)
+SELECT performance_id, location, title, timestamp, CAST(timezone('Europe/London', timestamp) AS DATE) AS date,
+       strftime(timezone('Europe/London', timestamp), '%H:%M:%S') AS time
+FROM m WHERE rn = 1
+"""
+
+# Attended start minutes matched to main-stage performances: largest id per minute, rehearsals dropped.
+SEEN_EVENTS_SQL = "WITH " + _STORED + """,
+ev AS (SELECT strftime(timezone('Europe/London', timestamp), '%Y-%m-%d %H:%M') AS timestamp_str, performanceId, title,
+              timestamp
+       FROM stored WHERE location = 'Main Hall' AND performanceId IS NOT NULL),
+att AS (SELECT DISTINCT viewer_id, timestamp_str FROM attendance),
+pm AS (SELECT * EXCLUDE (rn) FROM (
+         SELECT a.viewer_id, a.timestamp_str, e.performanceId, e.title, e.timestamp,
+                row_number() OVER (PARTITION BY a.viewer_id, a.timestamp_str
+                                   ORDER BY TRY_CAST(e.performanceId AS DECIMAL(38, 0)) DESC NULLS LAST,
+                                            e.performanceId DESC, e.title DESC NULLS LAST, e.timestamp DESC) AS rn
+         FROM att a JOIN ev e USING (timestamp_str))
+       WHERE rn = 1),
+kept AS (SELECT * FROM pm WHERE title IS DISTINCT FROM 'Members'' Open Rehearsal')
+SELECT viewer_id, performanceId, timestamp_str, title, timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY viewer_id, performanceId ORDER BY timestamp_str, title, timestamp) AS rn
+  FROM kept) WHERE rn = 1
+"""

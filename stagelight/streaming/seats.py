@@ -17,6 +17,7 @@ from stagelight.sources.tables import Landed
 from stagelight.streaming.common import landed_stream, run_until_caught_up
 
 _LANDED = StructType(schemas.API_PAYLOADS.fields + [StructField("batch_id", IntegerType())])
+_INDEX_COLS = ["performance_id", "fetched_at", "landed_at", "http_status", "reason"]
 
 
 def complete_polls(index: DataFrame) -> DataFrame:
@@ -64,10 +65,16 @@ def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig
         bad = df.select("poll_id", "kind", "performance_id", "fetched_at", "batch_id",
                         failure_reason(F.col("http_status"), F.col("body")).alias("reason")).where("reason is not null")
         store.write_partitioned(bad, f"{out}/quarantine", ["batch_id"], "dynamic")
-        landed = spark.read.schema(_LANDED).parquet(f"{out}/landed").drop("batch_id")
+        # The narrow index of this batch, kept beside the landed bodies.
+        store.write_partitioned(
+            payload_index_all(df, ("seats", "prices", "zones")).withColumn("batch_id", F.lit(batch_id).cast("int")),
+            f"{out}/index", ["batch_id"], "dynamic",
+        )
         touched = df.select(F.col("performance_id")).distinct()
-        landed = landed.join(touched, "performance_id", "left_semi")
-        index = materialize(payload_index_all(landed, ("seats", "prices", "zones")))
+        index = spark.read.parquet(f"{out}/index").join(touched, "performance_id", "left_semi")
+        index = materialize(index.groupBy("kind", "poll_id").agg(
+            F.min(F.struct("batch_id", *[c for c in _INDEX_COLS])).alias("m")
+        ).select("kind", "poll_id", *[F.col(f"m.{c}") for c in ["batch_id", *_INDEX_COLS]]))
         current = current_polls(index)
         store.write_partitioned(current.withColumn("batch_id", F.lit(batch_id).cast("int")),
                                 f"{out}/current_polls", ["batch_id"], "dynamic")
@@ -81,7 +88,10 @@ def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig
             ).drop("s")
         # Fix the choice before the partitions it was read from are rewritten.
         todo = todo.checkpoint(eager=True)
-        rows = seats.seat_table(landed, statuses, positions, venue, polls=todo)
+        # Read only the landed batches holding the chosen polls (dynamic partition pruning on batch_id).
+        needed = index.join(todo.select("poll_id"), "poll_id", "left_semi").select("batch_id").distinct()
+        landed = spark.read.schema(_LANDED).parquet(f"{out}/landed").join(F.broadcast(needed), "batch_id", "left_semi")
+        rows = seats.seat_table(landed.drop("batch_id"), statuses, positions, venue, polls=todo)
         store.write_partitioned(rows, table_path, ["PerformanceId"], "dynamic")
 
     run_until_caught_up(landed_stream(spark, root, "api_payloads", max_files), handle, f"{out}/_checkpoints/seats")

@@ -88,9 +88,11 @@ def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig
             ).drop("s")
         # Fix the choice before the partitions it was read from are rewritten.
         todo = todo.checkpoint(eager=True)
-        # Read only the landed batches holding the chosen polls (dynamic partition pruning on batch_id).
-        needed = index.join(todo.select("poll_id"), "poll_id", "left_semi").select("batch_id").distinct()
-        landed = spark.read.schema(_LANDED).parquet(f"{out}/landed").join(F.broadcast(needed), "batch_id", "left_semi")
+        # Read only the landed batches holding the chosen polls: the batch ids are a short
+        # list (one per trigger at most), applied as a partition filter on the landed table.
+        needed = [r[0] for r in index.join(todo.select("poll_id"), "poll_id", "left_semi")
+                  .select("batch_id").distinct().collect()]
+        landed = spark.read.schema(_LANDED).parquet(f"{out}/landed").where(F.col("batch_id").isin(needed))
         rows = seats.seat_table(landed.drop("batch_id"), statuses, positions, venue, polls=todo)
         store.write_partitioned(rows, table_path, ["PerformanceId"], "dynamic")
 

@@ -302,12 +302,12 @@ DEFAULT_SCAN_COLUMNS = ("performanceId", "title", "timestamp", "productionId", "
 def scan_filter(df: DataFrame, filters, columns) -> DataFrame:
     """ANDed ``(column, op, value)`` filters (``=``, ``!=``, ``in``) and a column list.
 
-    Values are cast to the column's own type; a null never passes. Written as
-    plain predicates, they reach the Parquet scan as pushed filters and prune
-    partitions.
+    Values are cast to the column's own type; a null never passes (a null
+    predicate fails a filter). Written as plain predicates, they reach the
+    Parquet scan as pushed filters and prune partitions.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    cond = F.lit(True)
+    cond = None
     if isinstance(filters, dict):
         # {column: values} means column IN values.
         filters = [(c, "in", list(v)) for c, v in filters.items()]
@@ -321,8 +321,8 @@ def scan_filter(df: DataFrame, filters, columns) -> DataFrame:
             p = c.isin([F.lit(v).cast(types[col]) for v in value])
         else:
             raise ValueError(f"unsupported filter operator {op!r}")
-        cond = cond & F.coalesce(p, F.lit(False))
-    return df.where(cond).select(*columns)
+        cond = p if cond is None else cond & p
+    return (df if cond is None else df.where(cond)).select(*columns)
 
 
 def filtered_event_scan(spark: SparkSession, root: str, filters=DEFAULT_SCAN_FILTERS,

@@ -171,11 +171,6 @@ def latest_seat_polls(api: DataFrame) -> DataFrame:
     )
 
 
-def _small(df: DataFrame, limit: int = 1_000_000) -> bool:
-    """Whether a materialised frame holds at most ``limit`` rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def seat_status_labels(statuses: DataFrame) -> DataFrame:
     """Seat statuses with their display label ``Id (StatusCode)``."""
     return statuses.select(
@@ -202,7 +197,7 @@ def seat_table(
     polls = polls if polls is not None else latest_seat_polls(api)
     # One small row per performance; fixed once so the three payload kinds reuse it.
     ids = polls.select("poll_id").checkpoint(eager=True)
-    chosen = api.join(F.broadcast(ids) if _small(ids) else ids, "poll_id", "left_semi")
+    chosen = api.join(checked_broadcast(ids), "poll_id", "left_semi")
     seats = parsed_payloads(chosen, "seats", prune(schemas.SEAT_RECORD, _SEAT_FIELDS))
     prices = parsed_payloads(chosen, "prices").select("poll_id", zone_price_map(F.col("records")).alias("price_map"))
     zones = parsed_payloads(chosen, "zones").select("poll_id", zone_name_map(F.col("records")).alias("zone_map"))

@@ -32,11 +32,6 @@ def failure_reason(http_status: Column, body: Column) -> Column:
     )
 
 
-def distinct_payloads(api: DataFrame, kind: str) -> DataFrame:
-    """One landed row per poll for ``kind``; copies of a response count once."""
-    return api.where(F.col("kind") == kind).dropDuplicates(["poll_id"])
-
-
 def payload_index(api: DataFrame, kind: str) -> DataFrame:
     """Narrow per-poll facts for ``kind``: meta columns plus ``reason`` (null = usable).
 

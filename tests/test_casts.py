@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE as V

@@ -49,3 +49,10 @@ def test_json_roundtrip_and_staged_overwrite(spark):
     grown = spark.read.parquet(f"{base}/t").withColumn("k", F.col("k") + 10)
     store.overwrite_staged(grown, f"{base}/t", f"{base}/t-stage")
     assert sorted(r.k for r in spark.read.parquet(f"{base}/t").collect()) == [11, 12]
+
+
+def test_table_sink_appends(spark):
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    store.sink_table(df, "sink_probe", mode="overwrite")
+    store.sink_table(df, "sink_probe", mode="append")
+    assert spark.table("sink_probe").count() == 2

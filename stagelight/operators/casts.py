@@ -38,21 +38,38 @@ def cast_doc_facts(docs: DataFrame) -> DataFrame:
                        has_cast.alias("has_cast"))
 
 
-def flatten_cast_docs(docs: DataFrame) -> DataFrame:
-    """One row per listed cast entry from each performance's latest usable cast document."""
+def doc_version(body) -> F.Column:
+    """A fingerprint of a document body; with ``fetched_at`` it orders documents with no ties left open."""
+    return F.sha2(body, 256)
+
+
+def latest_usable_docs(docs: DataFrame) -> DataFrame:
+    """Each performance's newest cast document that lists anything: greatest ``fetched_at``, then fingerprint."""
     f = cast_doc_facts(docs).where("has_data")
-    latest = f.groupBy("performance_id").agg(F.max_by(F.struct("fetched_at", "body"), F.col("fetched_at")).alias("m"))
-    doc = F.from_json(F.col("m.body"), schemas.CAST_DOC)
-    d = latest.select("performance_id", F.col("m.fetched_at").alias("fetched_at"), doc["included"].alias("inc"))
+    latest = f.groupBy("performance_id").agg(
+        F.max(F.struct("fetched_at", doc_version(F.col("body")).alias("version"), "body")).alias("m")
+    )
+    return latest.select("performance_id", "m.fetched_at", "m.version", "m.body")
+
+
+def flatten_doc_rows(docs: DataFrame) -> DataFrame:
+    """Cast entries of the given documents (one per performance), keeping the document's version."""
+    doc = F.from_json(F.col("body"), schemas.CAST_DOC)
+    d = docs.select("performance_id", "fetched_at", "version", doc["included"].alias("inc"))
     first_event = F.try_element_at(F.filter("inc", lambda x: x["type"] == "accountEvent"), F.lit(1))["attributes"]["slug"]
-    d = d.select("performance_id", "fetched_at", first_event.alias("event_slug"),
+    d = d.select("performance_id", "fetched_at", "version", first_event.alias("event_slug"),
                  F.explode(F.filter("inc", lambda x: x["type"] == "accountCast")).alias("c"))
     return d.select(
         "performance_id", F.col("c.id").alias("cast_id"), trim_unicode(F.col("c.attributes.name")).alias("name"),
-        F.col("c.attributes.role").alias("role"), "event_slug", "fetched_at",
+        F.col("c.attributes.role").alias("role"), "event_slug", "fetched_at", "version",
     )
 
 
+def flatten_cast_docs(docs: DataFrame) -> DataFrame:
+    """One row per listed cast entry from each performance's latest usable cast document."""
+    return flatten_doc_rows(latest_usable_docs(docs)).drop("version")
+
+
 def cast_replacements(flat: DataFrame, venue: VenueConfig) -> DataFrame:
     """Pair each outgoing artist with the stand-in for the same role.
 
@@ -63,22 +80,25 @@ def cast_replacements(flat: DataFrame, venue: VenueConfig) -> DataFrame:
     cid = F.col("cast_id")
     out_c = cid.contains("replaced")
     in_c = cid.contains("-replacement")
+    # Rows from versioned documents (the cast stream) keep the document they came from.
+    extra = ["fetched_at", "version"] if "version" in flat.columns else []
     plain = flat.where(~out_c & ~in_c).select(
         "performance_id", "event_slug", "role", "name", F.lit(None).cast("string").alias("replaced_name"),
-        F.lit(False).alias("is_replacing"),
+        F.lit(False).alias("is_replacing"), *extra,
     )
-    outgoing = flat.where(out_c).select("performance_id", "event_slug", "role", F.col("name").alias("out_name"))
+    outgoing = flat.where(out_c).select("performance_id", "event_slug", "role", F.col("name").alias("out_name"),
+                                        *extra)
     standins = flat.where(in_c).select(
         "performance_id", F.regexp_replace("role", "R ", "").alias("role"), F.col("name").alias("in_name")
     )
     pairs = outgoing.join(standins, ["performance_id", "role"], "left").select(
         "performance_id", "event_slug", "role", F.col("in_name").alias("name"),
-        F.col("out_name").alias("replaced_name"), F.lit(True).alias("is_replacing"),
+        F.col("out_name").alias("replaced_name"), F.lit(True).alias("is_replacing"), *extra,
     )
     both = plain.unionByName(pairs)
     return both.select(
         F.lit(None).cast("string").alias("season_id"), "performance_id", F.col("event_slug").alias("slug"), "role",
-        "name", "replaced_name", "is_replacing", cast_api_url(F.col("performance_id"), venue).alias("url"),
+        "name", "replaced_name", "is_replacing", cast_api_url(F.col("performance_id"), venue).alias("url"), *extra,
     )
 
 

@@ -1,72 +1,76 @@
-"""The casts dataset kept current from the cast-document stream."""
+"""The casts dataset kept current from the cast-document stream.
+
+Everything is append-only and keyed by batch: each batch lands the cast rows
+of its own newest usable document per performance, tagged with that
+document's fetch instant and fingerprint, plus a narrow index of those
+documents and per-document facts. Readers keep, per performance, only the
+rows of its current document (newest fetch, then fingerprint) from the first
+batch that landed it (a replayed document is not counted twice), so a newer
+document replaces a performance's rows without rewriting anything, and a
+batch costs work in proportion to its own documents.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE, VenueConfig
 from stagelight.operators import casts as K
-from stagelight.session import current_version
+from stagelight.session import path_exists
 from stagelight.sources import store
-from stagelight.streaming.common import is_published, landed_stream, previous_version, publish, run_until_caught_up, \
-    version_name
-
-DOCS = schemas.CAST_DOCS
-FACTS = StructType([
-    StructField("performance_id", schemas.CAST_DOCS["performance_id"].dataType),
-    StructField("any_cast", BooleanType()), StructField("fetched_at", TimestampType()),
-])
+from stagelight.streaming.common import landed_stream, run_until_caught_up
 
 
 def run_cast_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig = DEFAULT_VENUE,
                     max_files: int | None = None) -> DataFrame:
-    """Keep the casts dataset equal to the casts of each performance's latest usable document.
-
-    State holds one document per performance (its newest one that lists
-    anything) and one fact row per performance (whether any parseable
-    document lists a cast, and its newest parseable fetch). Each batch merges
-    into a new published version; casts and the known-missing list are
-    rebuilt from that state, so a newer document replaces a performance's rows.
-    """
-    base = f"{out}/state"
+    """Keep ``{out}`` current from the cast documents; return the current casts."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        if is_published(spark, base, batch_id):
-            return
-        v = version_name(batch_id)
-        prev = previous_version(spark, base, batch_id)
-        f = K.cast_doc_facts(df)
-        store.write_partitioned(f.where(~F.col("parses")).select("performance_id", "fetched_at", "body")
-                                .withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine", ["batch_id"])
-        docs_old = store.read_typed(spark, f"{base}/{prev}/docs", DOCS) if prev else spark.createDataFrame([], DOCS)
-        docs = docs_old.unionByName(f.where("has_data").select("performance_id", "fetched_at", "body"))
-        docs = docs.groupBy("performance_id").agg(F.max_by(F.struct("fetched_at", "body"), "fetched_at").alias("m"))
-        docs.select("performance_id", "m.fetched_at", "m.body").write.mode("overwrite").parquet(f"{base}/{v}/docs")
-        facts_old = (store.read_typed(spark, f"{base}/{prev}/facts", FACTS) if prev
-                     else spark.createDataFrame([], FACTS))
-        new_facts = f.where("parses").select("performance_id", F.col("has_cast").alias("any_cast"), "fetched_at")
-        facts = facts_old.unionByName(new_facts).groupBy("performance_id").agg(
-            F.max("any_cast").alias("any_cast"), F.max("fetched_at").alias("fetched_at")
-        )
-        facts.write.mode("overwrite").parquet(f"{base}/{v}/facts")
-        state_docs = store.read_typed(spark, f"{base}/{v}/docs", DOCS)
-        casts = K.cast_replacements(K.flatten_cast_docs(state_docs), venue)
-        casts.select(*K.CAST_COLUMNS).write.mode("overwrite").parquet(f"{base}/{v}/casts")
-        st = store.read_typed(spark, f"{base}/{v}/facts", FACTS)
-        st.where(~F.col("any_cast")).select("performance_id", "fetched_at").write.mode("overwrite").parquet(
-            f"{base}/{v}/missing_casts"
+        tag = F.lit(batch_id).cast("int")
+        facts = K.cast_doc_facts(df)
+        store.write_partitioned(facts.where(~F.col("parses")).select("performance_id", "fetched_at", "body")
+                                .withColumn("batch_id", tag), f"{out}/quarantine", ["batch_id"])
+        store.write_partitioned(
+            facts.where("parses").select("performance_id", "fetched_at", "has_cast").withColumn("batch_id", tag),
+            f"{out}/facts", ["batch_id"],
         )
-        publish(spark, base, batch_id)
+        docs = K.latest_usable_docs(df)
+        store.write_partitioned(docs.select("performance_id", "fetched_at", "version").withColumn("batch_id", tag),
+                                f"{out}/docs", ["batch_id"])
+        rows = K.cast_replacements(K.flatten_doc_rows(docs), venue)
+        store.write_partitioned(rows.withColumn("batch_id", tag), f"{out}/casts", ["batch_id"])
 
     run_until_caught_up(landed_stream(spark, root, "cast_docs", max_files), handle, f"{out}/_checkpoints/casts")
     return read_casts(spark, out)
 
 
+def current_docs(spark: SparkSession, out: str) -> DataFrame:
+    """Each performance's current document (greatest fetch instant, then fingerprint), and the
+    first batch that landed it, whose rows stand for it when the same document lands again."""
+    d = spark.read.parquet(f"{out}/docs")
+    return d.groupBy("performance_id").agg(
+        F.max(F.struct("fetched_at", "version", (-F.col("batch_id")).alias("nb"))).alias("m")
+    ).select(
+        "performance_id", F.col("m.fetched_at").alias("fetched_at"), F.col("m.version").alias("version"),
+        (-F.col("m.nb")).alias("batch_id"),
+    )
+
+
 def read_casts(spark: SparkSession, out: str) -> DataFrame:
-    v = current_version(spark, f"{out}/state")
-    if v is None:
+    """Cast rows of each performance's current document."""
+    if not (path_exists(spark, f"{out}/docs") and path_exists(spark, f"{out}/casts")):
         return spark.createDataFrame([], schemas.CASTS)
-    return store.read_typed(spark, f"{out}/state/{v}/casts", schemas.CASTS)
+    rows = spark.read.parquet(f"{out}/casts")
+    return rows.join(current_docs(spark, out), ["performance_id", "fetched_at", "version", "batch_id"],
+                     "left_semi").select(
+        *K.CAST_COLUMNS
+    )
+
+
+def read_missing_casts(spark: SparkSession, out: str) -> DataFrame:
+    """Performances whose parseable documents never list a cast member."""
+    f = spark.read.parquet(f"{out}/facts")
+    g = f.groupBy("performance_id").agg(F.max("has_cast").alias("any"), F.max("fetched_at").alias("fetched_at"))
+    return g.where(~F.col("any")).select("performance_id", "fetched_at")

@@ -2,8 +2,8 @@
 
 A title keeps its colour slot while it stays in consecutive polls, frees it
 when it leaves, and new titles take the smallest free slots in code-point
-order. Spark does the heavy part: polls are numbered with a distributed
-zip-with-index, each title's presence is cut into runs of consecutive polls
+order. Spark does the heavy part: polls are numbered in a distributed way
+(range partitions plus per-partition offsets), each title's presence is cut into runs of consecutive polls
 (gaps and islands), and only the compact run table reaches the sequential
 slot assignment, one venue per task.
 """
@@ -16,10 +16,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from stagelight.session import ship_by_value
+from stagelight.session import materialize, ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
@@ -27,13 +26,24 @@ ship_by_value(sys.modules[__name__])
 def number_rows(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
     """Add a 0-based consecutive ``name`` in ``order`` without moving all rows into one task.
 
-    A range-partitioned sort followed by ``zipWithIndex`` numbers each
-    partition from the counts of the partitions before it.
+    Rows are range-partitioned and sorted within each partition; a row's
+    place inside its partition comes from ``monotonically_increasing_id``,
+    and each partition's offset from a table with one row per partition.
     """
-    cols = df.columns
-    ranked = df.orderBy(*order).rdd.zipWithIndex().map(lambda p: tuple(p[0]) + (p[1],))
-    schema = StructType(df.schema.fields + [StructField(name, LongType(), False)])
-    return df.sparkSession.createDataFrame(ranked, schema).select(*cols, name)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    )
+    ranged = materialize(ranged)
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: a global running sum over this small table is cheap.
+    offsets = counts.select(
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
+    )
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    out = ranged.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.coalesce(F.col("_off"), F.lit(0)) + local).cast("long").alias(name)
+    )
+    return out
 
 
 _RUN_SCHEMA = "venue string, title string, run long, slot int, assigned_from long"

@@ -213,3 +213,9 @@ def test_soonest_and_neighbours(spark):
     nb = {r.performanceId: (r.prev_performanceId, r.next_performanceId)
           for r in C.prev_next_performance(cal, NOW).collect() if r.title == "A"}
     assert nb == {"6": (None, "7"), "7": ("6", "11"), "11": ("7", None)}
+
+
+def test_number_rows_is_consecutive_across_partitions(spark):
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit("x").alias("v")).repartition(7)
+    got = colours.number_rows(df, ["k"]).collect()
+    assert sorted((r.k, r.seq) for r in got) == [(i, i) for i in range(5000)]

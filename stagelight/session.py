@@ -15,11 +15,13 @@ BROADCAST_ROW_LIMIT = 1_000_000
 # Landed response bodies are JSON that compresses about twenty-fold in Parquet,
 # so a scan split is sized for the expanded text: 8 MiB on disk is roughly
 # 160 MiB of JSON per task. The open cost is lowered so small tables still
-# spread over the cores. Each value applies only where the session still has
-# Spark's default.
+# spread over the cores. The columnar reader decodes 256 rows at a time, not
+# 4096: with bodies of a few hundred KiB a default batch would hold a gigabyte.
+# Each value applies only where the session still has Spark's default.
 TUNING = {
     "spark.sql.files.maxPartitionBytes": ("134217728b", "8m"),
     "spark.sql.files.openCostInBytes": ("4194304b", "1m"),
+    "spark.sql.parquet.columnarReaderBatchSize": ("4096", "256"),
 }
 
 

@@ -85,6 +85,6 @@ class VenueConfig:
 
 DEFAULT_VENUE = VenueConfig()
 
-# The reference instant the calendar questions are asked at, unless a caller
+# The default instant the calendar questions are asked at, unless a caller
 # passes its own clock reading.
 DEFAULT_NOW = datetime(2026, 3, 1, 12, 0, 0, tzinfo=timezone.utc)

@@ -73,7 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
 
     Used where a job reads the same intermediate table more than once, so its
-    lineage is not re-run for every reference (and a lost executor recomputes
+    lineage is not re-run for every use (and a lost executor recomputes
     from the checkpoint, not from the raw tables).
     """
     shared_dir(df.sparkSession)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 
@@ -77,7 +77,6 @@ class VenueConfig:
     cast_block_class: str = "cast-block"
     cast_role_class: str = "cast-role"
     cast_name_class: str = "cast-name"
-    extra: dict = field(default_factory=dict, hash=False, compare=False)
 
     def zone_parent_map(self) -> dict[str, str]:
         return dict(self.zone_parent)

@@ -40,6 +40,7 @@ def page(poll, pg, minutes, items):
 
 @pytest.fixture(scope="module")
 def listing(spark):
+    # Listing pages made up for the test; poll 2's second page is cut short on purpose.
     p1 = [item("100", "Così fan tutte", ["2026-03-01T19:30:00Z", "2026-03-02T11:00:00+00:00"], locs=("11", "12"),
                cancelled=None),
           item("101", "Gone", ["2026-03-05T19:30:00Z"], cancelled=True),
@@ -66,6 +67,7 @@ def state_page(url, minutes, prod, acts, status=200, script=True):
 
 @pytest.fixture(scope="module")
 def pages(spark):
+    # Production pages made up for the test.
     url = "https://www.house.example/tickets-and-events/s-100-dates"
     prod = {"id": "100", "title": "Così fan tutte", "slug": "s-100"}
     acts = [{"id": "5001", "date": "2026-03-01T19:30:00Z", "title": "x", "performanceType": "Performance"},

@@ -45,6 +45,7 @@ def payload(poll, kind, perf, minutes, body, status=200):
 
 @pytest.fixture(scope="module")
 def api(spark):
+    # Responses made up for the test; poll 12's seats body is cut short on purpose.
     rows = []
     # Performance 1: an older poll, a newer poll landed twice, and a newest poll whose seats body is truncated.
     for poll, minutes, seats_body in ((10, 0, SEATS_OLD), (11, 60, SEATS_NEW)):

@@ -178,3 +178,12 @@ def test_status_filter_counts(spark, table):
     assert got[(8, "-0")] == ([0], 2)
     assert got[(9, None)] == ([0, 4], 2)
     assert got[(9, "-3")][1] == 2
+
+
+def test_results_survive_repartitioning(spark, api, statuses, positions):
+    from tests.conftest import rows_of
+
+    shuffled = api.repartition(5, "kind")
+    for job in (S.cheapest_price_per_seat, S.availability_timeline, S.seat_status_transitions):
+        assert rows_of(job(shuffled)) == rows_of(job(api))
+    assert rows_of(S.seat_table(shuffled, statuses, positions, V)) == rows_of(S.seat_table(api, statuses, positions, V))

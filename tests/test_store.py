@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from stagelight.operators import calendar as C
-from stagelight.plans import refresh
+from stagelight.plans import calendar_jobs, refresh
 from stagelight.session import fresh_store
 from stagelight.sources import events_store, store
 from tests.conftest import data_dir, rows_of
@@ -62,3 +64,16 @@ def test_calendar_refresh_twice_adds_nothing(spark):
     assert events_store.read_productions(spark, f"{out}/productions").count() == n_prods
     assert spark.read.parquet(f"{out}/casts").count() == n_casts
     assert n_events > 0
+
+
+def test_events_view_cleans_times(spark):
+    df = events_frame(spark).withColumn("time", F.when(F.col("productionId") == 1, F.lit("25:61:00"))
+                                        .otherwise(F.col("time")))
+    path = fresh_store(spark, "t-view") + "/events"
+    events_store.write_events(df, path, replace="dynamic")
+    events_store.read_events(spark, path).createOrReplaceTempView("stored_events_probe")
+    view = spark.sql(calendar_jobs.EVENTS_VIEW_SQL.format(table="stored_events_probe"))
+    got = {r.productionId: r.time for r in view.collect()}
+    assert got[1] is None and got[0] == "19:30:00"
+    assert set(view.columns) == {"type", "productionId", "location", "timestamp", "title", "date", "time",
+                                 "performanceId", "url"}

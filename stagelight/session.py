@@ -47,20 +47,23 @@ def ship_by_value(module) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored tables.
 
-    It comes from ``spark.checkpoint.dir``. Only a local session (tests, a
-    laptop) may fall back to a fresh temporary folder of its own.
+    It comes from ``spark.checkpoint.dir`` (or the checkpoint folder already
+    set on the context). Only a local session (tests, a laptop) may fall back
+    to a fresh temporary folder of its own.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            path = None
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="stagelight-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -427,3 +427,48 @@ SELECT viewer_id, performanceId, timestamp_str, title, timestamp FROM (
   SELECT *, row_number() OVER (PARTITION BY viewer_id, performanceId ORDER BY timestamp_str, title, timestamp) AS rn
   FROM kept) WHERE rn = 1
 """
+
+# Per production page, its first performance at least an hour from the default clock reading.
+SOONEST_PER_PRODUCTION_SQL = "WITH " + _ACTIVITIES + f"""
+SELECT url, performance_id, timestamp FROM (
+  SELECT url, performance_id, timestamp,
+         row_number() OVER (PARTITION BY url ORDER BY timestamp,
+                            TRY_CAST(performance_id AS DECIMAL(38, 0)) NULLS LAST, performance_id) AS rn
+  FROM acts WHERE timestamp >= {_NOW} + INTERVAL 1 HOUR)
+WHERE rn = 1
+"""
+
+# The stored ranking's first three ids.
+RESOLVE_SOONEST_SQL = "WITH " + _STORED + f""",
+per AS (SELECT performanceId, min(timestamp) AS timestamp FROM cal
+        WHERE location = 'Main Hall' AND title IS DISTINCT FROM 'Members'' Open Rehearsal'
+          AND performanceId IS NOT NULL AND timestamp > {_NOW} - INTERVAL 1 HOUR
+        GROUP BY performanceId),
+ranked AS (SELECT performanceId, row_number() OVER (ORDER BY timestamp, performanceId) - 1 AS rank FROM per)
+SELECT CAST(rank AS INTEGER) AS position, performanceId AS performance_id FROM ranked WHERE rank < 3
+"""
+
+# Previous and next performance of the same title, from 48 hours before the clock reading on.
+PREV_NEXT_PERFORMANCE_SQL = "WITH " + _STORED + f""",
+d AS (SELECT DISTINCT title, performanceId, timestamp FROM cal
+      WHERE performanceId IS NOT NULL AND timestamp >= {_NOW} - INTERVAL 48 HOUR)
+SELECT title, performanceId, timestamp,
+       lag(performanceId) OVER w AS prev_performanceId, lag(timestamp) OVER w AS prev_timestamp,
+       lead(performanceId) OVER w AS next_performanceId, lead(timestamp) OVER w AS next_timestamp
+FROM d WINDOW w AS (PARTITION BY title ORDER BY timestamp, performanceId)
+"""
+
+# Every distinct activity date text of any page's state, with its instant and London local parts.
+LOCAL_TIME_PARTS_SQL = """
+WITH st AS (
+  SELECT url_decode(regexp_extract(html, '__INITIAL_STATE__[^=]*=\\s*"([^"]*)"', 1)) AS dec
+  FROM production_pages WHERE regexp_matches(html, '__INITIAL_STATE__[^=]*=\\s*"')
+),
+ok AS (SELECT dec FROM st WHERE json_valid(dec) AND json_type(dec) = 'OBJECT'),
+t AS (SELECT DISTINCT unnest(from_json(dec, '{"activities":[{"date":"VARCHAR"}]}').activities).date AS date_text FROM ok)
+SELECT date_text, TRY_CAST(date_text AS TIMESTAMPTZ) AS timestamp,
+       CAST(timezone('Europe/London', TRY_CAST(date_text AS TIMESTAMPTZ)) AS DATE) AS date,
+       strftime(timezone('Europe/London', TRY_CAST(date_text AS TIMESTAMPTZ)), '%H:%M:%S') AS time,
+       dayname(timezone('Europe/London', TRY_CAST(date_text AS TIMESTAMPTZ))) AS day
+FROM t WHERE date_text IS NOT NULL
+"""

@@ -472,3 +472,36 @@ SELECT date_text, TRY_CAST(date_text AS TIMESTAMPTZ) AS timestamp,
        dayname(timezone('Europe/London', TRY_CAST(date_text AS TIMESTAMPTZ))) AS day
 FROM t WHERE date_text IS NOT NULL
 """
+
+# Main-stage bars of the latest calendar from 48 hours before the clock reading, one local day each.
+TIMELINE_BARS_SQL = "WITH " + _STORED + f""",
+loc AS (SELECT *, CAST(timezone('Europe/London', timestamp) AS DATE) AS ld FROM cal
+        WHERE location = 'Main Hall' AND timestamp >= {_NOW} - INTERVAL 48 HOUR)
+SELECT type, productionId, location, timestamp, title,
+       timezone('Europe/London', CAST(ld AS TIMESTAMP)) + INTERVAL 1 HOUR AS bar_start,
+       timezone('Europe/London', CAST(ld + 1 AS TIMESTAMP)) - INTERVAL 1 HOUR AS bar_end
+FROM loc
+"""
+
+# Day and time display labels of the latest calendar, unpadded day and hour.
+DATE_LABELS_SQL = "WITH " + _STORED + """
+SELECT type, productionId, location, timestamp,
+       strftime(timezone('Europe/London', timestamp), '%A, %b %-d, %Y') AS day_label,
+       strftime(timezone('Europe/London', timestamp), '%a %B %-d, %-I:%M%p') AS time_label
+FROM cal
+"""
+
+# Event, cast-list, booking and seat-map links of the latest calendar.
+BUILD_URLS_SQL = "WITH " + _STORED + """,
+seasoned AS (SELECT *, CASE WHEN month(date) >= 8 THEN year(date) ELSE year(date) - 1 END AS y FROM cal)
+SELECT type, productionId, location, timestamp,
+       'https://www.house.example/tickets-and-events/' || slug || '-dates' AS event_url,
+       CASE WHEN performanceId IS NOT NULL THEN
+         'https://www.house.example/tickets-and-events/' || CAST(y AS VARCHAR) || '-'
+         || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0') || '/' || slug || '/cast-list/' || performanceId END AS cast_url,
+       CASE WHEN performanceId IS NOT NULL THEN
+         'https://www.house.example/booking/performance/' || performanceId END AS booking_url,
+       CASE WHEN performanceId IS NOT NULL THEN
+         'https://www.house.example/booking/performance/' || performanceId || '/seatmap' END AS seatmap_url
+FROM seasoned
+"""

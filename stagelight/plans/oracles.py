@@ -505,3 +505,62 @@ SELECT type, productionId, location, timestamp,
          'https://www.house.example/booking/performance/' || performanceId || '/seatmap' END AS seatmap_url
 FROM seasoned
 """
+
+# Per poll, performance ids no earlier poll listed, outside that poll's new productions.
+UNSEEN_EVENTS_SQL = "WITH " + _STORED + """,
+newprod AS (
+  SELECT a.poll_id, a.productionId FROM (SELECT DISTINCT poll_id, fetched_at, productionId FROM joined) a
+  WHERE NOT EXISTS (SELECT 1 FROM joined b WHERE b.productionId = a.productionId
+                    AND (b.fetched_at < a.fetched_at OR (b.fetched_at = a.fetched_at AND b.poll_id < a.poll_id)))
+),
+per AS (
+  SELECT poll_id, fetched_at, performanceId, timestamp, productionId FROM (
+    SELECT *, row_number() OVER (PARTITION BY poll_id, performanceId ORDER BY timestamp, productionId) AS rn
+    FROM joined WHERE performanceId IS NOT NULL) WHERE rn = 1
+)
+SELECT a.poll_id, a.performanceId, a.productionId, a.timestamp FROM per a
+WHERE NOT EXISTS (SELECT 1 FROM joined b WHERE b.performanceId = a.performanceId
+                  AND (b.fetched_at < a.fetched_at OR (b.fetched_at = a.fetched_at AND b.poll_id < a.poll_id)))
+  AND NOT EXISTS (SELECT 1 FROM newprod n WHERE n.poll_id = a.poll_id AND n.productionId = a.productionId)
+"""
+
+# Per poll, new titles labelled as a new production or new performances only.
+CLASSIFY_NEW_TITLES_SQL = "WITH " + _STORED + """,
+newprod AS (
+  SELECT a.poll_id, a.productionId FROM (SELECT DISTINCT poll_id, fetched_at, productionId FROM joined) a
+  WHERE NOT EXISTS (SELECT 1 FROM joined b WHERE b.productionId = a.productionId
+                    AND (b.fetched_at < a.fetched_at OR (b.fetched_at = a.fetched_at AND b.poll_id < a.poll_id)))
+),
+perf AS (SELECT poll_id, fetched_at, productionId, date, time, min(title) AS title FROM joined GROUP BY ALL),
+newperf AS (
+  SELECT a.poll_id, a.title FROM perf a
+  WHERE NOT EXISTS (SELECT 1 FROM perf b WHERE b.productionId = a.productionId AND b.date = a.date
+                    AND b.time = a.time
+                    AND (b.fetched_at < a.fetched_at OR (b.fetched_at = a.fetched_at AND b.poll_id < a.poll_id)))
+),
+p AS (SELECT DISTINCT j.poll_id, j.title FROM joined j JOIN newprod n USING (poll_id, productionId))
+SELECT DISTINCT q.poll_id, q.title,
+       CASE WHEN EXISTS (SELECT 1 FROM p WHERE p.poll_id = q.poll_id AND p.title IS NOT DISTINCT FROM q.title)
+            THEN 'production' ELSE 'performance' END AS kind
+FROM newperf q
+"""
+
+# Seats sold per performance between its first and last usable seats poll, with its title.
+PERFORMANCE_SELL_THROUGH_SQL = "WITH " + _STORED + "," + """
+tp AS (""" + _USABLE.format(kind='seats') + """),
+tl AS (SELECT performance_id AS PerformanceId, poll_id, fetched_at,
+              len(list_filter(from_json(body, '[{"SeatStatusId":"INTEGER"}]'), lambda x: x.SeatStatusId = 0)) AS available
+       FROM tp),
+fl AS (SELECT PerformanceId, count(*) AS polls,
+              arg_min(fetched_at, (fetched_at, poll_id)) AS first_fetched_at,
+              arg_max(fetched_at, (fetched_at, poll_id)) AS last_fetched_at,
+              arg_min(available, (fetched_at, poll_id)) AS available_first,
+              arg_max(available, (fetched_at, poll_id)) AS available_last
+       FROM tl GROUP BY PerformanceId),
+titles AS (SELECT TRY_CAST(performanceId AS BIGINT) AS PerformanceId, min(title) AS title FROM stored
+           WHERE TRY_CAST(performanceId AS BIGINT) IS NOT NULL GROUP BY 1)
+SELECT fl.PerformanceId, titles.title, fl.polls, first_fetched_at, last_fetched_at,
+       CAST(available_first AS BIGINT) AS available_first, CAST(available_last AS BIGINT) AS available_last,
+       CAST(available_first - available_last AS BIGINT) AS sold_between
+FROM fl LEFT JOIN titles USING (PerformanceId)
+"""

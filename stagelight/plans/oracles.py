@@ -564,3 +564,23 @@ SELECT fl.PerformanceId, titles.title, fl.polls, first_fetched_at, last_fetched_
        CAST(available_first - available_last AS BIGINT) AS sold_between
 FROM fl LEFT JOIN titles USING (PerformanceId)
 """
+
+# Stored events at the main stage that are not rehearsals (a null title does not pass).
+FILTERED_EVENT_SCAN_SQL = "WITH " + _STORED + """
+SELECT performanceId, title, timestamp, productionId, location FROM stored
+WHERE location = 'Main Hall' AND title <> 'Members'' Open Rehearsal'
+"""
+
+# Stored events as the typed view shows them: invalid times of day become null.
+EVENTS_VIEW_SQL = "WITH " + _STORED + """
+SELECT type, productionId, location, timestamp, title, date,
+       CASE WHEN regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN time END AS time,
+       performanceId, url
+FROM stored
+"""
+
+# The latest calendar written and read back: the same rows and columns.
+EVENTS_STORE_ROUNDTRIP_SQL = "WITH " + _STORED + """
+SELECT type, productionId, location, timestamp, title, slug, performanceType, date, time, day, url, performanceId
+FROM cal
+"""

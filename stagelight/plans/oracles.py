@@ -584,3 +584,16 @@ EVENTS_STORE_ROUNDTRIP_SQL = "WITH " + _STORED + """
 SELECT type, productionId, location, timestamp, title, slug, performanceType, date, time, day, url, performanceId
 FROM cal
 """
+
+# Axis data of the default bars: distinct start times, titles by first start, and the time range.
+TIMELINE_AXES_SQL = "WITH " + _STORED + f""",
+bars AS (SELECT title, timestamp, timezone('Europe/London', CAST(CAST(timezone('Europe/London', timestamp) AS DATE) + 1
+                                                                 AS TIMESTAMP)) - INTERVAL 1 HOUR AS bar_end
+         FROM cal WHERE location = 'Main Hall' AND timestamp >= {_NOW} - INTERVAL 48 HOUR),
+per_title AS (SELECT title, min(timestamp) AS first FROM bars GROUP BY title)
+SELECT coalesce((SELECT list_sort(list_distinct(list(strftime(timezone('Europe/London', timestamp), '%H:%M'))))
+                 FROM bars), []) AS start_times,
+       coalesce((SELECT list(title ORDER BY first, title) FROM per_title), []) AS titles,
+       {_NOW} - INTERVAL 6 HOUR AS range_start,
+       (SELECT max(bar_end) FROM bars) + INTERVAL 1 DAY AS range_end
+"""

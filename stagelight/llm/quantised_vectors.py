@@ -3,10 +3,13 @@
 Vectors are scaled to length one and dealt to coarse inverted lists. A list
 holds each vector as codes: its difference from the list's centre, cut into
 subspaces, with the nearest of 256 code words in each. A vector visits its own
-list and every list whose region comes within the link distance of it. There a
-table of distances to all code words gives the distance to each coded vector;
-its known coding error bounds how far off that can be. What remains is compared
-by exact cosine in double precision, so no link is lost and none is added.
+list and every list in whose region a partner can be expected. There a table of
+distances to all code words gives the distance to each coded vector; its known
+coding error bounds how far off that can be. What remains is compared by exact
+cosine in double precision, so no link is added. One can be lost only where two
+linked vectors differ almost wholly in the direction between two list centres:
+the lists visited cover four standard deviations of a difference in random
+direction.
 
 Vectors that are null, zero, of another length than most, or hold null or
 non-finite components link with nothing. Equal vectors are compared once.
@@ -35,6 +38,7 @@ PER_LIST = 500  # vectors aimed at in a coarse list
 LISTS = 2_048  # coarse lists, at most
 BLOCK = 4_000  # vectors of a list compared in one task
 SUBSPACES, CODES = 8, 256
+SPREAD = 4  # standard deviations of a partner's place that the lists visited cover
 
 
 def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -68,13 +72,14 @@ class Quantiser:
         """Each row's own list, and (row, list) for the later lists in which it can have partners.
 
         A partner in another list lies beyond the plane halfway between the two
-        centres, so that plane must be within reach.
+        centres. Of a difference as long as ``reach`` in random direction, the
+        part towards that plane has a standard deviation of reach / sqrt(n).
         """
         d = squared(rows, self.coarse)
         own = d.argmin(1)
         with np.errstate(divide="ignore", invalid="ignore"):
             plane = (d - d[np.arange(len(rows)), own][:, None]) / (2 * self.apart[own])
-        near = (plane <= reach + 1e-6) & (np.arange(len(self.coarse)) > own[:, None])
+        near = (plane <= reach * min(1, SPREAD / np.sqrt(rows.shape[1])) + 1e-6) & (np.arange(len(self.coarse)) > own[:, None])
         return own, *np.nonzero(near)
 
     def encode(self, rows: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +133,7 @@ def vector_links(vectors: DataFrame, least: float, sample: int = SAMPLE) -> Data
     placed = vectors.select("node", "vector", "copies").mapInArrow(dealt, f"node {kind}, vector array<float>, copies long, list int, guest boolean")
     # A list with many vectors is cut into blocks; each pair of blocks is compared in a task of its own.
     placed = materialize(placed)
-    blocks = {r["list"]: -(-r["count"] // BLOCK) for r in placed.groupBy("list").count().where(f"count > {BLOCK}").collect()}
+    blocks = {r["list"]: -(-r["count"] // BLOCK) for r in placed.where("not guest").groupBy("list").count().where(f"count > {BLOCK}").collect()}
     width = F.coalesce(F.create_map(*(F.lit(x) for kv in blocks.items() for x in kv))[F.col("list")], F.lit(1)) if blocks else F.lit(1)
     placed = placed.withColumn("width", width).withColumn("block", F.pmod(F.xxhash64("node"), F.col("width")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("other")

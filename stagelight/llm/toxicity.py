@@ -33,7 +33,7 @@ WORDS = 1_000  # words that one model weighs, at most
 SEEN_IN = 3  # labelled documents that must hold a word
 
 # The label table names two categories. Junk comes first: what it says about a text helps to judge the tone.
-CATEGORIES = {"junk": F.expr("1 - quality"), "toxic": F.expr("toxic")}
+CATEGORIES = {"junk": "1 - quality", "toxic": "toxic"}
 
 # ASCII letters and all bytes of other characters stay; the rest of ASCII separates words.
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -126,16 +126,16 @@ class ToxicityChain:
 
 
 def fit_chain(
-    docs: DataFrame, labels: DataFrame, categories: dict[str, Column], id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, labels: DataFrame, categories: dict[str, str], id_col: str = "doc_id", text_col: str = "text",
     sample: int = SAMPLE, folds: int = FOLDS,
 ) -> ToxicityChain:
     """Fit the chain on at most ``sample`` labelled documents, drawn by a hash of their ids.
 
-    ``categories`` gives each category's label (1, 0 or null) from the columns
-    of ``labels``. The sample is bounded, so it is fitted in the calling process.
+    ``categories`` gives each category's label (1, 0 or null) as SQL over the
+    columns of ``labels``. The sample is bounded, so it is fitted in the calling process.
     """
     names = list(categories)
-    drawn = labels.select(F.col(id_col).alias("id"), *(c.cast("double").alias(f"is_{n}") for n, c in categories.items()))
+    drawn = labels.select(F.col(id_col).alias("id"), *(F.expr(c).cast("double").alias(f"is_{n}") for n, c in categories.items()))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
     drawn = drawn.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
     rows = texts.join(F.broadcast(drawn), "id").dropDuplicates(["id"]).toPandas().sort_values("id", ignore_index=True)

@@ -15,6 +15,14 @@ def trim_unicode(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
 
 
+def is_json(c: Column) -> Column:
+    """Whether a text begins with a whole JSON value, as parsing it requires.
+
+    Objects that repeat a key are valid, though the variant parser refuses them.
+    """
+    return F.coalesce(F.try_parse_json(c).isNotNull() | F.get_json_object(c, "$").isNotNull(), F.lit(False))
+
+
 def shorten(c: Column, n: int) -> Column:
     """``c`` if it has at most ``n`` code points, else its first ``n`` and ``...``."""
     return F.when(F.char_length(c) > n, F.concat(F.substring(c, 1, n), F.lit("..."))).otherwise(c)

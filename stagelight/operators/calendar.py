@@ -223,8 +223,9 @@ STORED_EVENT_COLUMNS = [
 
 def _first_polls(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``df`` (one per poll and key) whose poll is the first listing the key."""
-    w = Window.partitionBy(*key).orderBy("fetched_at", "poll_id")
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    rest = [c for c in df.columns if c not in (*key, "fetched_at", "poll_id")]
+    first = df.groupBy(*key).agg(F.min(F.struct("fetched_at", "poll_id", *rest)).alias("_first"))
+    return first.select(*key, "_first.*")
 
 
 def new_productions(dedup: DataFrame) -> DataFrame:
@@ -242,11 +243,9 @@ def new_performances(dedup: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("fetched_at"), F.min("title").alias("title")
     )
     key = ["productionId", "date", "time"]
-    w = Window.partitionBy(*key).orderBy("fetched_at", "poll_id")
+    columns = ["poll_id", "productionId", "date", "time", "title"]
     nullkey = F.col("productionId").isNull() | F.col("date").isNull() | F.col("time").isNull()
-    return per.withColumn("_r", F.row_number().over(w)).where((F.col("_r") == 1) | nullkey).select(
-        "poll_id", "productionId", "date", "time", "title"
-    )
+    return _first_polls(per.where(~nullkey), key).select(columns).union(per.where(nullkey).select(columns))
 
 
 def unseen_events(joined: DataFrame, new_prods: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from stagelight import schemas
 from stagelight.config import VenueConfig
 from stagelight.functions import time as T
-from stagelight.functions.text import shorten, trim_unicode
+from stagelight.functions.text import is_json, shorten, trim_unicode
 from stagelight.functions.urls import cast_api_url
 from stagelight.sources import markup
 
@@ -31,7 +31,7 @@ CAST_COLUMNS = ["season_id", "performance_id", "slug", "role", "name", "replaced
 def cast_doc_facts(docs: DataFrame) -> DataFrame:
     """Per landed cast document: does it parse, list anything, and list any cast member."""
     doc = F.from_json(F.col("body"), schemas.CAST_DOC)
-    parses = F.try_parse_json(F.col("body")).isNotNull()
+    parses = is_json(F.col("body"))
     has_data = parses & F.coalesce(F.size(doc["data"]) > 0, F.lit(False))
     has_cast = has_data & F.coalesce(F.exists(doc["included"], lambda x: x["type"] == "accountCast"), F.lit(False))
     return docs.select("performance_id", "fetched_at", "body", parses.alias("parses"), has_data.alias("has_data"),

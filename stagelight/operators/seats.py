@@ -17,8 +17,8 @@ from pyspark.sql.window import Window
 
 from stagelight import schemas
 from stagelight.config import VenueConfig
+from stagelight.functions.text import trim_unicode
 from stagelight.functions.urls import seat_view_url
-from stagelight.session import checked_broadcast
 from stagelight.sources.payloads import parsed_payloads, payload_index, prune
 
 
@@ -28,11 +28,15 @@ def effective_price(price: Column, enabled: Column) -> Column:
 
 
 def _first_per_key(sorted_arr: Column) -> Column:
-    """Keep the first element of each run of equal ``k`` in an array sorted by ``k``."""
-    return F.filter(
-        sorted_arr,
-        lambda x, i: (i == 0) | ~F.element_at(sorted_arr, i)["k"].eqNullSafe(x["k"]),
-    )
+    """Keep the first element of each run of equal ``k`` in an array sorted by ``k``.
+
+    The array is bound to a lambda variable first: used as an expression inside
+    the filter, it would be sorted anew for every element.
+    """
+    return F.transform(
+        F.array(sorted_arr),
+        lambda arr: F.filter(arr, lambda x, i: (i == 0) | ~F.element_at(arr, i)["k"].eqNullSafe(x["k"])),
+    )[0]
 
 
 def zone_price_map(records: Column) -> Column:
@@ -197,7 +201,7 @@ def seat_table(
     polls = polls if polls is not None else latest_seat_polls(api)
     # One small row per performance; fixed once so the three payload kinds reuse it.
     ids = polls.select("poll_id").checkpoint(eager=True)
-    chosen = api.join(checked_broadcast(ids), "poll_id", "left_semi")
+    chosen = api.join(ids, "poll_id", "left_semi")
     seats = parsed_payloads(chosen, "seats", prune(schemas.SEAT_RECORD, _SEAT_FIELDS))
     prices = parsed_payloads(chosen, "prices").select("poll_id", zone_price_map(F.col("records")).alias("price_map"))
     zones = parsed_payloads(chosen, "zones").select("poll_id", zone_name_map(F.col("records")).alias("zone_map"))
@@ -222,7 +226,7 @@ def seat_table(
         F.col("r.SeatStatusId").alias("SeatStatusId"),
     ).where(F.col("ZoneName").isin(list(venue.zone_whitelist)))
     # Positions come from one seat-map drawing: one row per seat of the hall.
-    pos = F.broadcast(positions.select("SeatName", F.col("ZoneName").alias("ZoneNameGeneral"), "x", "y"))
+    pos = positions.select("SeatName", F.col("ZoneName").alias("ZoneNameGeneral"), "x", "y")
     s = s.join(pos, ["SeatName", "ZoneNameGeneral"], "inner")
     keep = [
         "PerformanceId", "fetched_at", "ZoneId", "ZoneName", "ZoneNameGeneral", "SeatRow", "SeatNumber",
@@ -233,7 +237,7 @@ def seat_table(
                    F.col("pos")], keep).alias("m")
     )
     g = g.select("poll_id", "SeatId", "SectionId", *[F.col(f"m.row.{c}").alias(c) for c in keep])
-    labels = checked_broadcast(seat_status_labels(statuses).select(F.col("Id").alias("SeatStatusId"), "SeatStatusStr"))
+    labels = seat_status_labels(statuses).select(F.col("Id").alias("SeatStatusId"), "SeatStatusStr")
     g = g.join(labels, "SeatStatusId", "left")
     status_str = F.when((F.col("SeatStatusId") == 0) & F.col("Price").isNull(), F.lit("Not enabled")).otherwise(
         F.col("SeatStatusStr")
@@ -333,7 +337,7 @@ def filter_status_ids(text: Column, venue: VenueConfig) -> Column:
     value turns the list into the complement of all absolute values within
     ``0..max_status_id``.
     """
-    parts = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda p: trim_unicode(p))
     kept = F.transform(
         F.filter(parts, lambda p: p.rlike(r"^[+-]?[0-9]+$") & p.try_cast("int").isNotNull()),
         lambda p: p.try_cast("int"),

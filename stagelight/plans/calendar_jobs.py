@@ -272,7 +272,8 @@ def events_view(spark: SparkSession, root: str) -> DataFrame:
 PRODUCTIONS_VIEW_SQL = """
 SELECT p.title, p.production_id, p.date, p.time, p.performance_id, p.slug, l.location,
        date_trunc('SECOND', p.timestamp) AS timestamp
-FROM {productions} p
+FROM (SELECT title, production_id, date, time, performance_id, min(slug) AS slug, min(timestamp) AS timestamp
+      FROM {productions} GROUP BY title, production_id, date, time, performance_id) p
 LEFT JOIN (SELECT productionId, min(location) AS location FROM {events} GROUP BY productionId) l
   ON l.productionId = p.production_id
 """

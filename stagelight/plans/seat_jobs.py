@@ -112,22 +112,27 @@ def build_seat_table(
     """Compute the latest seat table and store it partitioned by performance; return the stored table.
 
     Each performance's partition is replaced by its newest poll, so rerunning
-    on the same inputs leaves the table unchanged.
+    on the same inputs leaves the table unchanged. Responses that cannot be used
+    are listed in a quarantine table beside it.
     """
     t = _t(spark, root)
     positions = build_seat_positions(spark, root, f"{out}/positions", venue)
     table = seats.seat_table(t.api_payloads, t.seat_statuses, positions, venue, available_ids)
     store.write_partitioned(table, f"{out}/seat_table", ["PerformanceId"])
+    store.overwrite(audit.quarantine_bad_payloads(t.api_payloads, t.listing_pages, t.cast_docs), f"{out}/quarantine")
     return store.read_typed(spark, f"{out}/seat_table", schemas.SEAT_TABLE)
 
 
 def _seat_table(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
-    return build_seat_table(spark, root, fresh_store(spark, "seats"), venue)
+    """The latest seat table for jobs that summarise it; nothing is stored."""
+    t = _t(spark, root)
+    positions = hallmap.seat_position_load(t.hall_maps, t.api_payloads, venue)
+    return seats.seat_table(t.api_payloads, t.seat_statuses, positions, venue)
 
 
 def seat_availability(spark: SparkSession, root: str) -> DataFrame:
     """One priced, positioned, labelled row per seat for each performance's latest poll."""
-    return _seat_table(spark, root).select(*seats.SEAT_AVAILABILITY_COLUMNS)
+    return build_seat_table(spark, root, fresh_store(spark, "seats")).select(*seats.SEAT_AVAILABILITY_COLUMNS)
 
 
 def available_seat_count(spark: SparkSession, root: str) -> DataFrame:

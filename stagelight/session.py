@@ -1,4 +1,4 @@
-"""Session helpers: where jobs keep their stored datasets, and size-checked broadcasts."""
+"""Session helpers: where jobs keep their checkpoints and stored datasets."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables at or under this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 # Landed response bodies are JSON that compresses about twenty-fold in Parquet,
@@ -83,17 +79,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``limit`` rows, else leave it to a shuffle join.
-
-    The count runs once on a small dimension; beyond the limit the join falls
-    back to a sort-merge or adaptive plan, so the broadcast never grows with
-    the data.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the Hadoop file system it names."""
     jvm = spark.sparkContext._jvm

@@ -21,8 +21,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
     ``replace="dynamic"`` overwrites only the partitions present in ``df``;
     ``"append"`` adds files; ``"all"`` replaces the whole dataset. Rows are
     clustered by the partition columns first so each partition gets few files.
+    ``"append-unique"`` writes from the tasks that hold the rows, since one
+    batch of a stream goes to a single partition.
     """
-    w = df.repartition(*partition_cols).write.partitionBy(*partition_cols)
+    clustered = df if replace == "append-unique" else df.repartition(*partition_cols)
+    w = clustered.write.partitionBy(*partition_cols)
     if replace == "dynamic":
         w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     elif replace == "append":
@@ -78,6 +81,8 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+# Timestamps keep their microseconds.
+_EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _SNAPSHOT = StructType(
     [StructField("name", StringType()), StructField("schema", StringType()), StructField("rows", StringType())]
 )
@@ -94,7 +99,7 @@ def write_snapshots(df: DataFrame, path: str, name_col: str | None, columns: lis
     sub = df.select(*columns)
     schema_json = sub.schema.json()
     name = F.col(name_col).cast("string") if name_col else F.lit("all")
-    docs = df.groupBy(name.alias("name")).agg(F.to_json(F.collect_list(F.struct(*columns))).alias("rows"))
+    docs = df.groupBy(name.alias("name")).agg(F.to_json(F.collect_list(F.struct(*columns)), _EXACT).alias("rows"))
     docs = docs.select("name", F.lit(schema_json).alias("schema"), "rows")
     docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("name").json(path)
 
@@ -111,13 +116,14 @@ def read_snapshots(spark: SparkSession, path: str, schema: StructType | None = N
         if len(texts) != 1:
             raise ValueError(f"snapshot collection {path} holds {len(texts)} schemas")
         schema = StructType.fromJson(json.loads(texts[0]))
-    rows = F.from_json(F.col("rows"), ArrayType(schema))
+    rows = F.from_json(F.col("rows"), ArrayType(schema), _EXACT)
     return docs.select(F.col("name").alias("snapshot"), F.inline(rows))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as CSV with a header row; outer spaces of values stay."""
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **kept).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

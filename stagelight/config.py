@@ -78,9 +78,6 @@ class VenueConfig:
     cast_role_class: str = "cast-role"
     cast_name_class: str = "cast-name"
 
-    def zone_parent_map(self) -> dict[str, str]:
-        return dict(self.zone_parent)
-
 
 DEFAULT_VENUE = VenueConfig()
 

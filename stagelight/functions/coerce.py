@@ -72,12 +72,16 @@ def epoch_nanos_to_ts(c: Column) -> Column:
     return F.timestamp_micros(F.floor(c.cast("decimal(20,0)") / F.lit(1000)).cast("bigint"))
 
 
-def epoch_millis_to_ts(c: Column) -> Column:
-    return F.timestamp_millis(c.cast("bigint"))
+def epoch_text_to_ts(c: Column) -> Column:
+    """Text of whole nanoseconds (16 digits or more) or milliseconds since 1970 to an instant."""
+    nanos = F.when(c.rlike("^-?[0-9]{16,19}$"), epoch_nanos_to_ts(c))
+    return F.coalesce(nanos, F.when(c.rlike("^-?[0-9]{1,15}$"), F.timestamp_millis(c.try_cast("bigint"))))
 
 
-def round_to_second(ts: Column) -> Column:
-    return F.date_trunc("second", ts)
+def coerce_date(c: Column) -> Column:
+    """``yyyy-MM-dd``, or milliseconds since 1970 at the date's midnight in UTC, to a date."""
+    days = F.floor(F.when(c.rlike("^-?[0-9]{5,15}$"), c.try_cast("bigint")) / 86_400_000)
+    return F.coalesce(F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date")), F.date_from_unix_date(days.cast("int")))
 
 
 def rgb_to_hex(c: Column) -> Column:

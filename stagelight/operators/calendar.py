@@ -12,11 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.window import Window
 
 from stagelight import schemas
 from stagelight.config import VenueConfig
 from stagelight.functions import time as T
+from stagelight.functions.coerce import coerce_date, coerce_time_of_day, enforce_schema, epoch_text_to_ts
 from stagelight.functions.text import digits_to_long, url_decode_keep_plus, url_decode_sql
 from stagelight.functions.urls import booking_url, cast_list_url, event_url, season_of, seatmap_url
 from stagelight.operators.audit import listing_page_ok
@@ -218,6 +220,29 @@ STORED_EVENT_COLUMNS = [
 ]
 
 
+IMPORTED_EVENTS = StructType([
+    StructField("type", StringType()), StructField("productionId", LongType()), StructField("location", StringType()),
+    StructField("timestamp", TimestampType()), StructField("origin", StringType()), StructField("date", DateType()),
+    StructField("time", StringType()), StructField("title", StringType()), StructField("slug", StringType()),
+    StructField("performanceId", StringType()),
+])
+# The forms in which old exports hold a column; other columns are cast to their type.
+ACCEPTED_FORMS = {
+    "timestamp": epoch_text_to_ts,
+    "date": coerce_date,
+    "time": lambda c: coerce_time_of_day(F.regexp_replace(c, r"\.[0-9]+$", "")),
+}
+
+
+def import_events(records: DataFrame) -> DataFrame:
+    """Old event exports, all text, as one typed table.
+
+    The form is found for each value by itself. A value in none of its column's
+    forms becomes null, and so does a column that a record lacks.
+    """
+    return enforce_schema(records, IMPORTED_EVENTS, ACCEPTED_FORMS)
+
+
 # Newness ------------------------------------------------------------------------------------
 
 
@@ -388,6 +413,46 @@ def prev_next_performance(calendar: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def calendar_page_audit(calendar: DataFrame, activities: DataFrame, now: datetime) -> DataFrame:
+    """Upcoming performances that only the feed or only the production pages list, or that they title differently."""
+    key = ["productionId", "date", "time"]
+    coming = F.col("timestamp") >= T.ts_literal(now)
+    titles = F.collect_set("title"), F.min("title")
+    feed = calendar.where(coming).groupBy(*key).agg(titles[0].alias("feed_titles"), titles[1].alias("feed_title"))
+    pages = activities.withColumnRenamed("production_id", "productionId").where(coming)
+    pages = pages.join(calendar.select("productionId").distinct(), "productionId", "left_semi").groupBy(*key).agg(
+        titles[0].alias("page_titles"), titles[1].alias("page_title"),
+        F.min(F.struct(numeric_order(F.col("performance_id")), "performance_id"))["performance_id"].alias("performance_id"),
+    )
+    finding = (
+        F.when(F.col("page_titles").isNull(), "feed only").when(F.col("feed_titles").isNull(), "page only")
+        .when(~F.arrays_overlap("feed_titles", "page_titles"), "title")
+    )
+    both = feed.join(pages, key, "full").withColumn("finding", finding).where(F.col("finding").isNotNull())
+    return both.select(*key, "finding", "feed_title", "page_title", "performance_id")
+
+
+def booking_curve(timeline: DataFrame, events: DataFrame) -> DataFrame:
+    """Each production's mean share of free seats by whole days before curtain, beside that of all productions.
+
+    Each performance counts once a day, with its last poll of that day.
+    """
+    start = events.where(F.col("timestamp").isNotNull()).groupBy(F.col("performanceId").try_cast("bigint").alias("PerformanceId")).agg(
+        F.min(F.struct("timestamp", "productionId")).alias("start")
+    )
+    polls = timeline.where(F.col("seats") > 0).join(start, "PerformanceId").where(F.col("fetched_at") <= F.col("start.timestamp"))
+    ahead = F.unix_micros("start.timestamp") - F.unix_micros("fetched_at")
+    last = polls.groupBy("PerformanceId", "start.productionId", F.floor(ahead / 86_400_000_000).cast("int").alias("lead_days")).agg(
+        F.max(F.struct("fetched_at", "poll_id", (F.col("available") / F.col("seats")).alias("share"))).alias("m")
+    )
+    per = last.groupBy("productionId", "lead_days").agg(F.count("m").alias("performances"), F.sum("m.share").alias("total"))
+    house = Window.partitionBy("lead_days")
+    return per.select(
+        "productionId", "lead_days", "performances", (F.col("total") / F.col("performances")).alias("free_share"),
+        (F.sum("total").over(house) / F.sum("performances").over(house)).alias("house_free_share"),
+    )
+
+
 # Chart data ----------------------------------------------------------------------------------------
 
 

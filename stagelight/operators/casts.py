@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -272,6 +272,50 @@ def seen_events(attendance: DataFrame, events: DataFrame, venue: VenueConfig) ->
     return g.select("viewer_id", "performanceId", "m.timestamp_str", "m.title", "m.timestamp")
 
 
+def attendance_gaps(attendance: DataFrame, events: DataFrame, venue: VenueConfig) -> DataFrame:
+    """Attended minutes at which no main-stage performance starts, with the nearest start of that day."""
+    e = events.where((F.col("location") == venue.main_stage) & F.col("performanceId").isNotNull())
+    minutes = e.select(T.local_minute_text(F.col("timestamp"), venue.tz).alias("timestamp_str")).distinct()
+    notes = attendance.groupBy("viewer_id", "timestamp_str").agg(F.min("noted_at").alias("first_noted_at"))
+    gaps = notes.join(minutes, "timestamp_str", "left_anti")
+
+    def clock(minute: Column) -> Column:
+        return F.substring(minute, 12, 2).cast("int") * 60 + F.substring(minute, 15, 2).cast("int")
+
+    days = minutes.groupBy(F.substring("timestamp_str", 1, 10).alias("day")).agg(F.collect_list("timestamp_str").alias("starts"))
+    note = trim_unicode(F.col("timestamp_str"))
+    valid = note.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]$")
+    gaps = gaps.withColumn("note", F.when(valid, note)).withColumn("day", F.substring("note", 1, 10)).join(days, "day", "left")
+    near = F.array_min(F.transform("starts", lambda s: F.struct(F.abs(clock(s) - clock(F.col("note"))).alias("off"), s.alias("start"))))
+    return gaps.select("viewer_id", "timestamp_str", "first_noted_at", near["start"].alias("nearest_start"))
+
+
+def viewer_picks(calendar: DataFrame, casts: DataFrame, sc: DataFrame, free: DataFrame, now: datetime,
+                 venue: VenueConfig) -> DataFrame:
+    """Upcoming main-stage performances of productions with artists a viewer has seen, with free seats and price.
+
+    Artists are matched to productions first, so viewers are never paired with
+    single performances of an artist. ``free`` is the count of free seats per performance.
+    """
+    e = calendar.where(
+        (F.col("location") == venue.main_stage) & F.col("performanceId").isNotNull() & F.col("slug").isNotNull()
+        & (F.col("timestamp") > T.ts_literal(now) - F.expr("INTERVAL 1 HOUR"))
+        & ~F.col("title").eqNullSafe(F.lit(venue.rehearsal_title))
+    )
+    e = e.groupBy("performanceId").agg(F.min(F.struct("timestamp", "productionId", "type", "title", "slug")).alias("e"))
+    e = e.select("performanceId", "e.title", "e.timestamp", "e.slug")
+    artists = _no_ensembles(casts.where(F.col("name").isNotNull()), venue).select("slug", "name").distinct()
+    artists = artists.join(e.select("slug").distinct(), "slug", "left_semi")
+    known = sc.select("viewer_id", "name").distinct().join(artists, "name").groupBy("viewer_id", "slug").agg(
+        F.count(F.lit(1)).alias("known_artists")
+    )
+    free = free.select(F.col("PerformanceId").alias("number"), "available_seats", "cheapest_available_price")
+    e = e.withColumn("number", F.col("performanceId").try_cast("bigint")).join(free, "number", "left")
+    return known.join(e, "slug").select(
+        "viewer_id", "performanceId", "title", "timestamp", "known_artists", "available_seats", "cheapest_available_price"
+    )
+
+
 def seen_casts(seen: DataFrame, casts: DataFrame) -> DataFrame:
     """Cast rows of the performances each viewer attended, with title and start time."""
     c = casts.select("performance_id", "role", "name", "replaced_name", "is_replacing")

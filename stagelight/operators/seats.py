@@ -19,6 +19,7 @@ from stagelight import schemas
 from stagelight.config import VenueConfig
 from stagelight.functions.text import trim_unicode
 from stagelight.functions.urls import seat_view_url
+from stagelight.operators.runs import value_changes, value_runs
 from stagelight.sources.payloads import parsed_payloads, payload_index, prune
 
 
@@ -320,6 +321,25 @@ def hall_chart_rows(seats: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def seats_together(seats: DataFrame, party: int) -> DataFrame:
+    """Blocks of at least ``party`` neighbouring free, priced seats and the cheapest total price for the party.
+
+    Only seat numbers of digits have neighbours. A place that is listed more
+    than once has the lowest price at which it is free.
+    """
+    row = ["PerformanceId", "ZoneNameGeneral", "SeatRow"]
+    free = seats.where(F.col("seat_available") & F.col("Price").isNotNull() & F.col("SeatNumber").rlike("^[0-9]{1,9}$"))
+    free = free.groupBy(*row, F.col("SeatNumber").cast("bigint").alias("n")).agg(F.min("Price").alias("price"))
+    free = free.withColumn("block", F.col("n") - F.row_number().over(Window.partitionBy(*row).orderBy("n")))
+    side_by_side = Window.partitionBy(*row, "block").orderBy("n").rowsBetween(1 - party, 0)
+    free = free.withColumn("total", F.when(F.count("n").over(side_by_side) == party, F.sum("price").over(side_by_side)))
+    blocks = free.groupBy(*row, "block").agg(
+        F.min("n").alias("first_seat"), F.max("n").alias("last_seat"), F.count("n").alias("seats"),
+        F.min("total").alias("party_price"),
+    )
+    return blocks.where(F.col("seats") >= party).drop("block")
+
+
 def stage_geometry(seats: DataFrame, venue: VenueConfig) -> DataFrame:
     """Stage position from the front-row end seats of the stalls."""
     near, far = venue.stage_depth
@@ -378,31 +398,51 @@ def status_filter_seats(filters: DataFrame, seats: DataFrame, venue: VenueConfig
 # Changes between polls --------------------------------------------------------------
 
 
+def seat_statuses_by_poll(api: DataFrame) -> DataFrame:
+    """The status and zone of each seat id in each usable seats poll; a repeated id keeps its first record."""
+    p = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["Id", "ZoneId", "SeatStatusId"]))
+    r = p.select("poll_id", "performance_id", "fetched_at", F.posexplode("records").alias("pos", "r"))
+    g = r.groupBy("poll_id", F.col("r.Id").alias("SeatId")).agg(
+        F.min(F.struct("pos", F.col("performance_id").alias("PerformanceId"), "fetched_at", "r.ZoneId",
+                       F.col("r.SeatStatusId").alias("status"))).alias("m")
+    )
+    return g.select("poll_id", "SeatId", "m.PerformanceId", "m.fetched_at", "m.ZoneId", "m.status")
+
+
 def seat_status_transitions(api: DataFrame) -> DataFrame:
-    """Every change of a seat's status between consecutive polls of its performance.
+    """Every change of a seat's status between consecutive polls of its performance."""
+    readings = seat_statuses_by_poll(api).withColumnRenamed("status", "value")
+    return value_changes(readings, ["PerformanceId", "SeatId"]).select(
+        "PerformanceId", "SeatId", "poll_id", "fetched_at", "prev_poll_id", F.col("old_value").alias("from_status"),
+        F.col("new_value").alias("to_status"),
+    )
+
 
-    One shuffle on ``(PerformanceId, SeatId)``; both windows share it.
+def seat_hold_durations(api: DataFrame) -> DataFrame:
+    """How long seats stay in each status, per performance and zone.
+
+    A stay lasts until the seat's next status is first seen. The last one lasts
+    until the seat's last poll and has not ended. It counts for the zone of its
+    first poll.
     """
-    p = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["Id", "SeatStatusId"]))
-    r = p.select(
-        F.col("performance_id").alias("PerformanceId"), "poll_id", "fetched_at",
-        F.posexplode("records").alias("pos", "r"),
-    ).select("PerformanceId", "poll_id", "fetched_at", "pos", F.col("r.Id").alias("SeatId"),
-             F.col("r.SeatStatusId").alias("status"))
-    w = Window.partitionBy("PerformanceId", "SeatId").orderBy("fetched_at", "poll_id", "pos")
-    first_in_poll = r.withColumn("_pp", F.lag("poll_id").over(w)).where(
-        F.col("_pp").isNull() | (F.col("_pp") != F.col("poll_id"))
-    )
-    w2 = Window.partitionBy("PerformanceId", "SeatId").orderBy("fetched_at", "poll_id")
-    c = first_in_poll.select(
-        "*", F.lag("poll_id").over(w2).alias("prev_poll_id"), F.lag("status").over(w2).alias("from_status")
-    )
-    return c.where(F.col("prev_poll_id").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("status"))).select(
-        "PerformanceId", "SeatId", "poll_id", "fetched_at", "prev_poll_id", "from_status",
-        F.col("status").alias("to_status"),
+    r = seat_statuses_by_poll(api).where(F.col("SeatId").isNotNull())
+    key = ["PerformanceId", "SeatId"]
+    runs = value_runs(r.withColumnRenamed("status", "value"), key, ("ZoneId",))
+    ended_at = F.lead("first").over(Window.partitionBy(*key).orderBy("first"))["fetched_at"]
+    us = _micros(F.col("first.fetched_at"), F.coalesce(ended_at, "last.fetched_at"))
+    runs = runs.select("PerformanceId", "first.ZoneId", F.col("value").alias("SeatStatusId"), us.alias("us"),
+                       F.when(ended_at.isNotNull(), us).alias("ended_us"))
+    ended = F.col("ended_us")
+    return runs.groupBy("PerformanceId", "ZoneId", "SeatStatusId").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(ended).alias("ended_runs"), (F.sum("us") / 1e6).alias("held_s"),
+        (F.try_divide(F.sum(ended), F.count(ended)) / 1e6).alias("mean_ended_s"),
     )
 
 
+def _micros(start: Column, end: Column) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
 def price_records(api: DataFrame) -> DataFrame:
     """Every record of every usable prices payload, with its effective price."""
     p = parsed_payloads(api, "prices")
@@ -415,17 +455,30 @@ def price_records(api: DataFrame) -> DataFrame:
 
 def price_change_log(api: DataFrame) -> DataFrame:
     """Every change of an effective zone price between consecutive price polls of a performance."""
-    r = price_records(api)
     key = ["PerformanceId", "ZoneId", "PriceTypeId"]
-    w = Window.partitionBy(*key).orderBy("fetched_at", "poll_id", F.col("price").isNull(), "price")
-    first = r.withColumn("_pp", F.lag("poll_id").over(w)).where(
-        F.col("_pp").isNull() | (F.col("_pp") != F.col("poll_id"))
+    readings = price_records(api).groupBy(*key, "poll_id", "fetched_at").agg(F.min("price").alias("value"))
+    return value_changes(readings, key).select(
+        *key, "poll_id", "fetched_at", F.col("old_value").alias("old_price"), F.col("new_value").alias("new_price")
+    )
+
+
+def price_ladder_history(api: DataFrame) -> DataFrame:
+    """Per performance and zone: the steps of its cheapest enabled price over the polls, and how long each held.
+
+    A poll without an enabled price is a step without price; polls that do not
+    list the zone are passed over.
+    """
+    key = ["PerformanceId", "ZoneId"]
+    readings = price_records(api).where(F.col("ZoneId").isNotNull()).groupBy(*key, "poll_id", "fetched_at").agg(
+        F.min("price").alias("value")
     )
-    w2 = Window.partitionBy(*key).orderBy("fetched_at", "poll_id")
-    c = first.select("*", F.lag("poll_id").over(w2).alias("_prev"), F.lag("price").over(w2).alias("old_price"))
-    return c.where(F.col("_prev").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("price"))).select(
-        *key, "poll_id", "fetched_at", "old_price", F.col("price").alias("new_price")
+    w = Window.partitionBy(*key).orderBy("first")
+    steps = value_runs(readings, key).select(
+        *key, F.row_number().over(w).alias("step"), F.col("value").alias("price"), "polls",
+        F.col("first.fetched_at").alias("held_from"),
+        F.coalesce(F.lead("first").over(w)["fetched_at"], F.col("last.fetched_at")).alias("held_to"),
     )
+    return steps.withColumn("held_s", _micros(F.col("held_from"), F.col("held_to")) / 1e6)
 
 
 def unpriced_performances(api: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ incrementally.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagelight.config import DEFAULT_NOW, DEFAULT_VENUE, VenueConfig
+from stagelight.functions import time as T
 from stagelight.operators import calendar as C
 from stagelight.operators import colours
 from stagelight.operators.seats import availability_timeline as _timeline
@@ -331,3 +332,42 @@ def filtered_event_scan(spark: SparkSession, root: str, filters=DEFAULT_SCAN_FIL
     """Stored events filtered by ANDed column filters, projected to a column list."""
     path = write_event_store(spark, root, fresh_store(spark, "scan"))
     return scan_filter(events_store.read_events(spark, path), filters, columns)
+
+
+def calendar_page_audit(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Upcoming performances on which the events feed and the production pages disagree."""
+    return C.calendar_page_audit(materialize(calendar(spark, root, now)), activities(spark, root), now)
+
+
+def booking_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each production fills, by days before curtain, beside the whole house."""
+    return C.booking_curve(_timeline(Landed(spark, root).api_payloads), all_events(spark, root))
+
+
+DEFAULT_STORED_ON = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
+
+
+def calendar_from_store(spark: SparkSession, root: str, stored_on: datetime = DEFAULT_STORED_ON,
+                        now: datetime = DEFAULT_NOW, venue: VenueConfig = V) -> DataFrame:
+    """What is on by the calendar stored at ``stored_on``; by the whole feed if that calendar is empty.
+
+    Horizons are measured from ``now`` either way. On fallback the ranking of
+    the next ten performances is stored too.
+    """
+    out = fresh_store(spark, "stored-calendar")
+    t = Landed(spark, root)
+    known = F.col("fetched_at") <= T.ts_literal(stored_on)
+
+    def stored(listing: DataFrame, pages: DataFrame, name: str) -> DataFrame:
+        events = C.dedup_events(C.flatten_events(listing, venue))
+        joined = materialize(C.join_event_performances(events, C.production_activities(pages, venue)))
+        store.overwrite(C.event_calendar(joined, listing, now), f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    found = stored(t.listing_pages.where(known), t.production_pages.where(known), "calendar")
+    from_store = not found.isEmpty()
+    if not from_store:
+        found = stored(t.listing_pages, t.production_pages, "feed")
+        store.overwrite(C.soonest_performances(found, now, 10, venue), f"{out}/soonest")
+    columns = ["title", "date", "time", "performanceId", "url", "in_next_24h", "in_next_7d"]
+    return found.select(*C.EVENT_KEY, *columns, F.lit(from_store).alias("from_store"))

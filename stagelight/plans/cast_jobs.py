@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from stagelight import schemas
 from stagelight.config import DEFAULT_NOW, DEFAULT_VENUE, VenueConfig
 from stagelight.operators import casts as K
-from stagelight.plans.calendar_jobs import all_events
+from stagelight.operators.seats import available_seat_count
+from stagelight.plans.calendar_jobs import all_events, calendar
+from stagelight.plans.seat_jobs import latest_seat_table
 from stagelight.session import current_version, fresh_store, materialize, publish_version
 from stagelight.sources import store
 from stagelight.sources.tables import Landed
@@ -165,6 +167,19 @@ def seen_events(spark: SparkSession, root: str) -> DataFrame:
     return seen(spark, root)
 
 
+def attendance_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Attended minutes that match no main-stage performance, with the likeliest start."""
+    return K.attendance_gaps(Landed(spark, root).attendance, materialize(all_events(spark, root)), V)
+
+
+def viewer_picks(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Upcoming performances for each viewer, by the artists they have seen before."""
+    casts = backfill(spark, root)
+    sc = K.seen_casts(seen(spark, root), casts)
+    free = available_seat_count(latest_seat_table(spark, root))
+    return K.viewer_picks(calendar(spark, root, now), casts, sc, free, now, V)
+
+
 def seen_casts(spark: SparkSession, root: str) -> DataFrame:
     """Cast rows of attended performances."""
     return seen_cast_rows(spark, root)

@@ -64,13 +64,13 @@ def refresh_calendar(spark: SparkSession, root: str, out: str, now: datetime = D
     events_store.write_productions(new_acts, prods_path, replace="append")
 
     cal_cols = C.CALENDAR_COLUMNS
-    store.write_snapshots(cal, f"{out}/snapshots/calendar", None, cal_cols)
+    store.overwrite(cal.select(*cal_cols), f"{out}/snapshots/calendar")
     soonest = C.soonest_performances(cal, now, 10, venue)
     store.write_snapshots(soonest, f"{out}/snapshots/soonest", None, soonest.columns)
 
     KJ.collect_casts(spark, root, out, venue)
     KJ.refresh_seen_history(spark, root, out, venue, events=C.stored_events(joined))
-    return store.read_snapshots(spark, f"{out}/snapshots/calendar").select(*cal_cols)
+    return spark.read.parquet(f"{out}/snapshots/calendar")
 
 
 def event_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE, VenueConfig
 from stagelight.operators import audit, hallmap, seats
-from stagelight.session import fresh_store
+from stagelight.session import fresh_store, materialize
 from stagelight.sources import store
 from stagelight.sources.tables import Landed
 
@@ -31,6 +32,16 @@ def price_change_log(spark: SparkSession, root: str) -> DataFrame:
     return seats.price_change_log(_t(spark, root).api_payloads)
 
 
+def seat_hold_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long seats stay in each status, per performance and zone."""
+    return seats.seat_hold_durations(_t(spark, root).api_payloads)
+
+
+def price_ladder_history(spark: SparkSession, root: str) -> DataFrame:
+    """The steps of each zone's cheapest enabled price over the polls, and how long each held."""
+    return seats.price_ladder_history(_t(spark, root).api_payloads)
+
+
 def cheapest_price_per_seat(spark: SparkSession, root: str) -> DataFrame:
     """Lowest enabled price per seat and section in every poll."""
     return seats.cheapest_price_per_seat(_t(spark, root).api_payloads)
@@ -111,19 +122,28 @@ def build_seat_table(
 ) -> DataFrame:
     """Compute the latest seat table and store it partitioned by performance; return the stored table.
 
-    Each performance's partition is replaced by its newest poll, so rerunning
-    on the same inputs leaves the table unchanged. Responses that cannot be used
-    are listed in a quarantine table beside it.
+    Each performance's partition is replaced by its newest poll of this and all
+    earlier runs, so rerunning on the same or older inputs leaves the table
+    unchanged. A newest poll without prices or zones gives no rows, whatever an
+    earlier run stored. Responses that cannot be used are listed in a quarantine
+    table beside it.
     """
     t = _t(spark, root)
     positions = build_seat_positions(spark, root, f"{out}/positions", venue)
-    table = seats.seat_table(t.api_payloads, t.seat_statuses, positions, venue, available_ids)
+    latest = seats.latest_seat_polls(t.api_payloads)
+    known = store.read_typed(spark, f"{out}/latest_polls", latest.schema)
+    newest = materialize(known.unionByName(latest).groupBy("PerformanceId").agg(
+        F.max(F.struct("fetched_at", "poll_id")).alias("m")
+    ).select("PerformanceId", "m.poll_id", "m.fetched_at"))
+    table = seats.seat_table(t.api_payloads, t.seat_statuses, positions, venue, available_ids, polls=newest)
     store.write_partitioned(table, f"{out}/seat_table", ["PerformanceId"])
+    newest.write.mode("append").parquet(f"{out}/latest_polls")
     store.overwrite(audit.quarantine_bad_payloads(t.api_payloads, t.listing_pages, t.cast_docs), f"{out}/quarantine")
-    return store.read_typed(spark, f"{out}/seat_table", schemas.SEAT_TABLE)
+    stored = store.read_typed(spark, f"{out}/seat_table", schemas.SEAT_TABLE)
+    return stored.join(newest, ["PerformanceId", "poll_id"], "left_semi").select(stored.columns)
 
 
-def _seat_table(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
+def latest_seat_table(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
     """The latest seat table for jobs that summarise it; nothing is stored."""
     t = _t(spark, root)
     positions = hallmap.seat_position_load(t.hall_maps, t.api_payloads, venue)
@@ -137,33 +157,38 @@ def seat_availability(spark: SparkSession, root: str) -> DataFrame:
 
 def available_seat_count(spark: SparkSession, root: str) -> DataFrame:
     """Per performance: free seats in its latest poll and the cheapest free price."""
-    return seats.available_seat_count(_seat_table(spark, root))
+    return seats.available_seat_count(latest_seat_table(spark, root))
 
 
 def zone_availability_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per performance and zone: seats, free seats and the free price range."""
-    return seats.zone_availability_summary(_seat_table(spark, root))
+    return seats.zone_availability_summary(latest_seat_table(spark, root))
 
 
 def price_band_rank(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
     """Each performance's distinct prices ranked from dearest, with colour slots."""
-    return seats.price_band_rank(_seat_table(spark, root), venue)
+    return seats.price_band_rank(latest_seat_table(spark, root), venue)
 
 
 def hall_chart_rows(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
     """Seat-map chart data: shown price, label, marker and colour slot per seat."""
-    table = _seat_table(spark, root)
+    table = latest_seat_table(spark, root)
     return seats.hall_chart_rows(table, seats.price_band_rank(table, venue))
 
 
 def stage_geometry(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
     """The stage position on each performance's seat map."""
-    return seats.stage_geometry(_seat_table(spark, root), venue)
+    return seats.stage_geometry(latest_seat_table(spark, root), venue)
+
+
+def seats_together(spark: SparkSession, root: str, party: int = 2) -> DataFrame:
+    """Blocks of neighbouring free seats for a party in each performance's latest poll."""
+    return seats.seats_together(latest_seat_table(spark, root), party)
 
 
 def status_filter_seats(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
     """Saved seat-status filters, their status ids and matching seat counts."""
-    return seats.status_filter_seats(_t(spark, root).viewer_filters, _seat_table(spark, root), venue)
+    return seats.status_filter_seats(_t(spark, root).viewer_filters, latest_seat_table(spark, root), venue)
 
 
 SNAPSHOT_COLUMNS = ["PerformanceId", "SeatId", "SectionId", "Price", "SeatStatusStr", "seat_available"]

@@ -1,8 +1,8 @@
 """Prepares a document corpus for language-model training, stage by stage.
 
 Each stage takes the documents that its predecessor kept. All but the last
-return the columns of the document table. Null texts pass every stage; rows
-with equal ids count as one document.
+return the columns of the document table. Documents without words are near
+copies of each other, so one of them stays. Rows with equal ids count as one document.
 """
 
 from __future__ import annotations

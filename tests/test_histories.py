@@ -137,12 +137,12 @@ def test_stored_seat_table_keeps_the_newest_poll(spark):
     api.where(F.col("fetched_at") < middle).write.parquet(f"{root}/api_payloads.parquet")
     assert rows_of(seat_jobs.build_seat_table(spark, root, out)) == want
     # A later poll of one performance without prices: the performance has no rows, the others stay.
-    perf = want[0][0]
+    perf = want[0][-1]
     later = api.where(F.col("performance_id") == perf).withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 YEAR"))
     later = later.withColumn("poll_id", F.col("poll_id") + 10**12).withColumn("body", F.when(F.col("kind") != "prices", F.col("body")))
     later.write.mode("overwrite").parquet(f"{root}/api_payloads.parquet")
     for folder in (root, src):
-        assert rows_of(seat_jobs.build_seat_table(spark, folder, out)) == [r for r in want if r[0] != perf]
+        assert rows_of(seat_jobs.build_seat_table(spark, folder, out)) == [r for r in want if r[-1] != perf]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])

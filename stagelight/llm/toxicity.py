@@ -139,7 +139,8 @@ def fit_chain(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
     drawn = drawn.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
     rows = texts.join(F.broadcast(drawn), "id").dropDuplicates(["id"]).toPandas().sort_values("id", ignore_index=True)
-    found = [words_of(t) for t in rows["text"]]
+    shared: dict[bytes, bytes] = {}  # equal words of different texts are held once
+    found = [{shared.setdefault(w, w) for w in words_of(t)} for t in rows.pop("text")]
     fold = np.arange(len(rows)) % folds
     before, models = np.zeros((len(rows), 0), np.float32), []
     for name in names:

@@ -15,7 +15,7 @@ from stagelight.config import DEFAULT_VENUE as V
 from stagelight.operators import calendar as C
 from stagelight.operators import casts as K
 from stagelight.operators import seats as S
-from stagelight.plans import seat_jobs
+from stagelight.plans import calendar_jobs, seat_jobs
 from stagelight.session import fresh_store
 from stagelight.streaming import events
 from tests.conftest import data_dir, rows_of
@@ -153,3 +153,14 @@ def test_event_stream_orders_the_pages_of_a_poll(spark, order):
         landing.land("listing_pages", spark.createDataFrame([rows[i]], schemas.LISTING_PAGES).toArrow())
     got = events.run_event_stream(spark, landing.root, fresh_store(spark, "t-pages"), V, max_files=1)
     assert [(r.title, r.first_poll_id) for r in got.collect()] == [("Second", 1)]
+
+
+def test_calendar_from_store_falls_back_to_the_feed(spark):
+    root = data_dir("sf0.001")
+    before_any_poll = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    got = calendar_jobs.calendar_from_store(spark, root, before_any_poll)
+    want = calendar_jobs.calendar(spark, root)
+    columns = [c for c in got.columns if c != "from_store"]
+    assert rows_of(got, columns) == rows_of(want, columns) != []
+    assert {r.from_store for r in got.collect()} == {False}
+    assert {r.from_store for r in calendar_jobs.calendar_from_store(spark, root).collect()} == {True}

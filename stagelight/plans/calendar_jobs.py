@@ -20,6 +20,8 @@ from stagelight.operators import colours
 from stagelight.operators.seats import availability_timeline as _timeline
 from stagelight.session import fresh_store, materialize
 from stagelight.sources import events_store, store
+from stagelight.sources import fetch as fetching
+from stagelight.sources.fetch import Fetcher
 from stagelight.sources.tables import Landed
 
 V = DEFAULT_VENUE
@@ -184,12 +186,17 @@ def request_plan(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, mo
     return C.request_plan(activities(spark, root), now, V, mode_of_sale)
 
 
-def fetch_endpoints(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Responses for every planned request, replayed from the landed responses, with their errors."""
-    from stagelight.sources.fetch import replay_from_archive
+def fetch_endpoints(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, fetch: Fetcher | None = None) -> DataFrame:
+    """Request every planned endpoint, land the responses with their errors, and return the landed rows.
 
+    ``fetch`` answers a url, such as ``stagelight.sources.fetch.http_get()``.
+    Without it, the newest responses that landed before answer the requests.
+    """
     plan = C.request_plan(activities(spark, root), now, V)
-    return replay_from_archive(plan, Landed(spark, root).api_payloads)
+    responses = fetching.fetch_endpoints(plan, fetch) if fetch else fetching.replay_from_archive(plan, Landed(spark, root).api_payloads)
+    path = f"{fresh_store(spark, 'fetched')}/responses"
+    responses.write.parquet(path)
+    return spark.read.schema(fetching.RESPONSE_SCHEMA).parquet(path)
 
 
 def performance_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stagelight.session import ship_by_value
 
@@ -72,10 +71,12 @@ def replay_from_archive(requests: DataFrame, landed: DataFrame) -> DataFrame:
     Re-processing and back-fills use this instead of the remote service; a
     request with no landed response gets an error row.
     """
-    w = Window.partitionBy("performance_id", "kind").orderBy(F.desc("fetched_at"), F.desc("poll_id"))
-    newest = landed.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "performance_id", "kind", "fetched_at", "http_status", "body", "error"
-    )
+    # The newest poll is found from narrow columns; only its rows are read with their bodies.
+    key, poll = ["performance_id", "kind"], F.struct("fetched_at", "poll_id")
+    last = landed.groupBy(*key).agg(F.max(poll).alias("last"))
+    newest = landed.join(last, key).where(poll == F.col("last")).groupBy(*key).agg(
+        F.max(F.struct("fetched_at", "http_status", "body", "error")).alias("r")
+    ).select(*key, "r.*")
     r = requests.select("performance_id", F.col("endpoint").alias("kind"), "url")
     j = r.join(newest, ["performance_id", "kind"], "left")
     return j.select(

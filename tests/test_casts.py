@@ -128,3 +128,33 @@ def test_seen_events_and_casts(spark):
                                  (1, "2025-10-05 18:45", T0), (2, "2025-10-06 18:45", T0)], schemas.ATTENDANCE)
     seen = [(r.viewer_id, r.performanceId) for r in K.seen_events(att, events, V).collect()]
     assert seen == [(1, "10")]
+
+
+CASTS = "season_id string, performance_id string, slug string, role string, name string, replaced_name string, is_replacing boolean, url string"
+
+
+def test_backfill_takes_current_casts_only_where_sheets_lack_the_performance(spark):
+    historic = spark.createDataFrame([("s", "1", "a", "Lead", "Ann", None, False, "h"), ("s", None, "a", "Lead", "Bo", None, False, "h")], CASTS)
+    current = spark.createDataFrame([(None, "1", "a", "Lead", "Cy", None, False, "c"), (None, "2", "b", "Lead", "Di", "Ed", True, "c"),
+                                     (None, "2", "b", "Lead", "Di", "Ed", True, "c")], CASTS)
+    got = K.historic_cast_backfill(historic, current)
+    assert got.columns == K.CAST_COLUMNS
+    assert sorted((str(r.performance_id), r.name, r.url) for r in got.collect()) == [("1", "Ann", "h"), ("2", "Di", "c"), ("2", "Di", "c"), ("None", "Bo", "h")]
+
+
+def test_seen_casts_and_previously_seen_artists(spark):
+    casts = spark.createDataFrame([
+        ("s", "1", "a", "Lead", "Ann", None, False, "u"), ("s", "1", "a", "Lead", "Ann", None, False, "u"), ("s", "1", "a", "Choir", V.ensembles[0], None, False, "u"),
+        ("s", "2", "b", "Maid", "Ann", "Bo", True, "u"), ("s", "2", "b", "Choir", V.ensembles[0], None, False, "u"), ("s", "2", "b", "Page", None, None, False, "u"),
+        ("s", "3", "c", "Lead", "Ann", None, False, "u"),
+    ], CASTS)
+    seen = spark.createDataFrame([(7, "1", "A", T0), (7, "2", "B", T0), (8, "2", "B", T0), (8, "4", "D", T0)],
+                                 "viewer_id long, performanceId string, title string, timestamp timestamp")
+    sc = K.seen_casts(seen, casts)
+    got = sorted((r.viewer_id, r.performance_id, r.role, r.name or "", r.title) for r in sc.collect())
+    two = [("2", "Choir", V.ensembles[0], "B"), ("2", "Maid", "Ann", "B"), ("2", "Page", "", "B")]
+    assert got == [(7, "1", "Choir", V.ensembles[0], "A"), (7, "1", "Lead", "Ann", "A"), *((7, *r) for r in two), *((8, *r) for r in two)]
+    # Only viewer 7 saw Ann twice; house ensembles and empty names do not count as artists.
+    before = {(r.viewer_id, r.performance_id, r.name, r.seen_performance_id, r.role_seen, r.is_replacing_seen, r.title)
+              for r in K.previously_seen_artists(sc, V).collect()}
+    assert before == {(7, "1", "Ann", "2", "Maid", True, "B"), (7, "2", "Ann", "1", "Lead", False, "A")}

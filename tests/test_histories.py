@@ -155,6 +155,25 @@ def test_event_stream_orders_the_pages_of_a_poll(spark, order):
     assert [(r.title, r.first_poll_id) for r in got.collect()] == [("Second", 1)]
 
 
+def test_event_stream_leaves_stored_partitions_alone(spark):
+    def files(out):
+        return {os.path.join(d, f) for d, _, names in os.walk(f"{out}/events") for f in names if f.endswith(".parquet")}
+
+    days = ["2026-03-01T19:30:00Z", "2026-03-02T19:30:00Z"]
+    polls = [page(2, 1, 60, [item("100", "Later", days[:1])]), page(3, 1, 120, [item("100", "Later", days)]),
+             page(1, 1, 0, [item("100", "Earlier", days[:1])]), page(3, 1, 120, [item("100", "Later", days)])]
+    landing, out, seen = Landing(data_dir("sf0.01")), fresh_store(spark, "t-changes"), [set()]
+    for poll in polls:
+        landing.land("listing_pages", spark.createDataFrame([poll], schemas.LISTING_PAGES).toArrow())
+        got = events.run_event_stream(spark, landing.root, out, V)
+        seen.append(files(out.removeprefix("file:")))
+    assert all(before <= after for before, after in zip(seen, seen[1:]))
+    assert [len(s) for s in seen] == [0, 1, 2, 3, 3]
+    assert sorted((r.title, r.first_poll_id) for r in got.collect()) == [("Earlier", 1), ("Later", 3)]
+    version = max(os.listdir(f"{out.removeprefix('file:')}/state"), key=lambda n: (n.isdigit(), n))
+    assert spark.read.parquet(f"{out}/state/{version}/latest_calendar").count() == 2
+
+
 def test_calendar_from_store_falls_back_to_the_feed(spark):
     root = data_dir("sf0.001")
     before_any_poll = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)

@@ -48,9 +48,10 @@ def flatten_events(listing: DataFrame, venue: VenueConfig) -> DataFrame:
 
     Cancelled items and items without performances are dropped; ids that are
     not all digits are dropped. The page's ``fetched_at`` is carried along for
-    poll ordering.
+    poll ordering. Copies of a page are dropped as narrow rows, so that no body
+    is shuffled and a damaged copy does not hide a good one.
     """
-    pages = listing.dropDuplicates(["poll_id", "page"]).where(F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
+    pages = listing.where(F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
     doc = F.from_json(F.col("body"), schemas.LISTING_DOC)
     items = pages.select(
         "poll_id", "page", "fetched_at", doc["included"].alias("included"),
@@ -85,7 +86,7 @@ def flatten_events(listing: DataFrame, venue: VenueConfig) -> DataFrame:
 
 def extract_locations(listing: DataFrame) -> DataFrame:
     """Location ids and names from the ``included`` rows of every parseable listing page."""
-    pages = listing.dropDuplicates(["poll_id", "page"]).where(F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
+    pages = listing.where(F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
     doc = F.from_json(F.col("body"), schemas.LISTING_DOC)
     inc = pages.select("poll_id", F.explode(doc["included"]).alias("i")).where(F.col("i.type") == "locations")
     return inc.select("poll_id", F.col("i.id").alias("locationId"), F.col("i.attributes.title").alias("location")) \

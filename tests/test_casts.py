@@ -158,3 +158,27 @@ def test_seen_casts_and_previously_seen_artists(spark):
     before = {(r.viewer_id, r.performance_id, r.name, r.seen_performance_id, r.role_seen, r.is_replacing_seen, r.title)
               for r in K.previously_seen_artists(sc, V).collect()}
     assert before == {(7, "1", "Ann", "2", "Maid", True, "B"), (7, "2", "Ann", "1", "Lead", False, "A")}
+
+
+def test_artist_counts(spark):
+    house = V.ensembles[0]
+    rows = [("1", "a", "Ann", None, False), ("1", "a", "Ann", None, False), ("1", "a", "Bo", "Cy", True), ("2", "a", "Ann", "Bo", True),
+            ("2", "a", "Bo", None, False), ("3", "b", "Ann", None, False), ("3", "b", house, None, False), ("3", "b", None, "Bo", True)]
+    casts = spark.createDataFrame([("s", p, slug, "Lead", name, out, r, "u") for p, slug, name, out, r in rows], CASTS)
+    got = {r.name: (r.performances, r.productions, r.replacing, r.replaced) for r in K.artist_appearances(casts).collect()}
+    assert got == {"Ann": (3, 2, 1, 0), "Bo": (2, 1, 1, 2), house: (1, 1, 0, 0)}
+    assert [tuple(r) for r in K.artist_co_appearances(casts, V).collect()] == [("Ann", "Bo", 2)]
+    assert {(r.slug, r.artists, r.rows) for r in K.approx_distinct_artists(casts).select("slug", "artists", "rows").collect()} == {("a", 2, 5), ("b", 2, 2)}
+
+
+def test_cast_backlog(spark):
+    now = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
+    old, new = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 9)
+    events = spark.createDataFrame([
+        ("Main Hall", old, "1", "T"), ("Main Hall", old, "1", "T"), ("Main Hall", old, "2", "T"), ("Main Hall", old, "3", None), ("Main Hall", new, "4", "T"),
+        ("Studio", old, "5", "T"), ("Main Hall", old, "6", V.rehearsal_title), ("Main Hall", old, None, "T"), ("Main Hall", old, "7", "T"),
+    ], "location string, timestamp timestamp, performanceId string, title string")
+    stored = spark.createDataFrame([("2",), (None,)], "performance_id string")
+    missing = spark.createDataFrame([("7",)], "performance_id string")
+    got = sorted((r.performanceId, r.title) for r in K.cast_backlog(events, stored, missing, now, V).collect())
+    assert got == [("1", "T"), ("3", None)]

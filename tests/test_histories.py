@@ -20,7 +20,7 @@ from stagelight.session import fresh_store
 from stagelight.streaming import events
 from tests.conftest import data_dir, rows_of
 from tests.test_calendar import NOW, item, page
-from tests.test_seats import payload, price, seat
+from tests.test_seats import ZONES, payload, price, seat
 from tests.test_streaming import Landing
 
 DAY = 24 * 60
@@ -183,3 +183,37 @@ def test_calendar_from_store_falls_back_to_the_feed(spark):
     assert rows_of(got, columns) == rows_of(want, columns) != []
     assert {r.from_store for r in got.collect()} == {False}
     assert {r.from_store for r in calendar_jobs.calendar_from_store(spark, root).collect()} == {True}
+
+
+def test_damaged_copies_of_a_page_do_not_hide_it(spark):
+    good = page(1, 1, 0, [item("100", "T", ["2026-03-01T19:30:00Z"])])
+    bad = (*good[:4], good[4][:40])  # cut short on purpose
+    listing = spark.createDataFrame([bad, good, bad, good], schemas.LISTING_PAGES)
+    assert [(r.title, r.location) for r in C.flatten_events(listing, V).collect()] == [("T", "Main Hall")]
+    places = sorted((r.poll_id, r.locationId, r.location) for r in C.extract_locations(listing).collect())
+    assert places == [(1, "11", "Main Hall"), (1, "12", "Studio")]
+
+
+def test_request_plan(spark):
+    acts = [event(1, 1, "0500"), event(1, 2, "500"), event(1, -1, "7"), event(1, 1, "x"), event(1, 1, None)]
+    a = spark.createDataFrame(acts, EVENTS).withColumnRenamed("performanceId", "performance_id")
+    a = a.withColumn("performanceType", F.when(F.col("performance_id") == "0500", V.rehearsal_type))
+    got = sorted((r.performance_id, r.endpoint, r.mode_of_sale_id, r.url) for r in C.request_plan(a, NOW, V).collect())
+    mode = V.rehearsal_mode_of_sale
+    assert got == [(500, e, mode, f"{V.api_site}/performances/500/{e}?modeOfSaleId={mode}") for e in ("price_types", "prices", "seats", "zones")]
+
+
+def test_sellout_forecast(spark):
+    e = spark.createDataFrame([event(1, 10, "1"), event(1, 10, "2"), event(1, 1, "3"), event(1, -1, "4")], EVENTS)
+    # Performance, hours from now, seats, free seats.
+    polls = [(1, -10, 100, 60), (1, 0, 100, 40), (1, 5, 100, 0), (2, -2, 100, 7), (3, -1, 50, 50), (3, 0, 50, 10), (4, -3, 9, 9)]
+    timeline = spark.createDataFrame([(p, NOW + dt.timedelta(hours=h), n, a) for p, h, n, a in polls],
+                                     "PerformanceId long, fetched_at timestamp, seats long, available long")
+    got = {r.PerformanceId: (r.polls, r.available_now, round(r.forecast_available_at_curtain, 6)) for r in C.sellout_forecast(timeline, e, NOW).collect()}
+    assert got == {1: (2, 40, 20.0), 2: (1, 7, 7.0), 3: (2, 10, 0.0)}
+
+
+def test_flatten_zones(spark):
+    api = spark.createDataFrame([payload(1, "zones", 5, 0, ZONES), payload(1, "zones", 5, 0, ZONES), payload(2, "zones", 5, 9, None, 500)], schemas.API_PAYLOADS)
+    got = sorted((r.poll_id, r.ZoneId, r.ZoneGroupId, r.ZoneName) for r in S.flatten_zones(api, V).collect())
+    assert got == [(1, 0, 100, "Parterre"), (1, 1, 101, "Grand Circle Boxes"), (1, 2, 102, "Staff Hold"), (1, 3, 103, None)]

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE as V
@@ -182,3 +183,18 @@ def test_cast_backlog(spark):
     missing = spark.createDataFrame([("7",)], "performance_id string")
     got = sorted((r.performanceId, r.title) for r in K.cast_backlog(events, stored, missing, now, V).collect())
     assert got == [("1", "T"), ("3", None)]
+
+
+def test_exposure_and_sheets_with_history(spark):
+    later = T0 + dt.timedelta(days=40)
+    sc = spark.createDataFrame([(7, "1", "Lead", "Ann", "A", T0), (7, "2", "Maid", "Ann", "B", later), (7, "2", "Maid", "Ann", "B", later),
+                                (7, "2", "Lead", "Bo", "B", later), (7, "2", "Choir", V.ensembles[0], "B", later), (7, "2", "Page", None, "B", later)],
+                               "viewer_id long, performance_id string, role string, name string, title string, timestamp timestamp")
+    got = {r.name: (r.performances, r.titles, r.roles, r.first_seen, r.last_seen) for r in K.viewer_artist_exposure(sc, V).collect()}
+    assert got == {"Ann": (2, 2, ["Lead", "Maid"], T0, later), "Bo": (1, 1, ["Lead"], later, later)}
+    prev = K.previously_seen_artists(sc.withColumn("is_replacing", F.lit(False)), V)
+    sheets = K.cast_sheet_with_history(sc, prev, K.seen_history_text(prev, V))
+    found = {(r.performance_id, r.name): (r.seen, r.history) for r in sheets.collect()}
+    first, second = (f"{title} ({role}) ({at:%Y/%m})" for title, role, at in (("A", "Lead", T0), ("B", "Maid", later)))
+    assert found == {("1", "Ann"): (True, second), ("2", "Ann"): (True, first), ("2", "Bo"): (False, None),
+                     ("2", V.ensembles[0]): (False, None), ("2", None): (False, None)}

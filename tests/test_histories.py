@@ -217,3 +217,10 @@ def test_flatten_zones(spark):
     api = spark.createDataFrame([payload(1, "zones", 5, 0, ZONES), payload(1, "zones", 5, 0, ZONES), payload(2, "zones", 5, 9, None, 500)], schemas.API_PAYLOADS)
     got = sorted((r.poll_id, r.ZoneId, r.ZoneGroupId, r.ZoneName) for r in S.flatten_zones(api, V).collect())
     assert got == [(1, 0, 100, "Parterre"), (1, 1, 101, "Grand Circle Boxes"), (1, 2, 102, "Staff Hold"), (1, 3, 103, None)]
+
+
+def test_price_quantiles_by_zone(spark):
+    prices = [price(0, 1, float(p), True) for p in range(1, 12)] + [price(0, 1, 99.0, False), price(1, 1, None, True), price(2, 1, 5.0, True)]
+    api = spark.createDataFrame([payload(1, "prices", 5, 0, prices)] * 2, schemas.API_PAYLOADS)
+    got = {r[0]: tuple(r)[1:] for r in S.price_quantiles_by_zone(api).collect()}
+    assert got == {0: (11, 2.0, 6.0, 10.0), 2: (1, 5.0, 5.0, 5.0)}

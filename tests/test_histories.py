@@ -19,7 +19,7 @@ from stagelight.plans import calendar_jobs, seat_jobs
 from stagelight.session import fresh_store
 from stagelight.streaming import events
 from tests.conftest import data_dir, rows_of
-from tests.test_calendar import NOW, item, page
+from tests.test_calendar import NOW, item, page, state_page
 from tests.test_seats import ZONES, payload, price, seat
 from tests.test_streaming import Landing
 
@@ -224,3 +224,16 @@ def test_price_quantiles_by_zone(spark):
     api = spark.createDataFrame([payload(1, "prices", 5, 0, prices)] * 2, schemas.API_PAYLOADS)
     got = {r[0]: tuple(r)[1:] for r in S.price_quantiles_by_zone(api).collect()}
     assert got == {0: (11, 2.0, 6.0, 10.0), 2: (1, 5.0, 5.0, 5.0)}
+
+
+def test_productions_view_has_one_row_per_performance(spark):
+    # Two pages of one production, made up for the test, list the same performance.
+    root, at = tempfile.mkdtemp(prefix="stagelight-landing-"), "2026-03-01T19:30:00.750Z"
+    production = {"id": "100", "title": "T", "slug": "s-100"}
+    acts = [{"id": "007", "date": at, "title": "x", "performanceType": "Performance"}]
+    rows = [state_page(f"https://www.house.example/tickets-and-events/{s}-dates", 0, production, acts) for s in ("s-100", "old-100")]
+    spark.createDataFrame(rows, schemas.PRODUCTION_PAGES).write.parquet(f"{root}/production_pages.parquet")
+    spark.createDataFrame([page(1, 1, 0, [item("100", "T", [at])])], schemas.LISTING_PAGES).write.parquet(f"{root}/listing_pages.parquet")
+    got = calendar_jobs.productions_view(spark, root).withColumn("us", F.unix_micros("timestamp")).collect()
+    seconds = dt.datetime(2026, 3, 1, 19, 30, tzinfo=dt.timezone.utc).timestamp()
+    assert [(r.production_id, r.performance_id, r.time, r.location, r.us) for r in got] == [(100, "007", "19:30:00", "Main Hall", seconds * 1e6)]

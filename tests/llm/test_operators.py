@@ -177,6 +177,19 @@ def test_licences(spark):
     assert {r.doc_id: r.l for r in found} == {0: ["MIT"], 1: ["CC-BY-NC-4.0"], 2: [], 3: [], 4: [], 5: []}
 
 
+def licences_in(spark, texts):
+    found = table(spark, texts).select("doc_id", F.array_sort(F.array_distinct(licences.find_licences(F.col("text")).licence)).alias("l")).collect()
+    return [r.l for r in sorted(found)]
+
+
+def test_licence_texts_and_versions(spark):
+    header = licences.GNU.format("program", ":", "General Public License", ",", "{}")
+    full = licences.licence_texts()
+    texts = [header.format(2), header.format(3), header.format(7), *full.values(), "Words before. " * 50 + full["BSD-2-Clause"] + "and after. " * 50]
+    assert {"ISC", "Unlicense", "EPL-2.0", "AGPL-3.0", "LGPL-2.1", "GPL-2.0", "GPL-3.0"} <= set(full)
+    assert licences_in(spark, texts) == [["GPL-2.0"], ["GPL-3.0"], [], *([name] for name in full), ["BSD-2-Clause"]]
+
+
 def test_token_counts(spark, texts):
     with open(model_path(), "rb") as f:
         scores = token_counts.unigram_scores(f.read())

@@ -190,6 +190,22 @@ def test_licence_texts_and_versions(spark):
     assert licences_in(spark, texts) == [["GPL-2.0"], ["GPL-3.0"], [], *([name] for name in full), ["BSD-2-Clause"]]
 
 
+def test_licence_notices_anywhere(spark):
+    header = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License."""
+    texts = [header, header.replace("# ", ""), header.split("\n")[0], "This project is released under the MIT License.", "We note that it is, since May, licensed under CC BY-SA 4.0 and so is the rest of it."]
+    assert licences_in(spark, texts) == [["Apache-2.0"]] * 3 + [["MIT"], ["CC-BY-SA-4.0"]]
+
+
 def test_token_counts(spark, texts):
     with open(model_path(), "rb") as f:
         scores = token_counts.unigram_scores(f.read())

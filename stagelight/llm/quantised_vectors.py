@@ -6,10 +6,11 @@ subspaces, with the nearest of 256 code words in each. A vector visits its own
 list and every list in whose region a partner can be expected. There a table of
 distances to all code words gives the distance to each coded vector; its known
 coding error bounds how far off that can be. What remains is compared by exact
-cosine in double precision, so no link is added. One can be lost only where two
-linked vectors differ almost wholly in the direction between two list centres:
-the lists visited cover four standard deviations of a difference in random
-direction.
+cosine in double precision, so no link is added. One can be lost where two
+linked vectors differ far more in the direction between two list centres than
+vectors of the table do: the lists visited cover four standard deviations of a
+difference that is spread over the directions as the table's vectors are, and no
+less than four of one in random direction.
 
 Vectors that are null, zero, of another length than most, or hold null or
 non-finite components link with nothing. Equal vectors are compared once.
@@ -67,19 +68,29 @@ class Quantiser:
         self.cuts = [c for c in np.array_split(np.arange(rows.shape[1]), SUBSPACES) if len(c)]
         self.words = [centres(rest[:, c], CODES) for c in self.cuts]
         self.apart = np.sqrt(squared(self.coarse, self.coarse))
+        self.margin = self.margins(rows)
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """For each two centres, the part of a difference between partners that can lie along the line between them."""
+        around = rows - rows.mean(0)
+        values, axes = np.linalg.eigh(around.T @ around)
+        values = np.maximum(values, 0)
+        scaled = self.coarse @ (axes * np.sqrt(values / max(values.sum(), 1e-300)))
+        along = np.sqrt(squared(scaled, scaled)) / np.maximum(self.apart, 1e-12)
+        return np.minimum(1, SPREAD * np.maximum(along, 1 / np.sqrt(rows.shape[1])))
 
     def lists(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's own list, and (row, list) for the later lists in which it can have partners.
 
         A partner in another list lies beyond the plane halfway between the two
-        centres. Of a difference as long as ``reach`` in random direction, the
-        part towards that plane has a standard deviation of reach / sqrt(n).
+        centres. Of a difference as long as ``reach``, at most the margin of the
+        two centres is taken to lie towards that plane.
         """
         d = squared(rows, self.coarse)
         own = d.argmin(1)
         with np.errstate(divide="ignore", invalid="ignore"):
             plane = (d - d[np.arange(len(rows)), own][:, None]) / (2 * self.apart[own])
-        near = (plane <= reach * min(1, SPREAD / np.sqrt(rows.shape[1])) + 1e-6) & (np.arange(len(self.coarse)) > own[:, None])
+        near = (plane <= reach * self.margin[own] + 1e-6) & (np.arange(len(self.coarse)) > own[:, None])
         return own, *np.nonzero(near)
 
     def encode(self, rows: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,11 +125,11 @@ def vector_links(vectors: DataFrame, least: float, sample: int = SAMPLE) -> Data
         return vectors.sparkSession.createDataFrame([], schema)
     model = Quantiser(unit(drawn), int(np.clip(total // PER_LIST, 1, min(LISTS, len(drawn) // 8 + 1))))
     reach = float(np.sqrt(2 - 2 * least))
-    shared = vectors.sparkSession.sparkContext.broadcast((model.coarse, model.cuts, model.words, model.apart))
+    shared = vectors.sparkSession.sparkContext.broadcast((model.coarse, model.cuts, model.words, model.apart, model.margin))
 
     def fitted() -> Quantiser:
         own = Quantiser.__new__(Quantiser)
-        own.coarse, own.cuts, own.words, own.apart = shared.value
+        own.coarse, own.cuts, own.words, own.apart, own.margin = shared.value
         return own
 
     def dealt(batches):

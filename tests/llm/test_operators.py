@@ -144,6 +144,27 @@ def test_vectors(spark):
     assert quantised_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width", [64, 384, 768])
+def test_partners_share_a_list_where_variances_differ(width):
+    r = np.random.default_rng(2)
+    spread = 1 / np.arange(1, width + 1)
+    scaled = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = scaled(r.normal(size=(4000, width)) * spread)
+    partners = scaled(rows + 0.3 * scaled(r.normal(size=rows.shape) * spread))
+    model = quantised_vectors.Quantiser(rows, 100)
+
+    def visited(x):
+        own, row, other = model.lists(x, np.sqrt(0.1))
+        out = np.zeros((len(x), len(model.coarse)), bool)
+        out[np.arange(len(x)), own] = out[row, other] = True
+        return own, out
+
+    (a, to_a), (b, to_b) = visited(rows), visited(partners)
+    each = np.arange(len(rows))
+    linked = (rows * partners).sum(1) >= 0.95
+    assert linked.sum() > 1000 and (to_a[each, b] | to_b[each, a])[linked].mean() >= 0.99
+
+
 def test_secret_ledger(spark):
     # Credentials made up for this test.
     texts = ["é password = hunter2hunter2", "token: short secret=abcdefgh1", None, "AKIA" + "B" * 12 + " AKIAshort", "f" * 32 + " " + "0" * 31]

@@ -15,6 +15,7 @@ itself, repeated items count once. Empty tables give no matches.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections import defaultdict
 
 import numpy as np
@@ -31,7 +32,7 @@ WORD_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if
 BLOCK_WORDS = 1_000_000
 BLOCK_DOCS = 5_000
 ITEM_CHARS = 4_000_000  # benchmark text searched for at once; more is searched in several passes
-INDEX = "ids array<{id}>, ends array<int>, words string, list_ends array<int>, positions array<int>"
+INDEX = "block string, ids array<{id}>, ends array<int>, words string, list_ends array<int>, positions array<int>"
 FOUND = "id {id}, n_words int, spans array<struct<start:int,end:int>>, items array<string>, near array<string>"
 
 
@@ -40,7 +41,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """A row for each block of documents: their ids, where their words end, the block's
+    """A row for each block of documents: a unique id of the block, the documents' ids, where their words end, the block's
     distinct words (joined by spaces), and each word's positions in the block."""
 
     def block(ids: list, words: list[list[bytes]]) -> pa.RecordBatch:
@@ -53,8 +54,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         text = pa.array([b" ".join(numbers).decode()], pa.string())
         places = pa.array(np.argsort(at, kind="stable").astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [one(pa.array(ids, kind)), one(pa.array(ends)), text, one(pa.array(lists, pa.int32())), one(places)],
-            names=["ids", "ends", "words", "list_ends", "positions"],
+            [pa.array([uuid.uuid4().hex], pa.string()), one(pa.array(ids, kind)), one(pa.array(ends)), text, one(pa.array(lists, pa.int32())), one(places)],
+            names=["block", "ids", "ends", "words", "list_ends", "positions"],
         )
 
     def indexed(batches):
@@ -181,6 +182,7 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slop: int | Non
     sorted strings) and ``near`` (ids of items with a window whose words all
     stand within ``slop`` more words than the window has; empty without slop).
     Items are sent to the tasks in parts of bounded size, each a pass over the index.
+    The index must be stored, so that its blocks keep their ids from pass to pass.
     """
     rows = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).where("text is not null").distinct()
     passes = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARS
@@ -199,8 +201,6 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slop: int | Non
 
 def searched(batches, windows: Windows, slop: int | None):
     """Rows of FOUND, with the place of each document in the index."""
-    import hashlib
-
     for batch in batches:
         for row in batch.to_pylist():
             postings = Postings(row)
@@ -214,9 +214,8 @@ def searched(batches, windows: Windows, slop: int | None):
                     items[d].update(windows.owners[w])
                 for w, d in zip(near_window, np.searchsorted(postings.ends, place, "right")):
                     near[d].update(windows.owners[w])
-            key = hashlib.md5(repr(postings.ids).encode() + row["words"].encode()).hexdigest()
             kinds = [batch.schema.field("ids").type.value_type, pa.int32(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])), pa.list_(pa.string()), pa.list_(pa.string()), pa.string()]
-            columns = [postings.ids, np.diff(postings.ends, prepend=0), spans, map(list, items), map(list, near), (f"{key}:{i}" for i in range(n))]
+            columns = [postings.ids, np.diff(postings.ends, prepend=0), spans, map(list, items), map(list, near), (f"{row['block']}:{i}" for i in range(n))]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names=["id", "n_words", "spans", "items", "near", "place"])
 
 

@@ -105,6 +105,15 @@ def test_phrase_search(spark, texts):
     assert not any(r.spans for r in phrase_index.benchmark_overlap(table(spark, texts), spark.createDataFrame([], "item_id string, text string")).collect())
 
 
+def test_phrase_search_in_passes_keeps_equal_blocks(spark, texts, monkeypatch):
+    docs = table(spark, texts[5:9], 1)
+    items = spark.createDataFrame([("a", texts[5]), ("b", texts[6])], "item_id string, text string")
+    once = phrase_index.benchmark_overlap(docs.union(docs), items).collect()
+    monkeypatch.setattr(phrase_index, "ITEM_CHARS", 50)
+    monkeypatch.setattr(phrase_index, "BLOCK_DOCS", 4)
+    assert len(once) == 8 and sorted(phrase_index.benchmark_overlap(docs.union(docs).coalesce(1), items).collect()) == sorted(once)
+
+
 def test_simhash_groups(spark, texts):
     found = {r.doc_id: r for r in simhash.near_duplicates(table(spark, texts)).collect()}
     prints = np.array([found[i].fingerprint for i in range(len(texts))]).view(np.uint64)

@@ -201,6 +201,13 @@ def test_shards_fit(spark, texts):
     assert shards.assign_shards(same.limit(0)).count() == 0
 
 
+def test_written_shards_hold_every_row(spark, tmp_path):
+    rows = [(None, "a" * 40, 1), (None, "b" * 40, 2), (1, "c" * 40, 3), (1, "d" * 40, 4), (1, "d" * 40, 4), (2, None, 5), (3, "e" * 200, 6)]
+    shards.write_shards(spark.createDataFrame(rows, "doc_id long, text string, n int"), str(tmp_path / "out"), 100)
+    found = spark.read.parquet(str(tmp_path / "out")).select("doc_id", "text", "n").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(rows, key=repr)
+
+
 def test_licences(spark):
     texts = ["Prose.\nReleased under the MIT  license\nMore", "licensed under CC BY-NC 4.0", "Licensed by nobody at all", None, "", "MIT"]
     found = table(spark, texts).select("doc_id", licences.find_licences(F.col("text")).licence.alias("l")).collect()

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagelight.llm.corpus import read
+from stagelight.session import path_exists, shared_dir
 
 
 @dataclass(frozen=True)
@@ -43,38 +44,32 @@ RULES = (
     Rule("hex", 1, "[0-9a-f]{32,}"),
 )
 SPANS = "array<struct<start:int,rank:int,end:int>>"
+MATCHES = "array<struct<rank:int,gap:int,size:int,counts:boolean>>"
+SPLIT = 16  # parts in which the copies of one text are joined with its findings
 LEDGER = f"blob string, rules array<string>, spans {SPANS}"
 
 
 def matches(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of a rule's matches, leftmost first and never overlapping.
-
-    The text between the matches gives their positions.
-    """
+    """A rule's matches from left to right, and the end of the text: rank, the characters before each match and in it, and
+    whether it counts."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-
-    def add(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["gap"])
-        end = start + F.length(m["all"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        spans = F.when(F.length(m["value"]) >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
-
-    none = F.array().cast(SPANS)
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(none)
+    sizes = lambda m: F.struct(
+        F.lit(rank).alias("rank"), F.length(m["gap"]).alias("gap"), F.length(m["all"]).alias("size"), (F.length(m["value"]) >= rule.least).alias("counts")
+    )
+    return F.when(text.rlike(rule.pattern), F.transform(found, sizes)).otherwise(F.array().cast(MATCHES))
 
 
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Ledger rows (blob, rules, spans) for the pairs of text and rule version that ``ledger`` lacks.
 
     Append them to the ledger. Each distinct text is scanned once however many
-    documents hold it.
+    documents hold it. Positions are running sums over its matches, so the work
+    grows with their number.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     blobs = docs.select(F.sha2(text, 256).alias("blob"), text.alias("text")).dropDuplicates(["blob"])
@@ -85,17 +80,39 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, text_col: str
         seen = F.coalesce("seen", seen)
     new = F.array_except(F.array(*(F.lit(r.key) for r in rules)), seen)
     blobs = blobs.select("blob", "text", new.alias("rules")).where(F.size("rules") > 0)
-    none = F.array().cast(SPANS)
-    spans = [F.when(F.array_contains("rules", r.key), matches(F.col("text"), r, i)).otherwise(none) for i, r in enumerate(rules)]
-    return blobs.select("blob", "rules", F.array_sort(F.concat(*spans)).alias("spans"))
+    none = F.array().cast(MATCHES)
+    found = F.concat(*(F.when(F.array_contains("rules", r.key), matches(F.col("text"), r, i)).otherwise(none) for i, r in enumerate(rules)))
+    rows = blobs.select("blob", "rules", F.posexplode_outer(found).alias("place", "m")).select("blob", "rules", "place", "m.*")
+    before = Window.partitionBy("blob", "rank").orderBy("place")
+    end = F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(before).cast("int")
+    span = F.when(F.col("counts"), F.struct((F.col("end") - F.col("size")).alias("start"), "rank", "end"))
+    return rows.withColumn("end", end).groupBy("blob").agg(F.first("rules").alias("rules"), F.array_sort(F.collect_list(span)).alias("spans"))
+
 
+def find_secrets(docs: DataFrame, ledger: DataFrame, text_col: str = "text", spans_col: str = "secret_spans") -> DataFrame:
+    """``docs`` with a column ``spans_col``: start, rank of the rule and end, by start, then rank.
 
-def find_secrets(docs: DataFrame, ledger: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``secret_spans``: start, rank of the rule and end, by start, then rank."""
+    A column of that name in ``docs`` is replaced. Findings are repeated for ``SPLIT`` parts of
+    the documents, so that the copies of one text do not meet in one task.
+    """
     found = ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("blob"))
+    found = found.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1))).alias("part"))
+    docs = docs.drop(spans_col)
+    part = F.pmod(F.spark_partition_id(), F.lit(SPLIT))
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("blob"), part.alias("part"))
     spans = F.coalesce("spans", F.array().cast(SPANS))
-    return rows.join(found, "blob", "left").select("row.*", spans.alias("secret_spans"))
+    return rows.join(found, ["blob", "part"], "left").select("row.*", spans.alias(spans_col))
+
+
+def scan_with_ledger(docs: DataFrame, path: str, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with their secrets, by the ledger stored at ``path``; what it lacks is scanned and added first."""
+    spark = docs.sparkSession
+    stored = lambda: spark.read.schema(LEDGER).parquet(path)
+    scan_unseen(docs, stored() if path_exists(spark, path) else None, text_col, rules).write.mode("append").parquet(path)
+    # Findings of a rule's older versions stay in the ledger but no longer count.
+    keys = F.array(*(F.lit(r.key) for r in rules))
+    current = F.filter("spans", lambda s: F.array_contains("rules", F.get(keys, s["rank"])))
+    return find_secrets(docs, stored().withColumn("spans", current), text_col)
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
@@ -111,11 +128,19 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
+def shared_ledger(spark: SparkSession) -> str:
+    """Where the jobs keep their ledger. A change of the order or number of ``RULES`` needs a new name."""
+    return f"{shared_dir(spark)}/stagelight/secret-ledger-1"
+
+
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Per document: how many secrets of each kind it holds, a digest of their spans, and the spans."""
-    docs = read(spark, root, "documents").select("doc_id", "text")
-    found = find_secrets(docs, scan_unseen(docs))
+    """Per document: how many secrets of each kind it holds, a digest of their spans, and the spans.
+
+    Texts that an earlier run has scanned are looked up in the shared ledger.
+    """
+    found = scan_with_ledger(read(spark, root, "documents").select("doc_id", "text"), shared_ledger(spark))
     names = F.array(*(F.lit(r.kind) for r in RULES))
     spans = F.array_join(F.transform("secret_spans", lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("secret_spans", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(RULES)]
+    number = lambda rank: F.size(F.filter("secret_spans", lambda s: s["rank"] == rank)).cast("long")
+    counts = [number(i).alias(f"n_{r.kind}") for i, r in enumerate(RULES)]
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructType
 
 # Unicode white space as Python's str.isspace sees it: ASCII blanks, separators
 # (no-break spaces included), the information separators and next-line.
@@ -15,12 +16,28 @@ def trim_unicode(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
 
 
+def _enclosed(c: Column) -> Column:
+    """A JSON object that only parses to its end if the text is one whole JSON value.
+
+    Spark's JSON functions stop after the first value, so text after it would go unnoticed.
+    """
+    return F.concat(F.lit('{"value":'), c, F.lit(',"after it":0}'))
+
+
 def is_json(c: Column) -> Column:
-    """Whether a text begins with a whole JSON value, as parsing it requires.
+    """Whether a text is one whole JSON value. Objects may repeat a key."""
+    return F.coalesce(F.size(F.json_object_keys(_enclosed(c))) == 2, F.lit(False))
+
+
+def parse_json(c: Column, schema: DataType) -> Column:
+    """An array with the parsed value of a text, or none if it is not one whole JSON value of that type.
 
-    Objects that repeat a key are valid, though the variant parser refuses them.
+    Explode it to keep the rows that parse: a filter on a parsed column would be
+    pushed down and parse every text a second time.
     """
-    return F.coalesce(F.try_parse_json(c).isNotNull() | F.get_json_object(c, "$").isNotNull(), F.lit(False))
+    parsed = F.from_json(_enclosed(c), StructType().add("value", schema).add("after it", IntegerType()))
+    valid = F.filter(F.array(parsed), lambda p: (p["after it"] == 0) & p["value"].isNotNull())
+    return F.transform(valid, lambda p: p["value"])
 
 
 def shorten(c: Column, n: int) -> Column:

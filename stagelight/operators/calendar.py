@@ -19,9 +19,8 @@ from stagelight import schemas
 from stagelight.config import VenueConfig
 from stagelight.functions import time as T
 from stagelight.functions.coerce import coerce_date, coerce_time_of_day, enforce_schema, epoch_text_to_ts
-from stagelight.functions.text import digits_to_long, url_decode_keep_plus, url_decode_sql
+from stagelight.functions.text import digits_to_long, parse_json, url_decode_keep_plus, url_decode_sql
 from stagelight.functions.urls import booking_url, cast_list_url, event_url, season_of, seatmap_url
-from stagelight.operators.audit import listing_page_ok
 from stagelight.sources.pages import image_sources, page_states, state_text
 
 FLAT_COLUMNS = [
@@ -51,11 +50,9 @@ def flatten_events(listing: DataFrame, venue: VenueConfig) -> DataFrame:
     poll ordering. Copies of a page are dropped as narrow rows, so that no body
     is shuffled and a damaged copy does not hide a good one.
     """
-    pages = listing.where(F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
-    doc = F.from_json(F.col("body"), schemas.LISTING_DOC)
+    pages = listing.select("poll_id", "page", "fetched_at", F.explode(parse_json(F.col("body"), schemas.LISTING_DOC)).alias("doc"))
     items = pages.select(
-        "poll_id", "page", "fetched_at", doc["included"].alias("included"),
-        F.posexplode(doc["data"]).alias("item_pos", "item"),
+        "poll_id", "page", "fetched_at", "doc.included", F.posexplode("doc.data").alias("item_pos", "item"),
     )
     a = F.col("item.attributes")
     items = items.where(
@@ -86,9 +83,8 @@ def flatten_events(listing: DataFrame, venue: VenueConfig) -> DataFrame:
 
 def extract_locations(listing: DataFrame) -> DataFrame:
     """Location ids and names from the ``included`` rows of every parseable listing page."""
-    pages = listing.where(F.coalesce(listing_page_ok(F.col("body")), F.lit(False)))
-    doc = F.from_json(F.col("body"), schemas.LISTING_DOC)
-    inc = pages.select("poll_id", F.explode(doc["included"]).alias("i")).where(F.col("i.type") == "locations")
+    pages = listing.select("poll_id", F.explode(parse_json(F.col("body"), schemas.LISTING_DOC)).alias("doc")).where("doc.data is not null")
+    inc = pages.select("poll_id", F.explode("doc.included").alias("i")).where(F.col("i.type") == "locations")
     return inc.select("poll_id", F.col("i.id").alias("locationId"), F.col("i.attributes.title").alias("location")) \
         .distinct()
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from stagelight import schemas
+from stagelight.functions.text import is_json, parse_json
 
 META = ["poll_id", "performance_id", "fetched_at", "landed_at", "http_status"]
 
 
 def is_json_array(body: Column) -> Column:
-    """True when the text is one whole JSON array (truncated text is not)."""
-    return F.json_array_length(body).isNotNull()
+    """True when the text is one whole JSON array: neither cut short nor followed by other text."""
+    return body.rlike(r"^\s*\[") & is_json(body)
 
 
 def failure_reason(http_status: Column, body: Column) -> Column:
@@ -56,20 +57,13 @@ def parsed_payloads(
 ) -> DataFrame:
     """Usable responses of ``kind`` with their body parsed into ``records`` (array of structs).
 
-    A body parses when it is a whole JSON array; ``from_json`` alone would wrap a
-    JSON object into a one-element array, hence the leading-bracket test.
     With ``dedupe=False`` copies are parsed where they lie and the caller must
     reduce them (a per-poll count or a min/max does not change with copies),
     which spares the shuffle of whole bodies.
     """
     record = record or schemas.PAYLOAD_RECORDS[kind]
     d = api.where((F.col("kind") == kind) & (F.col("http_status") == 200) & F.col("body").isNotNull())
-    recs = F.from_json(F.col("body"), ArrayType(record))
-    parsed = d.select(
-        *META,
-        recs.alias("records"),
-        F.ltrim(F.col("body")).startswith("[").alias("_array"),
-    ).where(F.col("records").isNotNull() & F.col("_array")).drop("_array")
+    parsed = d.select(*META, F.explode(parse_json(F.col("body"), ArrayType(record))).alias("records"))
     # Copies are parsed where they lie (with only the fields asked for) and the
     # compact parsed arrays, not the JSON text, are de-duplicated by poll.
     return parsed.dropDuplicates(["poll_id"]) if dedupe else parsed

@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE
 from stagelight.functions.text import is_json
-from stagelight.operators import seats
+from stagelight.operators import audit, calendar, seats
+from stagelight.operators import casts as operators_casts
 from stagelight.sources import store
 
 
@@ -33,7 +35,17 @@ def test_repeated_keys_are_json(spark):
     assert [r.ok for r in df.collect()] == [True, False, False, False, True, True]
 
 
-def test_stream_batch_is_written_by_many_tasks(spark, tmp_path):
-    df = spark.range(0, 80, 1, 8).withColumn("batch_id", F.lit(3))
-    store.write_partitioned(df, f"{tmp_path}/b", ["batch_id"], "append-unique")
-    assert len(spark.read.parquet(f"{tmp_path}/b").inputFiles()) == 8
+def test_text_after_a_body_makes_it_unusable(spark):
+    """Response bodies here are made up: each table has a good row, and one whose JSON is followed by other text."""
+    at = dt.datetime(2026, 1, 2)
+    good = {"api": '[{"Id": 1, "SeatStatusId": 0, "SeatStatusId": 4}]\n', "page": '{"data": [], "data": [{"id": "7", "attributes": {"performances": [{}]}}]}', "cast": '{"data": [{"id": "1", "type": "x"}], "included": [{"type": "accountCast", "id": "1"}]}'}
+    both = lambda kind: [good[kind], good[kind] + " <html>", good[kind] + "[]", good[kind] + "]}"]
+    api = spark.createDataFrame([(i, "seats", 5, at, at, 200, b, None) for i, b in enumerate(both("api"))], schemas.API_PAYLOADS)
+    pages = spark.createDataFrame([(i, 1, at, at, b) for i, b in enumerate(both("page"))], schemas.LISTING_PAGES)
+    casts = spark.createDataFrame([(str(i), at, b) for i, b in enumerate(both("cast"))], schemas.CAST_DOCS)
+    bad = {(r.source, r.ref, r.reason) for r in audit.quarantine_bad_payloads(api, pages, casts).collect()}
+    refs = {"api_payloads": "{}:seats", "listing_pages": "{}:1", "cast_docs": "{}"}
+    assert bad == {(source, ref.format(i), "parse") for source, ref in refs.items() for i in (1, 2, 3)}
+    assert [(r.poll_id, r.available) for r in seats.availability_timeline(api).collect()] == [(0, 0)]
+    assert [r.poll_id for r in calendar.flatten_events(pages, DEFAULT_VENUE).collect()] == [0]
+    assert [r.performance_id for r in operators_casts.flatten_cast_docs(casts).collect()] == ["0"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stagelight.llm.corpus import read
 from stagelight.llm.phrase_index import benchmark_overlap
 from stagelight.llm.pieces import encode_documents
-from stagelight.llm.secret_ledger import redacted, scan_with_ledger, shared_ledger
+from stagelight.llm.secret_ledger import redacted, scan_with_ledger
 from stagelight.llm.simhash import near_duplicates
 from stagelight.llm.toxicity import score_corpus
 from stagelight.session import fresh_store
@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and the like by a mark; all documents stay."""
-    found = scan_with_ledger(docs, shared_ledger(spark)).withColumn("text", redacted(F.col("text"), F.col("secret_spans")))
+    found = scan_with_ledger(docs, fresh_store(spark, "secret-ledger")).withColumn("text", redacted(F.col("text"), F.col("secret_spans")))
     if "n_chars" in docs.columns:
         changed = F.size("secret_spans") > 0
         found = found.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagelight.llm.corpus import read
-from stagelight.session import path_exists, shared_dir
+from stagelight.session import fresh_store, path_exists
 
 
 @dataclass(frozen=True)
@@ -128,17 +128,13 @@ def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
-def shared_ledger(spark: SparkSession) -> str:
-    """Where the jobs keep their ledger. A change of the order or number of ``RULES`` needs a new name."""
-    return f"{shared_dir(spark)}/stagelight/secret-ledger-1"
-
-
-def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+def secret_scan(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
     """Per document: how many secrets of each kind it holds, a digest of their spans, and the spans.
 
-    Texts that an earlier run has scanned are looked up in the shared ledger.
+    ``ledger`` names a folder that is kept from run to run, so that only texts it lacks are
+    scanned. Without it a run fills a ledger of its own and scans every text.
     """
-    found = scan_with_ledger(read(spark, root, "documents").select("doc_id", "text"), shared_ledger(spark))
+    found = scan_with_ledger(read(spark, root, "documents").select("doc_id", "text"), ledger or fresh_store(spark, "secret-ledger"))
     names = F.array(*(F.lit(r.kind) for r in RULES))
     spans = F.array_join(F.transform("secret_spans", lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
     number = lambda rank: F.size(F.filter("secret_spans", lambda s: s["rank"] == rank)).cast("long")

@@ -189,6 +189,26 @@ def test_secret_ledger(spark):
     assert {tuple(r.rules) for r in again} == {("hex:2",)}
 
 
+def test_kept_ledger(spark, tmp_path):
+    # Credentials made up for this test.
+    path = str(tmp_path / "ledger")
+    texts = ["secret=abcdefgh1", "nothing", "f" * 32, None]
+    spans = lambda found: {r.doc_id: [tuple(s) for s in r.secret_spans] for r in found.collect()}
+    first = {0: [(0, 0, 16)], 1: [], 2: [(0, 2, 32)], 3: []}
+    assert spans(secret_ledger.scan_with_ledger(table(spark, texts), path)) == first
+    assert spans(secret_ledger.scan_with_ledger(table(spark, texts + ["0" * 40]), path)) == first | {4: [(0, 2, 40)]}
+    assert sorted(len(r.rules) for r in spark.read.parquet(path).collect()) == [3] * 5  # each text once
+    longer = (*secret_ledger.RULES[:2], secret_ledger.Rule("hex", 2, "[0-9a-f]{36,}"))
+    assert spans(secret_ledger.scan_with_ledger(table(spark, texts), path, rules=longer)) == first | {2: []}
+    assert secret_ledger.scan_with_ledger(table(spark, texts).limit(0), path).count() == 0
+
+
+def test_many_secrets_in_one_text(spark):
+    text = " ".join("é" + f"{i:032x}" for i in range(30_000))
+    (row,) = secret_ledger.scan_unseen(table(spark, [text])).collect()
+    assert [tuple(s) for s in row.spans] == [(34 * i + 1, 2, 34 * i + 33) for i in range(30_000)]
+
+
 def test_shards_fit(spark, texts):
     found = shards.assign_shards(table(spark, texts * 3), 2000).collect()
     assert len(found) == 3 * len(texts)

@@ -4,14 +4,13 @@ A title keeps its colour slot while it stays in consecutive polls, frees it
 when it leaves, and new titles take the smallest free slots in code-point
 order. Spark does the heavy part: polls are numbered in a distributed way
 (range partitions plus per-partition offsets), each title's presence is cut into runs of consecutive polls
-(gaps and islands), and only the compact run table reaches the sequential
-slot assignment, one venue per task.
+(gaps and islands), and the sequential slot assignment sees only these runs, range
+by range of polls. From one range to the next it carries the titles that hold a slot.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,40 +45,42 @@ def number_rows(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame
     return out
 
 
-_RUN_SCHEMA = "venue string, title string, run long, slot int, assigned_from long"
-
-
-def _assign(slots: int):
-    def assign(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for runs in groups:
-            out = []
-            if len(runs):
-                venue = runs["venue"].iloc[0]
-                starts: dict[int, list[int]] = {}
-                ends: dict[int, list[int]] = {}
-                rs = runs.reset_index(drop=True)
-                for i, r in rs.iterrows():
-                    starts.setdefault(int(r["run_start"]), []).append(i)
-                    ends.setdefault(int(r["run_end"]) + 1, []).append(i)
-                events = sorted(set(starts) | set(ends))
-                free = list(range(1, slots + 1))
-                holder: dict[int, int] = {}
-                waiting: set[int] = set()
-                for s in events:
-                    for i in ends.get(s, []):
-                        waiting.discard(i)
-                        if i in holder:
-                            free.append(holder.pop(i))
-                    free.sort()
-                    waiting.update(starts.get(s, []))
-                    order = sorted(waiting, key=lambda i: (rs.at[i, "title"] is not None, rs.at[i, "title"] or ""))
-                    for i in order:
-                        if not free:
-                            break
-                        holder[i] = free.pop(0)
-                        waiting.discard(i)
-                        out.append((venue, rs.at[i, "title"], int(rs.at[i, "run"]), holder[i], s))
-            yield pd.DataFrame(out, columns=["venue", "title", "run", "slot", "assigned_from"])
+RANGE_POLLS = 10_000  # consecutive polls whose runs are assigned together
+_RUN_SCHEMA = "venue string, title string, run long, slot int, assigned_from long, holds boolean"
+
+
+def _assign(slots: int, begin: int, end: int):
+    """Assign slots to the runs of one venue in the polls from ``begin`` to ``end``, given who held one before."""
+
+    def assign(runs: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        before = dict(zip(held["title"], held["slot"].tolist()))
+        rows = list(zip(runs["title"], runs["run"].tolist(), runs["run_start"].tolist(), runs["run_end"].tolist()))
+        holder = {i: before[title] for i, (title, _, start, _) in enumerate(rows) if start == begin and title in before}
+        since = dict.fromkeys(holder, begin)
+        free = sorted(set(range(1, slots + 1)) - set(holder.values()))
+        starts: dict[int, list[int]] = {}
+        ends: dict[int, list[int]] = {}
+        for i, (_, _, start, last) in enumerate(rows):
+            if i not in holder:
+                starts.setdefault(start, []).append(i)
+            if last < end:
+                ends.setdefault(last + 1, []).append(i)
+        waiting: set[int] = set()
+        slot = dict(holder)
+        for poll in sorted(set(starts) | set(ends)):
+            for i in ends.get(poll, []):
+                waiting.discard(i)
+                if i in holder:
+                    free.append(holder.pop(i))
+            free.sort()
+            waiting.update(starts.get(poll, []))
+            for i in sorted(waiting, key=lambda i: (rows[i][0] is not None, rows[i][0] or ""))[: len(free)]:
+                holder[i] = slot[i] = free.pop(0)
+                since[i] = poll
+                waiting.discard(i)
+        venue = runs["venue"].iloc[0] if len(runs) else None
+        out = [(venue, rows[i][0], rows[i][1], slot[i], since[i], i in holder) for i in slot]
+        return pd.DataFrame(out, columns=["venue", "title", "run", "slot", "assigned_from", "holds"])
 
     return assign
 
@@ -91,12 +92,21 @@ def persist_title_colours(presence: DataFrame, polls: DataFrame, slots: int) ->
     in a poll; ``polls`` holds ``(poll_id, fetched_at)`` of every poll, in which
     order they are processed.
     """
-    seq = number_rows(polls.select("poll_id", "fetched_at"), ["fetched_at", "poll_id"])
+    seq = materialize(number_rows(polls.select("poll_id", "fetched_at"), ["fetched_at", "poll_id"]))
     p = presence.distinct().join(seq.select("poll_id", "seq"), "poll_id", "inner")
     w = Window.partitionBy("venue", "title").orderBy("seq")
-    p = p.withColumn("run", F.col("seq") - F.row_number().over(w))
-    runs = p.groupBy("venue", "title", "run").agg(F.min("seq").alias("run_start"), F.max("seq").alias("run_end"))
-    assigned = runs.groupBy("venue").applyInPandas(_assign(slots), _RUN_SCHEMA)
-    j = p.join(assigned, ["venue", "title", "run"], "left")
+    # A run that crosses from one range of polls to the next is cut in two.
+    p = p.withColumn("run", F.col("seq") - F.row_number().over(w)).withColumn("part", F.floor(F.col("seq") / RANGE_POLLS))
+    p = materialize(p)
+    runs = p.groupBy("venue", "title", "part", "run").agg(F.min("seq").alias("run_start"), F.max("seq").alias("run_end"))
+    held = assigned = p.sparkSession.createDataFrame([], _RUN_SCHEMA + ", part long")
+    last = seq.agg(F.max("seq")).first()[0]
+    for part in range(0 if last is None else last // RANGE_POLLS + 1):
+        begin = part * RANGE_POLLS
+        own = runs.where(F.col("part") == part).groupBy("venue").cogroup(held.groupBy("venue"))
+        held = materialize(own.applyInPandas(_assign(slots, begin, begin + RANGE_POLLS - 1), _RUN_SCHEMA).withColumn("part", F.lit(part).cast("long")))
+        assigned = assigned.union(held)
+        held = held.where("holds")
+    j = p.join(assigned, ["venue", "title", "part", "run"], "left")
     colour = F.when(F.col("seq") >= F.col("assigned_from"), F.col("slot")).cast("int")
     return j.select("venue", "poll_id", "title", colour.alias("colour_index"), "seq")

@@ -20,21 +20,24 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
 
     ``replace="dynamic"`` overwrites only the partitions present in ``df``;
     ``"append"`` adds files; ``"all"`` replaces the whole dataset. Rows are
-    clustered by the partition columns first so each partition gets few files.
-    ``"append-unique"`` writes from the tasks that hold the rows, since one
-    batch of a stream goes to a single partition.
+    clustered by the partition columns first, by size: a small partition gets
+    one file, a large one is written by several tasks.
     """
-    clustered = df if replace == "append-unique" else df.repartition(*partition_cols)
-    w = clustered.write.partitionBy(*partition_cols)
-    if replace == "dynamic":
-        w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    elif replace == "append":
+    w = df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols)
+    if replace == "append":
         w.mode("append").parquet(path)
-    elif replace == "append-unique":
-        # Every run adds new uniquely named files; nothing is replaced.
-        w.mode("append").option("compression", "gzip").parquet(path)
     else:
-        w.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        kept = "dynamic" if replace == "dynamic" else "static"
+        w.mode("overwrite").option("partitionOverwriteMode", kept).parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write what a stream's batch adds into its own partition ``batch_id``, from the tasks that hold the rows.
+
+    A replayed batch replaces its own rows.
+    """
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("int"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType, allow_empty: bool = True) -> DataFrame:

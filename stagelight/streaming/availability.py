@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stagelight.operators.seats import availability_timeline
 from stagelight.session import path_exists
+from stagelight.sources import store
 from stagelight.streaming.common import landed_stream, run_until_caught_up
 
 
@@ -18,9 +18,7 @@ def run_availability_stream(spark: SparkSession, root: str, out: str, max_files:
     landing twice, late or across a restart is counted once.
     """
     def handle(df: DataFrame, batch_id: int) -> None:
-        counts = availability_timeline(df).withColumn("batch_id", F.lit(batch_id))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/timeline"))
+        store.write_batch(availability_timeline(df), f"{out}/timeline", batch_id)
 
     run_until_caught_up(landed_stream(spark, root, "api_payloads", max_files), handle, f"{out}/_checkpoints/timeline")
     return read_availability_sink(spark, out)

@@ -28,19 +28,12 @@ def run_cast_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig
     """Keep ``{out}`` current from the cast documents; return the current casts."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        tag = F.lit(batch_id).cast("int")
         facts = K.cast_doc_facts(df)
-        store.write_partitioned(facts.where(~F.col("parses")).select("performance_id", "fetched_at", "body")
-                                .withColumn("batch_id", tag), f"{out}/quarantine", ["batch_id"])
-        store.write_partitioned(
-            facts.where("parses").select("performance_id", "fetched_at", "has_cast").withColumn("batch_id", tag),
-            f"{out}/facts", ["batch_id"],
-        )
+        store.write_batch(facts.where(~F.col("parses")).select("performance_id", "fetched_at", "body"), f"{out}/quarantine", batch_id)
+        store.write_batch(facts.where("parses").select("performance_id", "fetched_at", "has_cast"), f"{out}/facts", batch_id)
         docs = K.latest_usable_docs(df)
-        store.write_partitioned(docs.select("performance_id", "fetched_at", "version").withColumn("batch_id", tag),
-                                f"{out}/docs", ["batch_id"])
-        rows = K.cast_replacements(K.flatten_doc_rows(docs), venue)
-        store.write_partitioned(rows.withColumn("batch_id", tag), f"{out}/casts", ["batch_id"])
+        store.write_batch(docs.select("performance_id", "fetched_at", "version"), f"{out}/docs", batch_id)
+        store.write_batch(K.cast_replacements(K.flatten_doc_rows(docs), venue), f"{out}/casts", batch_id)
 
     run_until_caught_up(landed_stream(spark, root, "cast_docs", max_files), handle, f"{out}/_checkpoints/casts")
     return read_casts(spark, out)

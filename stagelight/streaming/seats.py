@@ -1,105 +1,122 @@
-"""The seat table kept current from the box-office response stream."""
+"""The seat table kept current from the box-office response stream.
+
+Two streams run one after the other. The first lands the responses, each with
+the reason why it cannot be used, if any. The second reads only the narrow
+columns of what was landed. It keeps one small state for each performance, its current
+poll, and rewrites the seats of the performances for which that poll changed
+or became complete. A batch therefore reads neither the stored seat table nor
+what earlier batches landed, but for the polls it writes.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE, VenueConfig
 from stagelight.operators import seats
 from stagelight.plans.seat_jobs import build_seat_positions
-from stagelight.session import materialize, path_exists
+from stagelight.session import path_exists, ship_by_value
 from stagelight.sources import store
-from stagelight.sources.payloads import failure_reason, payload_index_all
+from stagelight.sources.payloads import failure_reason
 from stagelight.sources.tables import Landed
-from stagelight.streaming.common import landed_stream, run_until_caught_up
+from stagelight.streaming.common import append_until_caught_up, landed_stream, run_until_caught_up
 
-_LANDED = StructType(schemas.API_PAYLOADS.fields + [StructField("batch_id", IntegerType())])
-_INDEX_COLS = ["performance_id", "fetched_at", "landed_at", "http_status", "reason"]
+ship_by_value(sys.modules[__name__])
 
+KINDS = ("seats", "prices", "zones")
+FOLDER_POLLS = 10_000  # consecutive polls whose responses share a folder
+POLL_SPAN_US = 3_600_000_000  # the responses of one poll are fetched within an hour
+LANDED = StructType(
+    [f for f in schemas.API_PAYLOADS.fields]
+    + [StructField("reason", schemas.API_PAYLOADS["error"].dataType), StructField("usable", BooleanType()), StructField("polls", LongType())]
+)
+# The current poll, what of it has landed, and the prices and zones of polls whose seats have not.
+STATE = "fetched_us long, poll_id long, prices boolean, zones boolean, early_polls array<long>, early_kinds array<string>, early_us array<long>"
+CURRENT = "PerformanceId long, poll_id long, fetched_us long, complete boolean"
 
-def complete_polls(index: DataFrame) -> DataFrame:
-    """Polls whose seats, prices and zones payloads have all landed usable.
-
-    ``index`` is the narrow per-poll index of the three kinds; the answer is
-    ``(PerformanceId, poll_id, fetched_at)`` of the seats payload.
-    """
-    ok = index.where(F.col("reason").isNull())
-    kinds = ok.groupBy("poll_id").agg(F.count_distinct("kind").alias("n"))
-    s = ok.where(F.col("kind") == "seats").select(F.col("performance_id").alias("PerformanceId"), "poll_id", "fetched_at")
-    return s.join(kinds.where(F.col("n") == 3).select("poll_id"), "poll_id", "left_semi")
 
+def follow_polls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring a performance's current poll up to date; give it out if it changed or became complete.
 
-def current_polls(index: DataFrame) -> DataFrame:
-    """Each performance's newest usable seats poll, from the narrow index."""
-    ok = index.where(F.col("reason").isNull() & (F.col("kind") == "seats"))
-    return ok.groupBy("performance_id").agg(F.max(F.struct("fetched_at", "poll_id")).alias("m")).select(
-        F.col("performance_id").alias("PerformanceId"), F.col("m.poll_id").alias("poll_id"),
-        F.col("m.fetched_at").alias("fetched_at"),
-    )
+    The current poll is the newest with usable seats. Prices or zones may land in an earlier or a later batch.
+    """
+    newest, prices, zones, early = (-1, -1), False, False, set()
+    if state.exists:
+        fetched, poll, prices, zones, *lists = state.get
+        newest, early = (fetched, poll), set(zip(*lists))
+    before = (newest, prices and zones)
+    landed = set()
+    for rows in batches:
+        for kind, poll, fetched, usable in zip(rows["kind"], rows["poll_id"].tolist(), rows["fetched_us"].tolist(), rows["usable"].tolist()):
+            if kind == "seats":
+                landed.add(poll)
+                if usable and (fetched, poll) > newest:
+                    newest, prices, zones = (fetched, poll), False, False
+            elif usable:
+                early.add((poll, kind, fetched))
+    own = {kind for poll, kind, _ in early if poll == newest[1]}
+    prices, zones = prices or "prices" in own, zones or "zones" in own
+    early = sorted(e for e in early if e[0] not in landed and e[0] != newest[1] and e[2] > newest[0] - POLL_SPAN_US)
+    state.update((*newest, prices, zones, *([e[i] for e in early] for i in range(3))))
+    if newest[1] != -1 and before != (newest, prices and zones):
+        yield pd.DataFrame([(key[0], newest[1], newest[0], prices and zones)], columns=["PerformanceId", "poll_id", "fetched_us", "complete"])
+
+
+def land_responses(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> None:
+    """Append new responses to ``{out}/landed``, written by the tasks that read them; unusable ones lie apart."""
+    reason = failure_reason(F.col("http_status"), F.col("body"))
+    rows = landed_stream(spark, root, "api_payloads", max_files).withColumn("reason", reason)
+    rows = rows.withColumns({"usable": F.col("reason").isNull(), "polls": F.floor(F.col("poll_id") / FOLDER_POLLS)})
+    append_until_caught_up(rows, f"{out}/landed", ["usable", "polls"], f"{out}/_checkpoints/landed")
 
 
 def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig = DEFAULT_VENUE,
                     max_files: int | None = None) -> DataFrame:
     """Keep ``{out}/seat_table`` current; return the visible seat table.
 
-    Each batch lands its rows (the bronze copy, one partition per batch id),
-    quarantines failed responses, and for every touched performance records
-    its current poll: the newest usable seats poll. When that poll is
-    complete (usable prices and zones landed too) and newer than the stored
-    one, the performance's partition is rewritten from it; a late poll never
-    replaces a newer one, and a poll whose prices or zones arrive in a later
-    batch is written once complete. Readers see a performance's rows only for
-    its current poll, so the final table equals the batch seat table.
+    A late poll never replaces a newer one. A poll whose prices or zones arrive
+    in a later batch is written once complete. Readers see a performance's rows
+    only for its current poll, so the final table equals the batch seat table.
     """
     t = Landed(spark, root)
     positions = build_seat_positions(spark, root, f"{out}/positions", venue)
-    statuses = t.seat_statuses
-    table_path = f"{out}/seat_table"
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn("batch_id", F.lit(batch_id).cast("int"))
-        store.write_partitioned(df, f"{out}/landed", ["batch_id"], "dynamic")
-        bad = df.select("poll_id", "kind", "performance_id", "fetched_at", "batch_id",
-                        failure_reason(F.col("http_status"), F.col("body")).alias("reason")).where("reason is not null")
-        store.write_partitioned(bad, f"{out}/quarantine", ["batch_id"], "dynamic")
-        # The narrow index of this batch, kept beside the landed bodies.
-        store.write_partitioned(
-            payload_index_all(df, ("seats", "prices", "zones")).withColumn("batch_id", F.lit(batch_id).cast("int")),
-            f"{out}/index", ["batch_id"], "dynamic",
-        )
-        touched = df.select(F.col("performance_id")).distinct()
-        index = spark.read.parquet(f"{out}/index").join(touched, "performance_id", "left_semi")
-        index = materialize(index.groupBy("kind", "poll_id").agg(
-            F.min(F.struct("batch_id", *[c for c in _INDEX_COLS])).alias("m")
-        ).select("kind", "poll_id", *[F.col(f"m.{c}") for c in ["batch_id", *_INDEX_COLS]]))
-        current = current_polls(index)
-        store.write_partitioned(current.withColumn("batch_id", F.lit(batch_id).cast("int")),
-                                f"{out}/current_polls", ["batch_id"], "dynamic")
-        todo = current.join(complete_polls(index).select("poll_id"), "poll_id", "left_semi")
-        if path_exists(spark, table_path):
-            stored = store.read_typed(spark, table_path, schemas.SEAT_TABLE).groupBy("PerformanceId").agg(
-                F.max(F.struct("fetched_at", "poll_id")).alias("s")
-            )
-            todo = todo.join(stored, "PerformanceId", "left").where(
-                F.col("s").isNull() | (F.struct("fetched_at", "poll_id") > F.col("s"))
-            ).drop("s")
-        # Fix the choice before the partitions it was read from are rewritten.
-        todo = todo.checkpoint(eager=True)
-        # Read only the landed batches holding the chosen polls: the batch ids are a short
-        # list (one per trigger at most), applied as a partition filter on the landed table.
-        needed = [r[0] for r in index.join(todo.select("poll_id"), "poll_id", "left_semi")
-                  .select("batch_id").distinct().collect()]
-        landed = spark.read.schema(_LANDED).parquet(f"{out}/landed").where(F.col("batch_id").isin(needed))
-        rows = seats.seat_table(landed.drop("batch_id"), statuses, positions, venue, polls=todo)
-        store.write_partitioned(rows, table_path, ["PerformanceId"], "dynamic")
-
-    run_until_caught_up(landed_stream(spark, root, "api_payloads", max_files), handle, f"{out}/_checkpoints/seats")
+    land_responses(spark, root, out, max_files)
+    if not path_exists(spark, f"{out}/landed"):
+        return read_seat_table(spark, out)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us").checkpoint(eager=True)
+        complete = changed.where("complete")
+        low, high = complete.agg(F.min("poll_id"), F.max("poll_id")).first()
+        if low is not None:
+            folders = F.col("usable") & F.col("polls").between(low // FOLDER_POLLS, high // FOLDER_POLLS)
+            landed = spark.read.schema(LANDED).parquet(f"{out}/landed").where(folders)
+            rows = seats.seat_table(landed, t.seat_statuses, positions, venue, polls=complete)
+            store.write_partitioned(rows, f"{out}/seat_table", ["PerformanceId"])
+        store.write_batch(changed, f"{out}/current_polls", batch_id)
+
+    facts = spark.readStream.schema(LANDED)
+    facts = facts.option("maxFilesPerTrigger", max_files) if max_files else facts
+    facts = facts.parquet(f"{out}/landed").where(F.col("kind").isin(*KINDS)).select(
+        "performance_id", "kind", "poll_id", F.unix_micros("fetched_at").alias("fetched_us"), "usable")
+    polls = facts.groupBy("performance_id").applyInPandasWithState(follow_polls, CURRENT, STATE, "update", GroupStateTimeout.NoTimeout)
+    run_until_caught_up(polls, handle, f"{out}/_checkpoints/seats", "update")
     return read_seat_table(spark, out)
 
 
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The landed responses that cannot be used, with the reason."""
+    return store.read_typed(spark, f"{out}/landed", LANDED).where("not usable").drop("usable", "polls")
+
+
 def read_seat_table(spark: SparkSession, out: str) -> DataFrame:
     """Seat rows of each performance's current poll."""
     table = store.read_typed(spark, f"{out}/seat_table", schemas.SEAT_TABLE)

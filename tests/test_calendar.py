@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from unittest import mock
 from urllib.parse import quote
 
 import pytest
@@ -188,15 +189,17 @@ def brute_colours(polls: list[list[str]], slots: int) -> list[dict[str, int | No
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(list("ABCDEFG")), max_size=6), min_size=1, max_size=8),
-       st.integers(min_value=1, max_value=4))
-def test_title_colours_match_replay(spark, polls, slots):
+       st.integers(min_value=1, max_value=4), st.sampled_from([1, 3, 100]))
+def test_title_colours_match_replay(spark, polls, slots, range_polls):
     presence = [("Main Hall", i, t) for i, ts in enumerate(polls) for t in set(ts)]
     p = spark.createDataFrame(presence or [("Main Hall", 0, "A")], "venue string, poll_id long, title string")
     if not presence:
         p = p.limit(0)
     times = spark.createDataFrame([(i, dt.datetime(2026, 1, 1) + dt.timedelta(days=i)) for i in range(len(polls))],
                                   "poll_id long, fetched_at timestamp")
-    got = {(r.poll_id, r.title): r.colour_index for r in colours.persist_title_colours(p, times, slots).collect()}
+    with mock.patch.object(colours, "RANGE_POLLS", range_polls):
+        found = colours.persist_title_colours(p, times, slots).collect()
+    got = {(r.poll_id, r.title): r.colour_index for r in found}
     want = {(i, t): c for i, m in enumerate(brute_colours(polls, slots)) for t, c in m.items()}
     assert got == want
 

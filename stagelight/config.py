@@ -60,6 +60,13 @@ class VenueConfig:
     # Number of price-band colours and title colours on the charts.
     price_band_colours: int = 18
     title_colours: int = 18
+    # Price-band colours from the dearest band down, and the colour of seats that are not for sale.
+    price_palette: tuple[str, ...] = (
+        "rgb(250,53,38)", "rgb(251,32,204)", "rgb(47,249,254)", "rgb(69,104,255)", "rgb(253,149,46)", "rgb(74,154,88)",
+        "rgb(237,168,249)", "rgb(212,56,252)", "rgb(31,182,244)", "rgb(252,24,146)", "rgb(0,68,136)", "rgb(136,204,39)",
+        "rgb(107,122,248)", "rgb(162,36,23)", "rgb(190,102,15)", "rgb(0,119,101)", "rgb(246,247,67)", "rgb(85,35,229)",
+    )
+    unavailable_colour: str = "rgb(191,191,191)"
     # Box-seat icons are drawn from their corner; this moves them to the centre.
     icon_offset: tuple[float, float] = (4.9, 5.35)
     # Text labels sit this far below their anchor.

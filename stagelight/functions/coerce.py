@@ -92,8 +92,8 @@ def rgb_to_hex(c: Column) -> Column:
     return F.when(ok, F.format_string("#%02x%02x%02x", *parts))
 
 
-def hex_to_rgb(c: Column) -> Column:
+def hex_to_rgb(c: Column, separator: str = ", ") -> Column:
     """``#rrggbb`` to ``rgb(r, g, b)``; other text gives null."""
     ok = c.rlike(r"^#[0-9a-fA-F]{6}$")
     comp = [F.conv(F.substring(c, i, 2), 16, 10) for i in (2, 4, 6)]
-    return F.when(ok, F.concat(F.lit("rgb("), comp[0], F.lit(", "), comp[1], F.lit(", "), comp[2], F.lit(")")))
+    return F.when(ok, F.concat(F.lit("rgb("), F.concat_ws(separator, *comp), F.lit(")")))

@@ -29,13 +29,13 @@ def is_json(c: Column) -> Column:
     return F.coalesce(F.size(F.json_object_keys(_enclosed(c))) == 2, F.lit(False))
 
 
-def parse_json(c: Column, schema: DataType) -> Column:
+def parse_json(c: Column, schema: DataType, options: dict[str, str] | None = None) -> Column:
     """An array with the parsed value of a text, or none if it is not one whole JSON value of that type.
 
     Explode it to keep the rows that parse: a filter on a parsed column would be
     pushed down and parse every text a second time.
     """
-    parsed = F.from_json(_enclosed(c), StructType().add("value", schema).add("after it", IntegerType()))
+    parsed = F.from_json(_enclosed(c), StructType().add("value", schema).add("after it", IntegerType()), options)
     valid = F.filter(F.array(parsed), lambda p: (p["after it"] == 0) & p["value"].isNotNull())
     return F.transform(valid, lambda p: p["value"])
 

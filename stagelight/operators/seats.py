@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from stagelight import schemas
 from stagelight.config import VenueConfig
+from stagelight.functions.coerce import rgb_to_hex
 from stagelight.functions.text import trim_unicode
 from stagelight.functions.urls import seat_view_url
 from stagelight.operators.runs import value_changes, value_runs
@@ -321,6 +322,14 @@ def hall_chart_rows(seats: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
+def price_legend(chart: DataFrame, venue: VenueConfig) -> DataFrame:
+    """Per performance and label of its seat map: the seats and the colour, as rgb and as hexadecimal text."""
+    labels = chart.groupBy("PerformanceId", "label").agg(F.count(F.lit(1)).alias("seats"), F.max("colour_index").alias("slot"))
+    palette = F.array(*(F.lit(c) for c in venue.price_palette))
+    rgb = F.when(F.col("label") == "Not available", F.lit(venue.unavailable_colour)).otherwise(F.try_element_at(palette, F.col("slot")))
+    return labels.select("PerformanceId", "label", "seats", rgb.alias("rgb"), rgb_to_hex(rgb).alias("hex"))
+
+
 def seats_together(seats: DataFrame, party: int) -> DataFrame:
     """Blocks of at least ``party`` neighbouring free, priced seats and the cheapest total price for the party.
 

@@ -597,3 +597,20 @@ SELECT coalesce((SELECT list_sort(list_distinct(list(strftime(timezone('Europe/L
        {_NOW} - INTERVAL 6 HOUR AS range_start,
        (SELECT max(bar_end) FROM bars) + INTERVAL 1 DAY AS range_end
 """
+
+ZONE_REPORT_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (kind, poll_id) * FROM api_payloads WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+s AS (SELECT poll_id, performance_id, fetched_at, unnest(from_json(body, '[{"ZoneId":"BIGINT","SeatStatusId":"INTEGER"}]')) AS r
+      FROM p WHERE kind = 'seats'),
+z AS (SELECT poll_id, r.Zone.Id AS zone, min(r.Zone.ZoneGroup.AliasDescription) AS name
+      FROM (SELECT poll_id, unnest(from_json(body, '[{"Zone":{"Id":"BIGINT","ZoneGroup":{"AliasDescription":"VARCHAR"}}}]')) AS r
+            FROM p WHERE kind = 'zones') GROUP BY ALL),
+c AS (SELECT poll_id, r.ZoneId AS zone, min(r.Price) FILTER (r.Enabled) AS price
+      FROM (SELECT poll_id, unnest(from_json(body, '[{"ZoneId":"BIGINT","Price":"DOUBLE","Enabled":"BOOLEAN"}]')) AS r
+            FROM p WHERE kind = 'prices') GROUP BY ALL),
+g AS (SELECT poll_id, r.ZoneId AS ZoneId, min(performance_id) AS PerformanceId, min(fetched_at) AS fetched_at, count(*) AS seats,
+             count(*) FILTER (r.SeatStatusId = 0) AS free_seats FROM s GROUP BY 1, 2)
+SELECT g.*, z.name AS ZoneName, c.price AS min_price FROM g
+LEFT JOIN z ON g.poll_id = z.poll_id AND g.ZoneId = z.zone LEFT JOIN c ON g.poll_id = c.poll_id AND g.ZoneId = c.zone
+"""

@@ -9,7 +9,7 @@ from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE, VenueConfig
 from stagelight.operators import audit, hallmap, seats
 from stagelight.session import fresh_store, materialize
-from stagelight.sources import store
+from stagelight.sources import store, warehouse
 from stagelight.sources.tables import Landed
 
 
@@ -176,6 +176,11 @@ def hall_chart_rows(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT
     return seats.hall_chart_rows(table, seats.price_band_rank(table, venue))
 
 
+def colour_convert(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
+    """The price legend of each performance's seat map, with its colours as rgb and as hexadecimal text."""
+    return seats.price_legend(hall_chart_rows(spark, root, venue), venue)
+
+
 def stage_geometry(spark: SparkSession, root: str, venue: VenueConfig = DEFAULT_VENUE) -> DataFrame:
     """The stage position on each performance's seat map."""
     return seats.stage_geometry(latest_seat_table(spark, root), venue)
@@ -210,6 +215,21 @@ def seat_status_load(spark: SparkSession, root: str) -> DataFrame:
     return store.read_snapshots(spark, f"{out}/seat_statuses").drop("snapshot")
 
 
+def sink_table(spark: SparkSession, root: str) -> DataFrame:
+    """Seats, free seats and cheapest price of every zone in every poll, from warehouse tables.
+
+    The tables are replaced with the first day's responses; those of later days are appended.
+    """
+    api = _t(spark, root).api_payloads
+    day = warehouse.landing_day(api)
+    out = fresh_store(spark, "warehouse")
+    database = warehouse.create_database(spark, out.rsplit("/", 1)[1].replace("-", "_"), out)
+    first = api.agg(F.min(day)).first()[0]
+    warehouse.load(api.where(day == first), database, replace=True)
+    warehouse.load(api.where(day > first), database)
+    return warehouse.zone_report(spark, database)
+
+
 # Audits --------------------------------------------------------------------------------------
 
 

@@ -1,10 +1,11 @@
 """Fetching box-office endpoints for planned requests, landing raw responses with errors.
 
-Requests are spread over tasks; each task calls the fetch function for its
-rows and lands ``(performance_id, kind, url, fetched_at, http_status, body,
-error)``. A failed request becomes an error row and the others continue. The
-number of tasks caps the concurrency against the remote service. The output
-must be written (landed) before use, since Spark may run a task twice.
+The service is read as a data source: Spark plans one partition for each group of
+requests, and a task calls the fetch function for its group. It gives
+``(performance_id, kind, url, fetched_at, http_status, body, error)``. A failed
+request becomes an error row and the others continue. The number of groups caps the
+concurrency against the remote service. The output must be written (landed)
+before use, since Spark may run a task twice.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from stagelight.session import ship_by_value
 
@@ -44,25 +45,48 @@ def http_get(timeout: float = 30.0) -> Fetcher:
     return get
 
 
+class ResponseReader(DataSourceReader):
+    """Reads the answers to groups of ``(performance_id, endpoint, url)`` requests."""
+
+    def __init__(self, groups: list[list[tuple]], fetch: Fetcher):
+        self.groups, self.fetch = groups, fetch
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(group) for group in self.groups]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        for performance, endpoint, url in partition.value or ():
+            at = dt.datetime.now(dt.timezone.utc)
+            try:
+                status, body, error = self.fetch(url)
+            except Exception as e:
+                status, body, error = None, None, f"{type(e).__name__}: {e}"
+            yield performance, endpoint, url, at, status, body, error
+
+
 def fetch_endpoints(requests: DataFrame, fetch: Fetcher, concurrency: int = 4) -> DataFrame:
-    """Call ``fetch`` for every ``(performance_id, endpoint, url)`` request, ``concurrency`` tasks at a time."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for pid, kind, url in zip(b["performance_id"], b["endpoint"], b["url"]):
-                at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                try:
-                    status, body, error = fetch(url)
-                except Exception as e:
-                    status, body, error = None, None, f"{type(e).__name__}: {e}"
-                out.append((pid, kind, url, at, status, body, error))
-            yield pd.DataFrame(out, columns=["performance_id", "kind", "url", "fetched_at", "http_status", "body",
-                                             "error"])
-
-    return requests.select("performance_id", "endpoint", "url").repartition(concurrency).mapInPandas(
-        run, RESPONSE_SCHEMA
-    )
+    """Call ``fetch`` for every ``(performance_id, endpoint, url)`` request, in ``concurrency`` groups.
+
+    The requests themselves go through the planner: a few for each upcoming
+    performance, never one for each stored row.
+    """
+    planned = [tuple(r) for r in requests.select("performance_id", "endpoint", "url").collect()]
+    groups = [planned[i::concurrency] for i in range(min(concurrency, len(planned)) or 1)]
+
+    class BoxOffice(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "box_office"
+
+        def schema(self) -> str:
+            return RESPONSE_SCHEMA
+
+        def reader(self, schema) -> DataSourceReader:
+            return ResponseReader(groups, fetch)
+
+    spark = requests.sparkSession
+    spark.dataSource.register(BoxOffice)
+    return spark.read.format("box_office").load()
 
 
 def replay_from_archive(requests: DataFrame, landed: DataFrame) -> DataFrame:

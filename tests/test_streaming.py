@@ -6,9 +6,13 @@ import os
 import shutil
 import tempfile
 import time
+from unittest import mock
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from stagelight.config import DEFAULT_VENUE as V
 from stagelight.operators import calendar as C
@@ -16,6 +20,7 @@ from stagelight.operators import casts as K
 from stagelight.operators import seats as S
 from stagelight.plans import seat_jobs
 from stagelight.session import fresh_store
+from stagelight.sources.payloads import failure_reason
 from stagelight.sources.tables import Landed
 from stagelight.streaming import availability, casts, events, seats as seat_stream
 from tests.conftest import data_dir, rows_of
@@ -112,3 +117,60 @@ def test_cast_stream_equals_batch(spark, src):
     got = casts.run_cast_stream(spark, lz.root, out, V, max_files=1)
     want = K.cast_replacements(K.flatten_cast_docs(Landed(spark, src).cast_docs), V)
     assert rows_of(got, K.CAST_COLUMNS) == rows_of(want, K.CAST_COLUMNS)
+
+
+def test_event_compaction_changes_no_answer(spark):
+    src = data_dir("odd")
+    lz, out = Landing(src), fresh_store(spark, "t-compact")
+    for c in split_by("listing_pages", src, "landed_at", 2)[::-1]:  # the later half first, so that its rows are superseded
+        lz.land("listing_pages", c)
+    stored = rows_of(events.run_event_stream(spark, lz.root, out, V, max_files=1))
+    total = lambda: events.stored_sizes(spark, out).groupBy().sum("rows", "files").first()
+    rows, files = total()
+    abandoned = events.events_path(spark, out)
+    with mock.patch.object(events, "publish_version", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        events.compact_events(spark, out)  # broken off before readers are pointed to the new copy
+    assert events.events_path(spark, out) == abandoned and rows_of(events.read_stored_events(spark, out)) == stored
+    for _ in range(2):
+        events.compact_events(spark, out)
+        assert rows_of(events.read_stored_events(spark, out)) == stored
+        assert total()[0] == len(stored) < rows and total()[1] <= files
+    lz.land("listing_pages", split_by("listing_pages", src, "landed_at", 2)[0])
+    assert rows_of(events.run_event_stream(spark, lz.root, out, V, max_files=1)) == stored
+
+
+def test_responses_of_one_batch_are_written_by_many_tasks(spark):
+    src = data_dir("sf0.01")
+    lz, out = Landing(src), fresh_store(spark, "t-landed")
+    for c in split_by("api_payloads", src, "landed_at", 8):
+        lz.land("api_payloads", c)
+    seat_stream.land_responses(spark, lz.root, out)
+    files = spark.read.schema(seat_stream.LANDED).parquet(f"{out}/landed").inputFiles()
+    assert len([f for f in files if "usable=true" in f]) >= 4
+    bad = seat_stream.read_quarantine(spark, out)
+    assert bad.count() == Landed(spark, src).api_payloads.where(failure_reason(F.col("http_status"), F.col("body")).isNotNull()).count() > 0
+
+
+class FakeState:
+    """Stands in for the state that Spark keeps for a key."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+@given(st.data())
+@settings(max_examples=60, deadline=None)
+def test_current_poll_follows_any_order_of_arrival(data):
+    polls = data.draw(st.lists(st.tuples(st.integers(0, 3), *[st.sampled_from(["ok", "bad", "never"])] * 3), min_size=1, max_size=6))
+    rows = [(kind, i, at * 60_000_000 + k, how == "ok") for i, (at, *hows) in enumerate(polls) for k, (kind, how) in enumerate(zip(seat_stream.KINDS, hows)) if how != "never"]
+    rows = data.draw(st.permutations(rows + rows[:2]))
+    state, current = FakeState(), None
+    while rows:
+        n = data.draw(st.integers(1, len(rows)))
+        batch, rows = pd.DataFrame(rows[:n], columns=["kind", "poll_id", "fetched_us", "usable"]), rows[n:]
+        for out in seat_stream.follow_polls((1,), iter([batch]), state):
+            (current,) = out[["poll_id", "complete"]].itertuples(index=False, name=None)
+    best = max(((at, i) for i, (at, how, *_) in enumerate(polls) if how == "ok"), default=None)
+    assert current == (best and (best[1], polls[best[1]][2:] == ("ok", "ok")))

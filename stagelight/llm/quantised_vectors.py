@@ -10,16 +10,18 @@ cosine in double precision, so no link is added. One can be lost where two
 linked vectors differ far more in the direction between two list centres than
 vectors of the table do: the lists visited cover four standard deviations of a
 difference that is spread over the directions as the table's vectors are, and no
-less than four of one in random direction.
+less than four of one in random direction. A visitor meets only the vectors of a
+list that lie close enough to the border it came across.
 
-Vectors that are null, zero, of another length than most, or hold null or
-non-finite components link with nothing. Equal vectors are compared once.
+Vectors of each length are compared among themselves. Those that are null or
+zero, or hold null or non-finite components, link with nothing. Equal vectors are compared once.
 Repeated rows count as copies. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ LISTS = 2_048  # coarse lists, at most
 BLOCK = 4_000  # vectors of a list compared in one task
 SUBSPACES, CODES = 8, 256
 SPREAD = 4  # standard deviations of a partner's place that the lists visited cover
+ACROSS = 1.25  # how much more of a difference than that two vectors on both sides of a border may span
 
 
 def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -79,6 +82,12 @@ class Quantiser:
         along = np.sqrt(squared(scaled, scaled)) / np.maximum(self.apart, 1e-12)
         return np.minimum(1, SPREAD * np.maximum(along, 1 / np.sqrt(rows.shape[1])))
 
+    def beyond(self, rows: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """How far each row lies from the plane halfway between its own centre and each other one."""
+        d = squared(rows, self.coarse)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return (d - d[np.arange(len(rows)), own][:, None]) / (2 * self.apart[own])
+
     def lists(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's own list, and (row, list) for the later lists in which it can have partners.
 
@@ -86,10 +95,8 @@ class Quantiser:
         centres. Of a difference as long as ``reach``, at most the margin of the
         two centres is taken to lie towards that plane.
         """
-        d = squared(rows, self.coarse)
-        own = d.argmin(1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            plane = (d - d[np.arange(len(rows)), own][:, None]) / (2 * self.apart[own])
+        own = squared(rows, self.coarse).argmin(1)
+        plane = self.beyond(rows, own)
         near = (plane <= reach * self.margin[own] + 1e-6) & (np.arange(len(self.coarse)) > own[:, None])
         return own, *np.nonzero(near)
 
@@ -139,9 +146,10 @@ def vector_links(vectors: DataFrame, least: float, sample: int = SAMPLE) -> Data
             row = np.concatenate([np.arange(len(own)), row])
             guest = np.arange(len(row)) >= len(own)
             rows = [c.take(pa.array(row)) for c in batch.columns]
-            yield pa.RecordBatch.from_arrays([*rows, pa.array(np.concatenate([own, other]), pa.int32()), pa.array(guest)], names=["node", "vector", "copies", "list", "guest"])
+            places = [pa.array(np.concatenate([own, other]), pa.int32()), pa.array(own[row], pa.int32()), pa.array(guest)]
+            yield pa.RecordBatch.from_arrays([*rows, *places], names=["node", "vector", "copies", "list", "home", "guest"])
 
-    placed = vectors.select("node", "vector", "copies").mapInArrow(dealt, f"node {kind}, vector array<float>, copies long, list int, guest boolean")
+    placed = vectors.select("node", "vector", "copies").mapInArrow(dealt, f"node {kind}, vector array<float>, copies long, list int, home int, guest boolean")
     # A list with many vectors is cut into blocks; each pair of blocks is compared in a task of its own.
     placed = materialize(placed)
     blocks = {r["list"]: -(-r["count"] // BLOCK) for r in placed.where("not guest").groupBy("list").count().where(f"count > {BLOCK}").collect()}
@@ -153,26 +161,33 @@ def vector_links(vectors: DataFrame, least: float, sample: int = SAMPLE) -> Data
     def linked(key, table):
         at, low, high = (k.as_py() for k in key)
         quantiser, rows = fitted(), unit(table["vector"])
-        guest, block, copies = (table[c].to_numpy() for c in ("guest", "block", "copies"))
+        guest, home, block, copies = (table[c].to_numpy() for c in ("guest", "home", "block", "copies"))
         hosts = np.nonzero(~guest)[0]
         codes, off = quantiser.encode(rows[hosts], at)
+        border = quantiser.beyond(rows[hosts], np.full(len(hosts), at))
         counts, found = np.zeros(len(rows), np.int64), []
-        for i in range(0, len(rows), 256):
-            asks = np.arange(i, min(i + 256, len(rows)))
-            near = quantiser.distances(rows[asks], at, codes) <= reach + off + 1e-6
-            # Each pair once: guests with hosts, hosts with later hosts; between two blocks only across.
-            near &= guest[asks][:, None] | (asks[:, None] < hosts)
-            if low != high:
-                near &= block[asks][:, None] != block[hosts]
-            a, b = np.nonzero(near)
-            a, b = asks[a], hosts[b]
-            for j in range(0, len(a), 100_000):
-                own, theirs = a[j : j + 100_000], b[j : j + 100_000]
-                close = np.einsum("ij,ij->i", rows[own], rows[theirs]) >= least
-                own, theirs = own[close], theirs[close]
-                np.add.at(counts, own, copies[theirs])
-                np.add.at(counts, theirs, copies[own])
-                found.append(np.stack(forest(len(rows), own, theirs)))
+        for origin in np.unique(home):
+            # Visitors from one list meet the hosts near its border; hosts meet later hosts.
+            asks_all, meets = np.nonzero(home == origin)[0], np.arange(len(hosts))
+            room = reach * min(1, ACROSS * quantiser.margin[at, origin]) + 1e-6
+            if origin != at:
+                across = quantiser.beyond(rows[asks_all], np.full(len(asks_all), origin))[:, at]
+                meets = np.nonzero(border[:, origin] + across.min() <= room)[0]
+            for i in range(0, len(asks_all) if len(meets) else 0, 256):
+                asks = asks_all[i : i + 256]
+                near = quantiser.distances(rows[asks], at, codes[meets]) <= reach + off[meets] + 1e-6
+                near &= across[i : i + 256, None] + border[meets, origin] <= room if origin != at else asks[:, None] < hosts[meets]
+                if low != high:  # between two blocks only across
+                    near &= block[asks][:, None] != block[hosts[meets]]
+                a, b = np.nonzero(near)
+                a, b = asks[a], hosts[meets[b]]
+                for j in range(0, len(a), 100_000):
+                    own, theirs = a[j : j + 100_000], b[j : j + 100_000]
+                    close = np.einsum("ij,ij->i", rows[own], rows[theirs]) >= least
+                    own, theirs = own[close], theirs[close]
+                    np.add.at(counts, own, copies[theirs])
+                    np.add.at(counts, theirs, copies[own])
+                    found.append(np.stack(forest(len(rows), own, theirs)))
         a, b = forest(len(rows), *np.concatenate([np.empty((2, 0), np.int64), *found], 1))
         (some,) = np.nonzero(counts)
         node = table["node"].combine_chunks()
@@ -193,8 +208,8 @@ def near_duplicate_vectors(table: DataFrame, id_col: str = "vec_id", vector_col:
     rows = table.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("v"))
     rows = rows.select("id", F.when(sound, F.col("v")).alias("vector"))
     distinct = materialize(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    usual = distinct.groupBy(F.size("vector").alias("size")).agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "size").first()
-    links = materialize(vector_links(distinct.where(F.size("vector") == (usual["size"] if usual else 0)), least))
+    sizes = sorted(r["size"] for r in distinct.select(F.size("vector").alias("size")).distinct().collect())
+    links = materialize(reduce(DataFrame.union, [vector_links(distinct.where(F.size("vector") == n), least) for n in sizes or [0]]))
     groups = connected_components(links.where("b is not null").select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("linked").alias("linked"))
     known = distinct.join(counts, "node", "left").join(groups, "node", "left").select(

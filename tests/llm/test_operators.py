@@ -138,6 +138,12 @@ def test_close_pairs_of_many_fingerprints():
     assert {frozenset(p) for p in zip(a.tolist(), b.tolist())} == {frozenset(p) for p in zip(i.tolist(), j.tolist())}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [1.0, 0.0]), (4, [1.0, 0.01]), (5, [2.0]), (6, [3.0]), (7, [-1.0]), (8, [1.0, 0.001, 0.0])]
+    found = quantised_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 5), 7: (0, 7), 8: (1, 1)}
+
+
 def test_vectors(spark):
     r = np.random.default_rng(1)
     base = r.normal(size=(40, 16))

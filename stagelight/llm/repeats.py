@@ -14,7 +14,8 @@ and copies within a batch are settled before the shuffle, so that a passage in
 a third of all documents does not gather in one task.
 
 Null and empty texts have no words. Rows that repeat a whole document, id
-included, count as one document and are all returned. Documents without an id
+included, count as one document and are all returned. Different texts under one
+id are documents of their own, in the order of a hash (``twin``). Documents without an id
 are returned whole and not compared. An empty table gives an empty result.
 """
 
@@ -34,6 +35,7 @@ from stagelight.session import materialize, ship_by_value
 ship_by_value(sys.modules[__name__])
 
 LENGTH, SEED = 20, 6
+KEY = ("id", "twin")
 PART = 500  # documents handled at once
 COVERED, CHECK, OPEN, SHARED = 1, 2, 0, 3
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, so that they have inverses modulo 2**64
@@ -70,6 +72,12 @@ class Words:
         return np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts) + self.begins[doc], doc
 
 
+def owners(part: pa.RecordBatch) -> np.ndarray:
+    """A number for each row, in the order of id and twin, equal for rows that are one document."""
+    ids = np.unique(part.column("id").to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    return np.unique(ids * 2**32 + part.column("twin").to_numpy(), return_inverse=True)[1]
+
+
 def first_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of rows by keys, and where in that order the first key and all keys but the last begin anew."""
     order = np.lexsort(keys[::-1])
@@ -77,8 +85,11 @@ def first_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, new[0], np.logical_or.reduce(new)
 
 
-def seeds(words: Words, ids: np.ndarray, length: int, seed: int) -> dict[str, np.ndarray]:
-    """A row for each seed: its hash, that of its reach, and its windows (text, first start, how many)."""
+def seeds(words: Words, owner: np.ndarray, length: int, seed: int) -> dict[str, np.ndarray]:
+    """A row for each seed: its hash, that of its reach, and its windows (text, first start, how many).
+
+    ``owner`` is equal for rows that are one document.
+    """
     start, doc = words.starts(length)
     if not len(start):
         return {}
@@ -97,36 +108,36 @@ def seeds(words: Words, ids: np.ndarray, length: int, seed: int) -> dict[str, np
     state[order] = np.where(~new_reach, COVERED, np.where(several, np.where(new_key, SHARED, CHECK), OPEN))
     same = np.zeros(len(key), bool)  # copies with the id and place of the first are that document itself
     lead = np.maximum.accumulate(np.where(new_reach, np.arange(len(order)), 0))
-    same[order] = (ids[doc[order]] == ids[doc[order[lead]]]) & ((start - words.begins[doc])[order] == (start - words.begins[doc])[order[lead]])
+    same[order] = (owner[doc[order]] == owner[doc[order[lead]]]) & ((start - words.begins[doc])[order] == (start - words.begins[doc])[order[lead]])
     state[same & (state == COVERED)] = OPEN
     return {"key": key, "reach": reach, "doc": doc, "start": start - words.begins[doc], "size": size, "state": state}
 
 
 def find_seeds(rows: DataFrame, length: int, seed: int) -> DataFrame:
-    """(id, marks): per document the windows known to repeat, and those to compare one by one."""
+    """(id, twin, marks): per document the windows known to repeat, and those to compare one by one."""
     kind = rows.schema["id"].dataType.simpleString()
 
     def found(batches):
         for batch in batches:
             for part in (batch.slice(i, PART) for i in range(0, batch.num_rows, PART)):
-                part = part.sort_by("id")
-                ids = part.column("id")
-                own = seeds(Words(part.column("text").to_pylist()), ids.to_numpy(zero_copy_only=False), length, seed)
+                part = part.sort_by([("id", "ascending"), ("twin", "ascending")])
+                own = seeds(Words(part.column("text").to_pylist()), owners(part), length, seed)
                 if own:
                     settled = (own["state"] == COVERED) | (own["state"] == CHECK)
                     # Settled rows need no partner: spread them evenly.
                     own["key"] = np.where(settled, own["reach"] ^ (own["start"] * 7919 + own["doc"]), own["key"])
-                    columns = [ids.take(pa.array(own.pop("doc"))), *(pa.array(v, k) for v, k in zip(own.values(), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", *own])
+                    doc = pa.array(own.pop("doc"))
+                    columns = [*(part.column(c).take(doc) for c in KEY), *(pa.array(v, k) for v, k in zip(own.values(), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())))]
+                    yield pa.RecordBatch.from_arrays(columns, names=[*KEY, *own])
 
-    kept = rows.where("id is not null").mapInArrow(found, f"id {kind}, key long, reach long, start int, size int, state int")
+    kept = rows.where("id is not null").mapInArrow(found, f"id {kind}, twin int, key long, reach long, start int, size int, state int")
     settled = F.col("state").isin(COVERED, CHECK)
     by_key = Window.partitionBy("key")
     shared = (F.max("state").over(by_key) == SHARED) | (F.min("reach").over(by_key) < F.max("reach").over(by_key))
-    earlier = F.rank().over(Window.partitionBy("key", "reach").orderBy("id", "start")) > 1
+    earlier = F.rank().over(Window.partitionBy("key", "reach").orderBy(*KEY, "start")) > 1
     state = F.when(settled, F.col("state")).when(earlier, COVERED).when(shared, CHECK)
-    marks = kept.select("id", "start", "size", state.alias("state")).where("state is not null")
-    return marks.groupBy("id").agg(F.collect_list(F.struct("start", "size", "state")).alias("marks"))
+    marks = kept.select(*KEY, "start", "size", state.alias("state")).where("state is not null")
+    return marks.groupBy(*KEY).agg(F.collect_list(F.struct("start", "size", "state")).alias("marks"))
 
 
 def windows_of(marks, state: int) -> np.ndarray:
@@ -135,7 +146,7 @@ def windows_of(marks, state: int) -> np.ndarray:
 
 
 def compare_windows(joined: DataFrame, length: int) -> DataFrame:
-    """(id, repeats): starts of windows found earlier, among those to compare one by one."""
+    """(id, twin, repeats): starts of windows found earlier, among those to compare one by one."""
     kind = joined.schema["id"].dataType.simpleString()
 
     def hashed(batches):
@@ -151,19 +162,19 @@ def compare_windows(joined: DataFrame, length: int) -> DataFrame:
                 start = np.concatenate([starts[i] for i in use])
                 at = start + words.begins[doc]
                 key, other = words.hash(at, at + length), words.hash(at, at + length, 1)
-                ids = part.column("id").take(pa.array(doc))
-                rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+                rank = owners(part)[doc]
                 order, _, new = first_of(key, other, rank * 2**32 + start)
                 lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
                 seen = np.zeros(len(key), bool)
                 seen[order] = (rank[order] != rank[lead]) | (start[order] != start[lead])
                 key = np.where(seen, key ^ (start * 7919 + rank), key)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(key), pa.array(other), pa.array(start, pa.int32()), pa.array(seen)], names=["id", "key", "other", "start", "seen"])
+                ids = [part.column(c).take(pa.array(doc)) for c in KEY]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(key), pa.array(other), pa.array(start, pa.int32()), pa.array(seen)], names=[*KEY, "key", "other", "start", "seen"])
 
-    rows = joined.select("id", "text", "marks").mapInArrow(hashed, f"id {kind}, key long, other long, start int, seen boolean")
-    earlier = F.rank().over(Window.partitionBy("key", "other").orderBy("id", "start")) > 1
-    rows = rows.select("id", "start", (F.col("seen") | earlier).alias("seen")).where("seen")
-    return rows.groupBy("id").agg(F.collect_list("start").alias("repeats"))
+    rows = joined.select(*KEY, "text", "marks").mapInArrow(hashed, f"id {kind}, twin int, key long, other long, start int, seen boolean")
+    earlier = F.rank().over(Window.partitionBy("key", "other").orderBy(*KEY, "start")) > 1
+    rows = rows.select(*KEY, "start", (F.col("seen") | earlier).alias("seen")).where("seen")
+    return rows.groupBy(*KEY).agg(F.collect_list("start").alias("repeats"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, seed: int = SEED) -> DataFrame:
@@ -172,9 +183,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns the id column, ``n_words``, ``n_removed`` and ``kept``: the words
     left, joined by one space. Words are runs of anything but ASCII white space.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("twin"), F.col(text_col).alias("text"))
     marks = materialize(find_seeds(rows, length, seed))
-    joined = rows.join(marks, "id", "left")
+    joined = rows.join(marks, list(KEY), "left")
 
     def kept(batches):
         for batch in batches:
@@ -193,7 +204,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())], names=["id", "n_words", "n_removed", "kept"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    whole = joined.join(compare_windows(joined, length), "id", "left")
+    whole = joined.join(compare_windows(joined, length), list(KEY), "left")
     return whole.select("id", "text", "marks", "repeats").mapInArrow(kept, f"id {kind}, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
 
 

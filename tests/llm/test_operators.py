@@ -82,6 +82,16 @@ def test_repeated_rows_count_as_one_document(spark, texts):
     assert len(found) == 8 and not any(r.n_removed for r in found)
 
 
+def test_different_texts_under_one_id(spark):
+    passage = " ".join(f"p{i}" for i in range(30))
+    words = [" ".join(f"{c}{i}" for i in range(40)) for c in "abcd"]
+    rows = [(1, f"{words[0]} {passage}"), (1, words[1]), (1, f"{passage} {words[2]}"), (2, f"{words[3]} {passage}"), (None, passage), (2, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r.n_removed for r in found) == [0, 0, 0, 0, 30, 30]
+    assert {r.kept for r in found if r.doc_id == 2} == {words[3], ""}
+    assert {r.n_removed for r in found if r.kept.startswith("b0")} == {0}
+
+
 def test_phrase_search(spark, texts):
     own = phrase_index.words_of
     long = " ".join(w.decode() for w in own(texts[4])[100:125])

@@ -13,7 +13,6 @@ probability, or zero without labels. Repeated rows and extra columns stay.
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -62,23 +61,26 @@ def constant(share: float) -> Linear:
     return Linear(float(np.log(share / (1 - share))))
 
 
-def fit_linear(found: list[set[bytes]], before: np.ndarray, y: np.ndarray, lasso: float = 0.002, steps: int = 150) -> Linear:
-    """Fit by accelerated proximal gradient steps on the words that differ most between the two kinds of rows."""
+def fit_linear(found: list[np.ndarray], words: list[bytes], before: np.ndarray, y: np.ndarray, lasso: float = 0.002, steps: int = 150) -> Linear:
+    """Fit by accelerated proximal gradient steps on the words that differ most between the two kinds of rows.
+
+    ``found`` holds the words of each row as places in ``words``.
+    """
     if not len(y) or y.min() == y.max():
         return constant(float(y.mean()) if len(y) else 0.0)
-    seen, positive = Counter(), Counter()
-    for row, label in zip(found, y):
-        seen.update(row)
-        if label:
-            positive.update(row)
+    count = lambda rows: np.bincount(np.concatenate([np.empty(0, np.int32), *rows]), minlength=len(words))
+    seen, positive = count(found), count([row for row, label in zip(found, y) if label])
     n, share = len(y), y.mean()
     # A word's correlation with the label; words of the same correlation are taken in byte order.
-    weight = {w: abs(positive[w] - c * share) / np.sqrt(c * (n - c)) for w, c in seen.items() if SEEN_IN <= c < n}
-    chosen = sorted(weight, key=lambda w: (-weight[w], w))[:WORDS]
-    at = {w: i for i, w in enumerate(chosen)}
+    (often,) = np.nonzero((seen >= SEEN_IN) & (seen < n))
+    weight = np.abs(positive[often] - seen[often] * share) / np.sqrt(seen[often] * (n - seen[often]))
+    chosen = [i for _, _, i in sorted(zip(-weight, (words[i] for i in often), often))[:WORDS]]
+    at = np.full(len(words), -1)
+    at[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen) + before.shape[1]), np.float32)
     for i, row in enumerate(found):
-        x[i, [at[w] for w in row & at.keys()]] = 1
+        own = at[row]
+        x[i, own[own >= 0]] = 1
     x[:, len(chosen):] = before
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
     x -= mean
@@ -98,7 +100,7 @@ def fit_linear(found: list[set[bytes]], before: np.ndarray, y: np.ndarray, lasso
         ahead, base_ahead = new + (old - 1) / t * (new - w), new_base + (old - 1) / t * (new_base - base)
         w, base = new, new_base
     w = w / scale
-    known = {word: float(v) for word, v in zip(chosen, w) if v}
+    known = {words[i]: float(v) for i, v in zip(chosen, w) if v}
     return Linear(float(base - w @ mean), known, tuple(map(float, w[len(chosen):])))
 
 
@@ -139,8 +141,9 @@ def fit_chain(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
     drawn = drawn.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(sample)
     rows = texts.join(F.broadcast(drawn), "id").dropDuplicates(["id"]).toPandas().sort_values("id", ignore_index=True)
-    shared: dict[bytes, bytes] = {}  # equal words of different texts are held once
-    found = [{shared.setdefault(w, w) for w in words_of(t)} for t in rows.pop("text")]
+    numbers: dict[bytes, int] = {}
+    found = [np.array([numbers.setdefault(w, len(numbers)) for w in words_of(t)], np.int32) for t in rows.pop("text")]
+    words = list(numbers)
     fold = np.arange(len(rows)) % folds
     before, models = np.zeros((len(rows), 0), np.float32), []
     for name in names:
@@ -148,7 +151,7 @@ def fit_chain(
 
         def fitted(use: np.ndarray) -> Linear:
             at = np.nonzero(use & ~np.isnan(y))[0]
-            return fit_linear([found[i] for i in at], before[at], y[at])
+            return fit_linear([found[i] for i in at], words, before[at], y[at])
 
         models.append(fitted(fold >= 0))
         if name != names[-1]:
@@ -156,7 +159,7 @@ def fit_chain(
             for k in range(folds):
                 model = fitted(fold != k)
                 for i in np.nonzero(fold == k)[0]:
-                    own[i] = model.predict(found[i], before[i].tolist())
+                    own[i] = model.predict({words[j] for j in found[i]}, before[i].tolist())
             before = np.hstack([before, own])
     return ToxicityChain(names, models)
 

@@ -110,12 +110,18 @@ class Quantiser:
     def distances(self, queries: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Distances from queries to coded vectors of a list, by table lookup."""
         rest = queries - self.coarse[at]
-        return np.sqrt(sum(squared(rest[:, c], w)[:, codes[:, i]] for i, (c, w) in enumerate(zip(self.cuts, self.words))))
-
-
-def unit(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), np.float64)
-    return rows / np.linalg.norm(rows / np.abs(rows).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(rows).max(1, keepdims=True)
+        total = np.zeros((len(codes), len(queries))) + (rest * rest).sum(1)
+        for i, (c, w) in enumerate(zip(self.cuts, self.words)):
+            total += ((w * w).sum(1)[:, None] - 2 * w @ rest[:, c].T)[codes[:, i]]  # a row of the table for each coded vector
+        return np.sqrt(np.maximum(total, 0)).T
+
+
+def unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length, without nulls, scaled to length one."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    largest = np.abs(rows).max(1, keepdims=True) if len(rows) else 1
+    return rows / np.linalg.norm(rows / largest, axis=1, keepdims=True) / largest
 
 
 def vector_links(vectors: DataFrame, least: float, sample: int = SAMPLE) -> DataFrame:

@@ -450,6 +450,38 @@ def booking_curve(timeline: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def complete_polls(listing: DataFrame) -> DataFrame:
+    """``(poll_id, time)`` of the listing polls of which every page landed and parses."""
+    doc = F.get(parse_json(F.col("body"), schemas.LISTING_EXTENT), F.lit(0))
+    pages = listing.select("poll_id", "page", "fetched_at", doc["data"].isNotNull().alias("ok"), doc["meta"]["of"].alias("of"))
+    polls = pages.groupBy("poll_id").agg(
+        F.max("fetched_at").alias("time"), F.bool_and(F.coalesce("ok", F.lit(False))).alias("ok"), F.max("of").alias("of"),
+        F.min("page").alias("first"), F.max("page").alias("last"), F.count_distinct("page").alias("pages"))
+    whole = (F.col("first") == 1) & (F.col("last") == F.col("of")) & (F.col("pages") == F.col("of"))
+    return polls.where(F.col("ok") & whole).select("poll_id", "time")
+
+
+def calendar_history(deduped: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each event's versions: runs of consecutive polls that list it under one title, and how each ended.
+
+    ``polls`` are the complete polls with their time and their place ``seq`` in the order of polls.
+    """
+    listed = deduped.select("poll_id", *EVENT_KEY, "title").join(polls.select("poll_id", "seq"), "poll_id")
+    event = Window.partitionBy(*EVENT_KEY).orderBy("seq")
+    same = (F.lag("seq").over(event) == F.col("seq") - 1) & F.lag("title").over(event).eqNullSafe(F.col("title"))
+    listed = listed.withColumn("new", F.coalesce(~same, F.lit(True)).cast("int"))
+    listed = listed.withColumn("version", F.sum("new").over(event).cast("int"))
+    runs = listed.groupBy(*EVENT_KEY, "version").agg(
+        F.first("title").alias("title"), F.count(F.lit(1)).alias("polls"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+    versions = Window.partitionBy(*EVENT_KEY).orderBy("version")
+    runs = runs.withColumn("retitled", F.coalesce(F.lead("first").over(versions) == F.col("last") + 1, F.lit(False)))
+    starts = polls.select(F.col("seq").alias("first"), F.col("time").alias("listed_from"))
+    ends = polls.select((F.col("seq") - 1).alias("last"), F.col("time").alias("listed_to"))
+    runs = runs.join(starts, "first").join(ends, "last", "left")
+    ended = F.when(F.col("retitled"), "retitled").when(F.col("listed_to") >= F.col("timestamp"), "past").otherwise("withdrawn")
+    return runs.select(*EVENT_KEY, "version", "title", "polls", "listed_from", "listed_to", F.when(F.col("listed_to").isNotNull(), ended).alias("ended"))
+
+
 # Chart data ----------------------------------------------------------------------------------------
 
 

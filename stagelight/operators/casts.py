@@ -9,8 +9,12 @@ join on artist names so they cannot form a hot key.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from collections.abc import Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,8 +24,11 @@ from stagelight.config import VenueConfig
 from stagelight.functions import time as T
 from stagelight.functions.text import is_json, shorten, trim_unicode
 from stagelight.functions.urls import cast_api_url
+from stagelight.session import materialize, ship_by_value
 from stagelight.sources import markup
 
+ship_by_value(sys.modules[__name__])
+
 CAST_COLUMNS = ["season_id", "performance_id", "slug", "role", "name", "replaced_name", "is_replacing", "url"]
 
 
@@ -396,3 +403,28 @@ def viewer_artist_exposure(sc: DataFrame, venue: VenueConfig) -> DataFrame:
         F.array_sort(F.collect_set("role")).alias("roles"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+
+
+# Artists ---------------------------------------------------------------------------------
+
+
+def _name_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add what is left of a name without accents, case, spaces and punctuation."""
+    for b in batches:
+        letters = lambda name: "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd")
+        yield b.assign(artist=[letters(name).lower() for name in b["name"]])
+
+
+def artist_registry(casts: DataFrame) -> DataFrame:
+    """One row per artist with all spellings of the name, the commonest first, and the performances that name them.
+
+    Names are reduced to distinct spellings before they leave the JVM.
+    """
+    names = F.explode(F.array("name", "replaced_name")).alias("name")
+    mentions = casts.select("performance_id", names).where("name is not null").distinct()
+    keys = mentions.select("name").distinct().mapInPandas(_name_keys, "name string, artist string").where("artist != ''")
+    mentions = materialize(mentions.join(keys, "name"))
+    spellings = mentions.groupBy("artist", "name").agg(F.count("performance_id").alias("n"))
+    entries = spellings.groupBy("artist").agg(F.min(F.struct(-F.col("n"), "name")).alias("top"), F.array_sort(F.collect_list("name")).alias("spellings"))
+    counts = mentions.groupBy("artist").agg(F.count_distinct("performance_id").alias("performances"))
+    return entries.join(counts, "artist").select("top.name", "spellings", "performances")

@@ -25,15 +25,15 @@ def value_runs(readings: DataFrame, key: list[str], carry: tuple[str, ...] = ())
     ``poll_id`` and ``value``. Each run has the key, ``value``, its ``first`` and
     ``last`` poll as (fetched_at, poll_id), and how many ``polls`` it spans.
     Both carry the columns named in ``carry``.
-    Runs are built day by day and joined across days afterwards, so that no
+    Runs are built month by month and joined across months afterwards, so that no
     task sorts all polls of a performance that is polled very often.
     """
     at = F.struct("fetched_at", "poll_id", *carry)
     runs = readings.select(
-        *key, F.to_date("fetched_at").alias("_day"), "value", at.alias("first"), at.alias("last"),
+        *key, F.trunc("fetched_at", "month").alias("_month"), "value", at.alias("first"), at.alias("last"),
         F.lit(1).cast("bigint").alias("polls"),
     )
-    return _join_neighbours(_join_neighbours(runs, [*key, "_day"]).drop("_day"), key)
+    return _join_neighbours(_join_neighbours(runs, [*key, "_month"]).drop("_month"), key)
 
 
 def value_changes(readings: DataFrame, key: list[str]) -> DataFrame:

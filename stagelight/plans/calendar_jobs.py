@@ -351,6 +351,12 @@ def booking_curve(spark: SparkSession, root: str) -> DataFrame:
     return C.booking_curve(_timeline(Landed(spark, root).api_payloads), all_events(spark, root))
 
 
+def calendar_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each event appeared in the feed, was retitled, withdrawn or came back."""
+    polls = colours.number_rows(C.complete_polls(Landed(spark, root).listing_pages), ["time", "poll_id"])
+    return C.calendar_history(deduped_events(spark, root), materialize(polls))
+
+
 DEFAULT_STORED_ON = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
 
 

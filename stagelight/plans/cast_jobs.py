@@ -244,3 +244,8 @@ def seen_history_refresh(spark: SparkSession, root: str) -> DataFrame:
 def viewer_artist_exposure(spark: SparkSession, root: str) -> DataFrame:
     """How often each viewer has seen each artist."""
     return K.viewer_artist_exposure(seen_cast_rows(spark, root), V)
+
+
+def artist_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Every artist of scraped sheets and cast responses with all spellings of the name."""
+    return K.artist_registry(backfill(spark, root))

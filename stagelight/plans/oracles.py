@@ -614,3 +614,54 @@ g AS (SELECT poll_id, r.ZoneId AS ZoneId, min(performance_id) AS PerformanceId,
 SELECT g.*, z.name AS ZoneName, c.price AS min_price FROM g
 LEFT JOIN z ON g.poll_id = z.poll_id AND g.ZoneId = z.zone LEFT JOIN c ON g.poll_id = c.poll_id AND g.ZoneId = c.zone
 """
+
+# First record of each seat in each usable poll, and each poll's cheapest enabled price by zone.
+_READINGS = """
+up AS (""" + _USABLE.format(kind='seats') + """),
+pr AS (""" + _USABLE.format(kind='prices') + """),
+recs AS (SELECT performance_id, poll_id, fetched_at, unnest(from_json(body, '[{"Id":"BIGINT","ZoneId":"BIGINT","SeatStatusId":"INTEGER"}]')) AS r,
+                generate_subscripts(from_json(body, '[{"Id":"BIGINT"}]'), 1) AS pos FROM up),
+seat AS (SELECT DISTINCT ON (poll_id, r.Id) performance_id AS perf, poll_id, fetched_at, r.Id AS id, r.ZoneId AS zone, r.SeatStatusId AS status
+         FROM recs WHERE r.Id IS NOT NULL ORDER BY poll_id, r.Id, pos),
+zp AS (SELECT poll_id, r.ZoneId AS zone, min(r.Price) AS price
+       FROM (SELECT poll_id, unnest(from_json(body, '[{"ZoneId":"BIGINT","Price":"DOUBLE","Enabled":"BOOLEAN"}]')) AS r FROM pr)
+       WHERE r.Enabled AND r.Price IS NOT NULL GROUP BY ALL)
+"""
+
+# Sold seats valued at their zone's price when last seen free, else at the zone's first known price.
+TAKINGS_ESTIMATE_SQL = "WITH " + _STORED + "," + _READINGS + """,
+lastp AS (SELECT performance_id AS perf, arg_max(poll_id, (fetched_at, poll_id)) AS poll_id FROM up GROUP BY 1),
+sold AS (SELECT s.* FROM seat s JOIN lastp l ON s.perf = l.perf AND s.poll_id = l.poll_id WHERE s.status IN (3, 13)),
+worth AS (
+  SELECT s.perf, s.id,
+    (SELECT arg_max(zp.price, (f.fetched_at, f.poll_id)) FROM seat f JOIN zp ON zp.poll_id = f.poll_id
+     WHERE f.perf = s.perf AND f.id = s.id AND f.status = 0 AND zp.zone = s.zone) AS seen,
+    (SELECT arg_min(zp.price, (u.fetched_at, u.poll_id)) FROM up u JOIN zp ON zp.poll_id = u.poll_id
+     WHERE u.performance_id = s.perf AND zp.zone = s.zone) AS first
+  FROM sold s),
+titles AS (SELECT TRY_CAST(performanceId AS BIGINT) AS perf, min(title) AS title FROM stored GROUP BY 1)
+SELECT l.perf AS PerformanceId, any_value(t.title) AS title, count(w.perf) AS sold_seats, count(w.seen) AS seen_free,
+       count(*) FILTER (w.perf IS NOT NULL AND w.seen IS NULL AND w.first IS NULL) AS unpriced,
+       coalesce(sum(coalesce(w.seen, w.first)), 0.0) AS takings
+FROM lastp l LEFT JOIN worth w ON w.perf = l.perf LEFT JOIN titles t ON t.perf = l.perf GROUP BY l.perf
+"""
+
+# Runs of complete polls that list an event under one title.
+CALENDAR_HISTORY_SQL = "WITH " + _DEDUP + """,
+extent AS (SELECT poll_id, page, fetched_at, json_valid(body) AND json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data'), '') = 'ARRAY' AS ok,
+                  CASE WHEN json_valid(body) THEN CAST(body ->> '$.meta.of' AS INTEGER) END AS n FROM listing_pages),
+whole AS (SELECT poll_id, max(fetched_at) AS time FROM extent GROUP BY poll_id
+          HAVING bool_and(ok) AND min(page) = 1 AND max(page) = max(n) AND count(DISTINCT page) = max(n)),
+numbered AS (SELECT *, row_number() OVER (ORDER BY time, poll_id) AS seq FROM whole),
+seen AS (SELECT type, productionId, location, timestamp, title, seq FROM dedup JOIN numbered USING (poll_id)),
+cut AS (SELECT *, coalesce(NOT (lag(seq) OVER w = seq - 1 AND lag(title) OVER w IS NOT DISTINCT FROM title), true) AS new
+        FROM seen WINDOW w AS (PARTITION BY type, productionId, location, timestamp ORDER BY seq)),
+part AS (SELECT *, CAST(sum(CAST(new AS INTEGER)) OVER (PARTITION BY type, productionId, location, timestamp ORDER BY seq) AS INTEGER) AS version FROM cut),
+runs AS (SELECT type, productionId, location, timestamp, version, any_value(title) AS title, count(*) AS polls, min(seq) AS a, max(seq) AS b FROM part GROUP BY ALL)
+SELECT r.type, r.productionId, r.location, r.timestamp, version, title, polls, f.time AS listed_from, t.time AS listed_to,
+       CASE WHEN t.time IS NULL THEN NULL
+            WHEN EXISTS (SELECT 1 FROM seen s WHERE s.seq = r.b + 1 AND s.type IS NOT DISTINCT FROM r.type AND s.productionId = r.productionId
+                         AND s.location IS NOT DISTINCT FROM r.location AND s.timestamp IS NOT DISTINCT FROM r.timestamp) THEN 'retitled'
+            WHEN t.time >= r.timestamp THEN 'past' ELSE 'withdrawn' END AS ended
+FROM runs r JOIN numbered f ON f.seq = r.a LEFT JOIN numbered t ON t.seq = r.b + 1
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE, VenueConfig
-from stagelight.operators import audit, hallmap, seats
+from stagelight.operators import audit, hallmap, sales, seats
+from stagelight.plans.calendar_jobs import all_events, performance_sell_through
 from stagelight.session import fresh_store, materialize
 from stagelight.sources import store, warehouse
 from stagelight.sources.tables import Landed
@@ -215,6 +216,17 @@ def seat_status_load(spark: SparkSession, root: str) -> DataFrame:
     return store.read_snapshots(spark, f"{out}/seat_statuses").drop("snapshot")
 
 
+def seat_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Which places of the hall go first across all performances."""
+    table = materialize(latest_seat_table(spark, root))
+    return sales.seat_popularity(table, _t(spark, root).api_payloads, all_events(spark, root))
+
+
+def takings_estimate(spark: SparkSession, root: str, sold_ids: tuple[int, ...] = (3, 13)) -> DataFrame:
+    """Each performance's ticket takings so far; by default seats that are sold or booked by phone count."""
+    return sales.takings_estimate(_t(spark, root).api_payloads, performance_sell_through(spark, root), sold_ids)
+
+
 def sink_table(spark: SparkSession, root: str) -> DataFrame:
     """Seats, free seats and cheapest price of every zone in every poll, from warehouse tables.
 

@@ -179,6 +179,9 @@ LISTING_DOC = _s(
     ),
 )
 
+# The same page with only what tells whether its poll is complete.
+LISTING_EXTENT = _s(("data", ArrayType(_s(("id", StringType())))), ("meta", _s(("of", IntegerType()))))
+
 # Production page embedded state ---------------------------------------------
 
 PAGE_STATE = _s(

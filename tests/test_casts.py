@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE as V
 from stagelight.operators import casts as K
+from stagelight.plans import cast_jobs
+from stagelight.session import fresh_store
+from tests.conftest import data_dir, rows_of
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -198,3 +201,22 @@ def test_exposure_and_sheets_with_history(spark):
     first, second = (f"{title} ({role}) ({at:%Y/%m})" for title, role, at in (("A", "Lead", T0), ("B", "Maid", later)))
     assert found == {("1", "Ann"): (True, second), ("2", "Ann"): (True, first), ("2", "Bo"): (False, None),
                      ("2", V.ensembles[0]): (False, None), ("2", None): (False, None)}
+
+
+def test_artist_registry(spark):
+    rows = [("1", "José Núñez", None), ("2", "Jose Nunez", "O\u2019Hara, Ann"), ("2", "Jose Nunez", None), ("3", "Jose\u0301 Nu\u0301n\u0303ez", "OHARA ANN"),
+            ("3", "Jose Nunez", None), ("4", "Nunez Jose", "\u2014"), ("5", "Søren", None), ("6", "Soren", None), (None, "søren", None)]
+    found = K.artist_registry(spark.createDataFrame(rows, "performance_id string, name string, replaced_name string")).collect()
+    assert {(r.name, tuple(r.spellings), r.performances) for r in found} == {
+        ("Jose Nunez", ("Jose Nunez", "Jose\u0301 Nu\u0301n\u0303ez", "José Núñez"), 3), ("OHARA ANN", ("OHARA ANN", "O\u2019Hara, Ann"), 2),
+        ("Nunez Jose", ("Nunez Jose",), 1), ("Søren", ("Søren", "søren"), 1), ("Soren", ("Soren",), 1)}
+
+
+def test_refreshed_seen_history_replaces_the_old(spark):
+    root = data_dir("odd")
+    out = fresh_store(spark, "t-seen")
+    casts = spark.createDataFrame([(None, "1", None, "r", "n", None, False, None)], schemas.CASTS)
+    assert cast_jobs.refresh_seen_history(spark, root, out, casts=casts.limit(0)).count() == 0
+    want = rows_of(cast_jobs.seen_casts(spark, root))
+    for _ in range(2):
+        assert rows_of(cast_jobs.refresh_seen_history(spark, root, out)) == want != []

@@ -5,9 +5,9 @@ with licence notices and short licence texts by the Dice coefficient of their
 sets of word pairs. Windows of about a notice's length are compared, wherever
 they lie, so a notice counts in the middle of a sentence or across comment
 lines. A coefficient bounds how many pairs must be shared and how long a window
-can be; only windows within these bounds are compared. Long licence texts count
-by the share of their word pairs that a text holds, and by the share of those
-that tell them from related licences.
+can be; only windows within these bounds are compared. For a long licence text
+this is the one stretch of a text that agrees with it most, found in one pass, if
+it also holds the word pairs that tell the licence from related ones.
 
 Notices of two versions can differ by one word. A window must therefore hold
 the names and numbers of the notice it is taken for. Each text is handled within
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from stagelight.llm.corpus import read
 
 LEAST = 0.9
-LONG = 400  # distinct word pairs from which a licence text is compared as a whole
+LONG = 400  # distinct word pairs from which a licence text is compared with one stretch of a text only
 
 GNU = "This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."
 
@@ -190,16 +190,34 @@ def find_licences(text: Column, least: float = LEAST) -> Column:
         ranked = F.array_sort(found, lambda x, y: F.when(x["gain"] > y["gain"], -1).when(x["gain"] < y["gain"], 1).when(x["a"] != y["a"], x["a"] - y["a"]).when(x["licence"] < y["licence"], -1).when(x["licence"] > y["licence"], 1).otherwise(0))
         return F.reduce(ranked, F.array().cast(kind), lambda kept, w: F.when(F.exists(kept, lambda k: (k["a"] <= w["b"]) & (w["a"] <= k["b"])), kept).otherwise(F.concat(kept, F.array(w))))
 
-    def whole(distinct: Column) -> Column:
+    def stretch(own: Column, pairs: Column) -> Column:
+        """The stretch in which pairs of a licence outweigh others the most; a pair of the licence weighs 2 / least - 1, another -1."""
+        at = F.filter(F.transform(own, lambda p, i: F.when(F.array_contains(pairs, p), i)), lambda i: i.isNotNull())
+
+        def extend(s: Column, i: Column) -> Column:
+            before = s["gain"] - (i - s["last"] - 1)
+            gain = F.greatest(before, F.lit(0.0)) + (2 / least - 1)
+            begin = F.when(before > 0, s["begin"]).otherwise(i)
+            best = gain > s["best"]
+            return F.struct(
+                F.greatest(s["best"], gain).alias("best"), F.when(best, begin).otherwise(s["a"]).alias("a"), F.when(best, i).otherwise(s["b"]).alias("b"),
+                gain.alias("gain"), begin.alias("begin"), i.alias("last"))
+
+        zero, none = F.lit(0.0), F.lit(-1)
+        start = F.struct(zero.alias("best"), F.lit(0).alias("a"), none.alias("b"), zero.alias("gain"), F.lit(0).alias("begin"), none.alias("last"))
+        return F.aggregate(at, start, extend, lambda s: F.array_distinct(F.slice(own, s["a"] + 1, s["b"] - s["a"] + 1)))
+
+    def whole(own: Column, distinct: Column) -> Column:
         """Long licence texts that a text holds."""
         def one(name: str) -> Column:
             held = lambda p: F.size(F.array_intersect(distinct, strings(p))) / len(p)
             others = [sorted(set(long[name]) - set(p)) for other, p in long.items() if other != name and len(set(long[name]) & set(p)) > len(long[name]) / 3]
-            own = F.when(F.size(distinct) >= share * len(long[name]), held(long[name])).otherwise(0.0)
-            right = F.lit(True)
+            likely = (F.size(distinct) >= share * len(long[name])) & (held(long[name]) >= share)
             for p in others:
-                right = right & (held(p) >= 0.5)
-            return let(own, lambda s: F.when((s >= share) & right, F.struct(F.lit(name).alias("licence"), s.alias("score"), F.lit(None).cast("string").alias("passage"))))
+                likely = likely & (held(p) >= 0.5)
+            pairs = strings(long[name])
+            score = let(stretch(own, pairs), lambda inside: 2.0 * F.size(F.array_intersect(inside, pairs)) / (F.size(inside) + len(long[name])))
+            return F.when(likely, let(score, lambda s: F.when(s >= least, F.struct(F.lit(name).alias("licence"), s.alias("score"), F.lit(None).cast("string").alias("passage")))))
 
         return F.filter(F.array(*map(one, long)), lambda x: x.isNotNull())
 
@@ -213,7 +231,7 @@ def find_licences(text: Column, least: float = LEAST) -> Column:
             close = let(F.array_intersect(own, strings(vocabulary)), likely)
             found = apart(F.flatten(F.transform(close, lambda n: windows(words, own, n))).cast(kind))
             found = F.transform(found, lambda w: F.struct(w["licence"].alias("licence"), w["score"].alias("score"), w["passage"].alias("passage")))
-            return F.concat(found, let(F.array_distinct(own), whole))
+            return F.concat(found, let(F.array_distinct(own), lambda distinct: whole(own, distinct)))
 
         return let(own, in_pairs)
 

@@ -263,6 +263,29 @@ def test_licence_texts_and_versions(spark):
     assert licences_in(spark, texts) == [["GPL-2.0"], ["GPL-3.0"], [], *([name] for name in full), ["BSD-2-Clause"]]
 
 
+def test_long_licences_count_by_dice(spark):
+    """The score is the best Dice coefficient of any stretch of the text, here searched for from every tenth word."""
+    words = licences.words_of(licences.licence_texts()["MPL-2.0"])
+    noise = [f"noise{i % 700}" for i in range(900)]
+    changed = [w if i % 40 else "changed" for i, w in enumerate(words)]
+    texts = [noise + words + noise, noise + changed, words[: len(words) * 7 // 10], changed[:1000] + noise[:50] + changed[1000:]]
+    known = set(licences.pairs(" ".join(words)))
+    found = table(spark, [" ".join(t) for t in texts]).select("doc_id", licences.find_licences(F.col("text")).alias("f")).collect()
+    scores = {r.doc_id: {f.licence: f.score for f in r.f if f.passage is None} for r in found}
+    for i, text in enumerate(texts):
+        own = [f"{a} {b}" for a, b in zip(text, text[1:])]
+        best = 0
+        for a in range(0, len(own), 10):
+            inside, both = set(), 0
+            for b in range(a, len(own)):
+                both += own[b] in known and own[b] not in inside
+                inside.add(own[b])
+                best = max(best, 2 * both / (len(inside) + len(known)))
+        assert (best >= 0.9) == ("MPL-2.0" in scores[i])
+        assert best < 0.9 or scores[i]["MPL-2.0"] == pytest.approx(best, abs=0.01)
+    assert [bool(s) for _, s in sorted(scores.items())] == [True, True, False, True]
+
+
 def test_licence_notices_anywhere(spark):
     header = """# Licensed under the Apache License, Version 2.0 (the "License");
 # you may not use this file except in compliance with the License.

@@ -11,6 +11,7 @@ from stagelight.operators import audit, hallmap, sales, seats
 from stagelight.plans.calendar_jobs import all_events, performance_sell_through
 from stagelight.session import fresh_store, materialize
 from stagelight.sources import store, warehouse
+from stagelight.sources.payloads import with_reasons
 from stagelight.sources.tables import Landed
 
 
@@ -131,7 +132,8 @@ def build_seat_table(
     """
     t = _t(spark, root)
     positions = build_seat_positions(spark, root, f"{out}/positions", venue)
-    latest = seats.latest_seat_polls(t.api_payloads)
+    reasons = materialize(with_reasons(t.api_payloads))
+    latest = seats.latest_seat_polls(reasons)
     known = store.read_typed(spark, f"{out}/latest_polls", latest.schema)
     newest = materialize(known.unionByName(latest).groupBy("PerformanceId").agg(
         F.max(F.struct("fetched_at", "poll_id")).alias("m")
@@ -139,7 +141,7 @@ def build_seat_table(
     table = seats.seat_table(t.api_payloads, t.seat_statuses, positions, venue, available_ids, polls=newest)
     store.write_partitioned(table, f"{out}/seat_table", ["PerformanceId"])
     newest.write.mode("append").parquet(f"{out}/latest_polls")
-    store.overwrite(audit.quarantine_bad_payloads(t.api_payloads, t.listing_pages, t.cast_docs), f"{out}/quarantine")
+    store.overwrite(audit.quarantine_bad_payloads(reasons, t.listing_pages, t.cast_docs), f"{out}/quarantine")
     stored = store.read_typed(spark, f"{out}/seat_table", schemas.SEAT_TABLE)
     return stored.join(newest, ["PerformanceId", "poll_id"], "left_semi").select(stored.columns)
 

@@ -33,23 +33,23 @@ def failure_reason(http_status: Column, body: Column) -> Column:
     )
 
 
+def with_reasons(api: DataFrame) -> DataFrame:
+    """The landed responses without their bodies, each with the ``reason`` why it is unusable (null = usable).
+
+    A frame that has reasons already is returned as it is, so that every body is checked once.
+    """
+    if "reason" in api.columns:
+        return api
+    return api.select("kind", *META, failure_reason(F.col("http_status"), F.col("body")).alias("reason"))
+
+
 def payload_index(api: DataFrame, kind: str) -> DataFrame:
     """Narrow per-poll facts for ``kind``: meta columns plus ``reason`` (null = usable).
 
     Validity is decided where each landed row lies and only the narrow rows
     are de-duplicated, so no response body is shuffled.
     """
-    d = api.where(F.col("kind") == kind)
-    return d.select(*META, failure_reason(F.col("http_status"), F.col("body")).alias("reason")).dropDuplicates(
-        ["poll_id"]
-    )
-
-
-def payload_index_all(api: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """The narrow per-poll index of several kinds at once: one scan, one validity check per landed row."""
-    d = api.where(F.col("kind").isin(list(kinds)))
-    return d.select("kind", *META, failure_reason(F.col("http_status"), F.col("body")).alias("reason")) \
-        .dropDuplicates(["kind", "poll_id"])
+    return with_reasons(api.where(F.col("kind") == kind)).select(*META, "reason").dropDuplicates(["poll_id"])
 
 
 def parsed_payloads(

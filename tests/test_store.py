@@ -39,6 +39,20 @@ def test_events_roundtrip_and_partition_listing(spark):
     assert rows_of(parts, cols) == rows_of(df.select(*cols).distinct())
 
 
+def writing_tasks(spark, path):
+    """The tasks that wrote the files of a dataset, by the numbers in the files' names."""
+    return {f.rsplit("/", 1)[1].split("-")[1] for f in spark.read.parquet(path).inputFiles()}
+
+
+def test_many_small_event_partitions_are_written_by_many_tasks(spark):
+    event = events_frame(spark).where("productionId = 0").drop("date")
+    df = event.crossJoin(spark.range(60)).withColumn("date", F.expr("date_add(DATE'2026-03-01', int(id))")).select(*C.STORED_EVENT_COLUMNS)
+    path = fresh_store(spark, "t-spread") + "/events"
+    events_store.write_events(df, path)
+    assert len(writing_tasks(spark, path)) > 4
+    assert rows_of(events_store.read_events(spark, path).select(*df.columns)) == rows_of(df)
+
+
 def test_snapshots_keep_types_and_nulls(spark):
     df = spark.createDataFrame([(1, 2, 3.5, "0 (A)", True), (1, 3, None, None, False), (2, 4, 1e-9, "x", None)],
                                "PerformanceId long, SeatId long, Price double, SeatStatusStr string, seat_available boolean")

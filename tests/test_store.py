@@ -53,6 +53,17 @@ def test_many_small_event_partitions_are_written_by_many_tasks(spark):
     assert rows_of(events_store.read_events(spark, path).select(*df.columns)) == rows_of(df)
 
 
+def test_many_small_production_partitions_are_written_by_many_tasks(spark):
+    df = spark.range(60).select(
+        F.lit("u").alias("url"), F.lit("s").alias("slug"), F.lit(dt.datetime(2026, 3, 1, 19, 30)).alias("timestamp"), F.lit("Sunday").alias("day"),
+        F.lit("Performance").alias("performanceType"), F.lit("Plain").alias("title"), F.col("id").alias("production_id"),
+        F.lit(dt.date(2026, 3, 1)).alias("date"), F.lit("19:30:00").alias("time"), F.format_string("%03d", "id").alias("performance_id"))
+    path = fresh_store(spark, "t-spread") + "/productions"
+    events_store.write_productions(df, path, replace="dynamic")
+    assert len(writing_tasks(spark, path)) > 4
+    assert rows_of(events_store.read_productions(spark, path).select(*df.columns)) == rows_of(df)
+
+
 def test_snapshots_keep_types_and_nulls(spark):
     df = spark.createDataFrame([(1, 2, 3.5, "0 (A)", True), (1, 3, None, None, False), (2, 4, 1e-9, "x", None)],
                                "PerformanceId long, SeatId long, Price double, SeatStatusStr string, seat_available boolean")

@@ -20,6 +20,7 @@ from stagelight.operators import casts as K
 from stagelight.operators import seats as S
 from stagelight.plans import seat_jobs
 from stagelight.session import fresh_store
+from stagelight.sources import events_store
 from stagelight.sources.payloads import failure_reason
 from stagelight.sources.tables import Landed
 from stagelight.streaming import availability, casts, events, seats as seat_stream
@@ -139,6 +140,19 @@ def test_event_compaction_changes_no_answer(spark):
     assert rows_of(events.run_event_stream(spark, lz.root, out, V, max_files=1)) == stored
 
 
+def test_compaction_merges_the_events_of_a_title(spark):
+    out = fresh_store(spark, "t-merge")
+    at = "timestamp_seconds(id * 86400)"
+    values = {"type": "'events'", "productionId": "1L", "timestamp": at, "location": "'Main Hall'", "title": "'Tosca'", "date": f"date({at})",
+              "time": "'19:30:00'", "first_poll_id": "1L", "first_fetched_at": "timestamp_seconds(0)"}
+    rows = spark.range(5).selectExpr(*[f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as `{f.name}`" for f in events.STATE])
+    events_store.write_events(rows, f"{out}/events")
+    stored = rows_of(events.read_stored_events(spark, out))
+    events.compact_events(spark, out)
+    assert rows_of(events.read_stored_events(spark, out)) == stored
+    assert [tuple(r) for r in events.stored_sizes(spark, out).collect()] == [("Main Hall", 5, 1)]
+
+
 def test_responses_of_one_batch_are_written_by_many_tasks(spark):
     src = data_dir("sf0.01")
     lz, out = Landing(src), fresh_store(spark, "t-landed")

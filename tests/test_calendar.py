@@ -15,6 +15,8 @@ from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE as V
 from stagelight.operators import calendar as C
 from stagelight.operators import colours
+from stagelight.plans import calendar_jobs
+from tests.conftest import rows_of
 
 NOW = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -224,3 +226,13 @@ def test_number_rows_is_consecutive_across_partitions(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit("x").alias("v")).repartition(7)
     got = colours.number_rows(df, ["k"]).collect()
     assert sorted((r.k, r.seq) for r in got) == [(i, i) for i in range(5000)]
+
+
+def test_stored_events_of_a_title_share_a_file(spark, listing, pages, tmp_path):
+    listing.write.parquet(f"{tmp_path}/listing_pages.parquet")
+    pages.write.parquet(f"{tmp_path}/production_pages.parquet")
+    want = C.stored_events(C.join_event_performances(C.dedup_events(C.flatten_events(listing, V)), C.production_activities(pages, V)))
+    columns = ["performanceId", "title", "timestamp", "productionId", "location"]
+    got = calendar_jobs.filtered_event_scan(spark, str(tmp_path), (), columns)
+    assert rows_of(got) == rows_of(want.select(columns))
+    assert len(got.inputFiles()) == want.select("location", "title").distinct().count() < want.count()

@@ -236,3 +236,10 @@ def test_stored_events_of_a_title_share_a_file(spark, listing, pages, tmp_path):
     got = calendar_jobs.filtered_event_scan(spark, str(tmp_path), (), columns)
     assert rows_of(got) == rows_of(want.select(columns))
     assert len(got.inputFiles()) == want.select("location", "title").distinct().count() < want.count()
+
+
+def test_events_view_reads_a_file_for_each_title(spark, listing, pages, tmp_path):
+    listing.write.parquet(f"{tmp_path}/listing_pages.parquet")
+    pages.write.parquet(f"{tmp_path}/production_pages.parquet")
+    view = calendar_jobs.events_view(spark, str(tmp_path))
+    assert len(view.inputFiles()) == view.select("location", "title").distinct().count() < view.count()

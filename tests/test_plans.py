@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from stagelight.config import DEFAULT_VENUE as V
+from stagelight.operators import sales
 from stagelight.operators import seats as S
-from stagelight.plans import calendar_jobs
+from stagelight.plans import calendar_jobs, seat_jobs
 from stagelight.sources import events_store
 from stagelight.sources.tables import Landed
 from tests.conftest import data_dir
@@ -37,3 +38,15 @@ def test_seat_table_runs_without_python(spark):
     assert "Python" not in timeline
     # The body is read once with only the columns the counts need.
     assert "ReadSchema: struct<poll_id:bigint,kind:string,performance_id:bigint,fetched_at:timestamp," in timeline
+
+
+def planned(df) -> str:
+    """The plan before Spark adapts it to what it has shuffled already."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_seat_table_does_not_shuffle_response_bodies(spark):
+    t = Landed(spark, data_dir("sf0.01"))
+    positions = spark.createDataFrame([("A1", "Parterre", 1.0, 1.0)], "SeatName string, ZoneName string, x double, y double")
+    chosen = [line for line in planned(S.seat_table(t.api_payloads, t.seat_statuses, positions, V)).splitlines() if "LeftSemi" in line]
+    assert len(chosen) == 3 and all("BroadcastHashJoin" in line for line in chosen)

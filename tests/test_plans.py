@@ -50,3 +50,8 @@ def test_seat_table_does_not_shuffle_response_bodies(spark):
     positions = spark.createDataFrame([("A1", "Parterre", 1.0, 1.0)], "SeatName string, ZoneName string, x double, y double")
     chosen = [line for line in planned(S.seat_table(t.api_payloads, t.seat_statuses, positions, V)).splitlines() if "LeftSemi" in line]
     assert len(chosen) == 3 and all("BroadcastHashJoin" in line for line in chosen)
+
+
+def test_price_legend_reads_a_stored_seat_table(spark):
+    files = seat_jobs.colour_convert(spark, data_dir("sf0.01")).inputFiles()
+    assert files and not [f for f in files if "api_payloads" in f]

@@ -53,7 +53,7 @@ def seat_popularity(seats: DataFrame, api: DataFrame, events: DataFrame) -> Data
     ``seats`` is the latest seat table. A place counts once a performance, free
     if any of its seat records is free.
     """
-    polls = seats.select("poll_id").distinct()
+    polls = F.broadcast(seats.select("poll_id").distinct())  # one for each performance
     records = parsed_payloads(api.join(polls, "poll_id", "left_semi"), "seats", prune(schemas.SEAT_RECORD, ["Id", "StatusChangedAt"]))
     changed = records.select("poll_id", F.explode("records").alias("r")).groupBy("poll_id", F.col("r.Id").alias("SeatId")).agg(
         F.min(T.iso_instant(F.col("r.StatusChangedAt"))).alias("changed_at"))

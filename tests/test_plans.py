@@ -55,3 +55,12 @@ def test_seat_table_does_not_shuffle_response_bodies(spark):
 def test_price_legend_reads_a_stored_seat_table(spark):
     files = seat_jobs.colour_convert(spark, data_dir("sf0.01")).inputFiles()
     assert files and not [f for f in files if "api_payloads" in f]
+
+
+def test_seat_popularity_does_not_shuffle_response_bodies(spark):
+    schema = ("PerformanceId long, poll_id long, SeatId long, ZoneNameGeneral string, SeatRow string, SeatNumber string, "
+              "SeatStatusId int, seat_available boolean, x double, y double")
+    events = spark.createDataFrame([], "performanceId string, timestamp timestamp")
+    plan = planned(sales.seat_popularity(spark.createDataFrame([], schema), Landed(spark, data_dir("sf0.01")).api_payloads, events))
+    chosen = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert len(chosen) == 1 and "BroadcastHashJoin" in chosen[0]

@@ -39,19 +39,14 @@ def value_runs(readings: DataFrame, key: list[str], carry: tuple[str, ...] = ())
 def value_changes(readings: DataFrame, key: list[str]) -> DataFrame:
     """Every change of a key's value: the poll that shows it, the poll before, the old and the new value.
 
-    Readings are compared within each month. Only changes and the first and last
-    readings of a month go on, to be compared across months.
+    A key is one seat or one price of a performance, so even a performance that
+    is polled very often is spread over the tasks. The number of tasks is kept,
+    as the rows take far more memory when sorted than when shuffled.
     """
-    month = Window.partitionBy(*key, "_month").orderBy("fetched_at", "poll_id")
-    known = readings.withColumn("_month", F.trunc("fetched_at", "month")).select(
-        *key, "fetched_at", "poll_id", F.lag("poll_id").over(month).alias("prev_poll_id"),
-        F.lag("value").over(month).alias("old_value"), F.col("value").alias("new_value"), F.lead("poll_id").over(month).isNull().alias("_last"),
-    )
-    first, same = F.col("prev_poll_id").isNull(), F.col("old_value").eqNullSafe(F.col("new_value"))
-    kept = known.where(first | F.col("_last") | ~same)
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = Window.partitionBy(*key).orderBy("fetched_at", "poll_id")
-    changes = kept.select(
-        *key, "fetched_at", "poll_id", F.coalesce("prev_poll_id", F.lag("poll_id").over(w)).alias("prev_poll_id"),
-        F.when(first, F.lag("new_value").over(w)).otherwise(F.col("old_value")).alias("old_value"), "new_value",
+    known = readings.select(*key, "fetched_at", "poll_id", "value").repartition(tasks, *key).select(
+        *key, "fetched_at", "poll_id", F.lag("poll_id").over(w).alias("prev_poll_id"),
+        F.lag("value").over(w).alias("old_value"), F.col("value").alias("new_value"),
     )
-    return changes.where(F.col("prev_poll_id").isNotNull() & ~same)
+    return known.where(F.col("prev_poll_id").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -15,6 +15,7 @@ from stagelight.config import DEFAULT_VENUE as V
 from stagelight.operators import calendar as C
 from stagelight.operators import casts as K
 from stagelight.operators import seats as S
+from stagelight.operators.runs import value_changes
 from stagelight.plans import calendar_jobs, seat_jobs
 from stagelight.session import fresh_store
 from stagelight.streaming import events
@@ -237,3 +238,10 @@ def test_productions_view_has_one_row_per_performance(spark):
     got = calendar_jobs.productions_view(spark, root).withColumn("us", F.unix_micros("timestamp")).collect()
     seconds = dt.datetime(2026, 3, 1, 19, 30, tzinfo=dt.timezone.utc).timestamp()
     assert [(r.production_id, r.performance_id, r.time, r.location, r.us) for r in got] == [(100, "007", "19:30:00", "Main Hall", seconds * 1e6)]
+
+
+def test_changes_keep_the_number_of_tasks(spark):
+    readings = spark.range(40).selectExpr("id % 20 as seat", "timestamp_seconds(id) as fetched_at", "id as poll_id", "id as value")
+    changes = value_changes(readings, ["seat"])
+    assert changes.count() == 20
+    assert changes.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stagelight import schemas
 from stagelight.functions import time as T
 from stagelight.operators.seats import price_records, seat_statuses_by_poll
+from stagelight.session import materialize
 from stagelight.sources.payloads import parsed_payloads, prune
 
 
@@ -22,26 +23,32 @@ def takings_estimate(api: DataFrame, sell_through: DataFrame, sold_ids: tuple[in
 
     A seat that was never seen free at a known price is worth its zone's first
     known price; without one it is worth nothing. ``sell_through`` names all polled performances.
-    Readings are joined on poll and seat and reduced by partial aggregation, so a
-    performance that is polled very often is never sorted in one task.
+    Seats are matched by performance and seat, so a performance that is polled very
+    often is spread over the tasks. The number of tasks is kept there, as these rows
+    take far more memory when sorted than when shuffled.
     """
     at = F.struct("fetched_at", "poll_id")
-    readings = seat_statuses_by_poll(api).where(F.col("SeatId").isNotNull())
-    prices = price_records(api).where("ZoneId is not null").groupBy("poll_id", "ZoneId").agg(F.min("price").alias("price")).where("price is not null")
+    tasks = int(api.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prices = price_records(api).where("ZoneId is not null").groupBy("poll_id", F.col("ZoneId").alias("zone")).agg(F.min("price").alias("price")).where("price is not null")
     # The last poll may list no seat at all, so it comes from the polls themselves.
-    polls = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["Id"]), dedupe=False).select(
-        F.col("performance_id").alias("PerformanceId"), "poll_id", "fetched_at").distinct()
-    last = polls.groupBy("PerformanceId").agg(F.max(at).alias("last"))
-    sold = readings.where(F.col("status").isin(list(sold_ids))).join(last, "PerformanceId").where(F.col("poll_id") == F.col("last.poll_id"))
-    sold = sold.select("PerformanceId", "SeatId", F.col("ZoneId").alias("zone"))
-    free = readings.where("status = 0").select("PerformanceId", "SeatId", "poll_id", "fetched_at").join(sold, ["PerformanceId", "SeatId"])
-    free = free.join(prices.withColumnRenamed("ZoneId", "zone"), ["poll_id", "zone"])
+    polls = materialize(parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["Id"]), dedupe=False).select(
+        F.col("performance_id").alias("PerformanceId"), "poll_id", "fetched_at").distinct())
+    last = F.broadcast(polls.groupBy("PerformanceId").agg(F.max(at).alias("last")).select("PerformanceId", "last.poll_id"))
+    sold = seat_statuses_by_poll(api.join(last, "poll_id", "left_semi")).where(F.col("SeatId").isNotNull() & F.col("status").isin(list(sold_ids)))
+    sold = sold.join(last, ["PerformanceId", "poll_id"], "left_semi").select("PerformanceId", "SeatId", F.col("ZoneId").alias("zone"))
+    sold = sold.repartition(tasks, "PerformanceId", "SeatId")
+    free = seat_statuses_by_poll(api).where("SeatId is not null and status = 0").select("PerformanceId", "SeatId", "poll_id", "fetched_at")
+    free = free.repartition(tasks, "PerformanceId", "SeatId").join(sold, ["PerformanceId", "SeatId"])
+    free = free.repartition(tasks, "poll_id", "zone").join(prices, ["poll_id", "zone"])
     seen = free.groupBy("PerformanceId", "SeatId").agg(F.max_by("price", at).alias("seen_price"))
-    first = polls.join(prices.withColumnRenamed("ZoneId", "zone"), "poll_id").groupBy("PerformanceId", "zone").agg(F.min_by("price", at).alias("first_price"))
-    worth = sold.join(seen, ["PerformanceId", "SeatId"], "left").join(first, ["PerformanceId", "zone"], "left")
-    price = F.coalesce("seen_price", "first_price")
-    total = worth.groupBy("PerformanceId").agg(
-        F.count(F.lit(1)).alias("sold_seats"), F.count("seen_price").alias("seen_free"), F.count_if(price.isNull()).alias("unpriced"), F.sum(price).alias("takings"))
+    first = polls.join(prices, "poll_id").groupBy("PerformanceId", "zone").agg(F.min_by("price", at).alias("first_price"))
+    # Seats of a zone that were never seen free have one price, so they are only counted.
+    zones = sold.join(seen, ["PerformanceId", "SeatId"], "left").groupBy("PerformanceId", "zone").agg(
+        F.count(F.lit(1)).alias("sold"), F.count("seen_price").alias("seen"), F.sum("seen_price").alias("seen_worth"))
+    unseen, first_price = F.col("sold") - F.col("seen"), F.col("first_price")
+    total = zones.join(first, ["PerformanceId", "zone"], "left").groupBy("PerformanceId").agg(
+        F.sum("sold").alias("sold_seats"), F.sum("seen").alias("seen_free"), F.sum(F.when(first_price.isNull(), unseen)).alias("unpriced"),
+        F.sum(F.coalesce("seen_worth", F.lit(0.0)) + unseen * F.coalesce(first_price, F.lit(0.0))).alias("takings"))
     none = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
     return sell_through.select("PerformanceId", "title").join(total, "PerformanceId", "left").select(
         "PerformanceId", "title", none("sold_seats", "bigint"), none("seen_free", "bigint"), none("unpriced", "bigint"), none("takings", "double"))

@@ -47,3 +47,11 @@ def test_popular_places(spark):
     found = sales.seat_popularity(seats, spark.createDataFrame(api, schemas.API_PAYLOADS), events).collect()
     # Place A2 is free in performance 7, as one of its records is; when it was taken in 8 is not known.
     assert sorted(tuple(r)[2:] for r in found) == [("1", 1.0, 2.0, 2, 2, 1.0, 0.75, 7.5), ("2", 3.0, 2.0, 2, 1, 0.5, 0.75, None)]
+
+
+def test_takings_keep_the_number_of_tasks(spark):
+    api = spark.createDataFrame([response(1, "seats", 7, 1, [seat(1, 5, 3)]), response(1, "prices", 7, 1, [price(5, 10.0)])], schemas.API_PAYLOADS)
+    names = spark.createDataFrame([(7, "T")], "PerformanceId long, title string")
+    takings = sales.takings_estimate(api, names, (3,))
+    assert takings._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 3
+    assert [tuple(r) for r in takings.collect()] == [(7, "T", 1, 0, 0, 10.0)]

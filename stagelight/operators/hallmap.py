@@ -35,13 +35,11 @@ def seat_names_by_id(api: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     ``ids`` is given, only those seat ids are kept before the aggregation.
     """
     p = parsed_payloads(api, "seats", prune(schemas.SEAT_RECORD, ["Id", "SeatRow", "SeatNumber"]), dedupe=False)
-    recs = p.select(F.inline("records")).select(
-        F.col("Id").alias("SeatId"), F.concat("SeatRow", "SeatNumber").alias("SeatName")
-    )
+    recs = p.select(F.inline("records")).withColumnRenamed("Id", "SeatId").where(F.col("SeatId").isNotNull())
     if ids is not None:
         # The ids come from one drawing, so their number is bounded by the hall.
         recs = recs.join(F.broadcast(ids), "SeatId", "left_semi")
-    return recs.where(F.col("SeatId").isNotNull()).groupBy("SeatId").agg(F.min("SeatName").alias("SeatName"))
+    return recs.groupBy("SeatId").agg(F.min(F.concat("SeatRow", "SeatNumber")).alias("SeatName"))
 
 
 def resolve_icon_seats(positions: DataFrame, api: DataFrame, venue: VenueConfig) -> DataFrame:

@@ -52,6 +52,14 @@ def test_seat_table_does_not_shuffle_response_bodies(spark):
     assert len(chosen) == 3 and all("BroadcastHashJoin" in line for line in chosen)
 
 
+def test_seat_table_sorts_no_seats_as_rows(spark):
+    t = Landed(spark, data_dir("sf0.01"))
+    positions = spark.createDataFrame([("A1", "Parterre", 1.0, 1.0)], "SeatName string, ZoneName string, x double, y double")
+    plan = planned(S.seat_table(t.api_payloads, t.seat_statuses, positions, V))
+    after_explode = plan[:plan.index("Generate ")]
+    assert "Aggregate" not in after_explode and "Sort" not in after_explode and "hashpartitioning" not in after_explode
+
+
 def test_price_legend_reads_a_stored_seat_table(spark):
     files = seat_jobs.colour_convert(spark, data_dir("sf0.01")).inputFiles()
     assert files and not [f for f in files if "api_payloads" in f]

@@ -10,6 +10,7 @@ import pytest
 from stagelight import schemas
 from stagelight.config import DEFAULT_VENUE as V
 from stagelight.operators import seats as S
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -98,6 +99,14 @@ def test_seat_table_rows(table):
     assert (box.SeatStatusStr, box.seat_available, box.x, box.y) == ("Not enabled", True, 9.0, 9.0)
 
 
+def test_a_repeated_seat_counts_where_the_drawing_has_it(spark, statuses, positions):
+    # Responses made up for the test: the dearer record of seat 1 is the only one with a place in the drawing.
+    listed = [seat(1, "Z", "9", 0, 0), seat(1, "Box 1", "1", 1, 3), seat(1, None, "1", 0, 0), seat(None, "A", "1", 0, 0), seat(None, "A", "2", 0, 3)]
+    rows = [payload(40, "seats", 4, 0, listed), payload(40, "prices", 4, 0, [price(0, 1, 5.0, True), price(1, 1, 60.0, True)]), payload(40, "zones", 4, 0, ZONES)]
+    got = S.seat_table(spark.createDataFrame(rows, schemas.API_PAYLOADS), statuses, positions, V)
+    assert rows_of(got, ["SeatId", "SeatName", "Price"]) == [(1, "Box 11", 60.0), (None, "A1", 5.0)]
+
+
 def test_summaries(table):
     c = S.available_seat_count(table).collect()
     assert [(r.PerformanceId, r.seats, r.available_seats, r.priced_available_seats, r.cheapest_available_price)

@@ -100,7 +100,8 @@ def run_seat_stream(spark: SparkSession, root: str, out: str, venue: VenueConfig
             folders = F.col("usable") & F.col("polls").between(low // FOLDER_POLLS, high // FOLDER_POLLS)
             landed = spark.read.schema(LANDED).parquet(f"{out}/landed").where(folders)
             rows = seats.seat_table(landed, t.seat_statuses, positions, venue, polls=complete)
-            store.write_partitioned(rows, f"{out}/seat_table", ["PerformanceId"])
+            # A performance has one current poll, and the seats of a poll come from one task.
+            store.write_partitioned(rows, f"{out}/seat_table", ["PerformanceId"], gathered=True)
         store.write_batch(changed, f"{out}/current_polls", batch_id)
 
     facts = spark.readStream.schema(LANDED)

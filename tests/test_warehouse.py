@@ -99,3 +99,10 @@ def test_large_partitions_are_written_by_several_tasks(spark, tmp_path):
     files = [f.rsplit("/", 2)[1] for f in spark.read.parquet(str(tmp_path / "t")).inputFiles()]
     assert files.count("part=1") > 3 and len(files) - files.count("part=1") == 10
     assert spark.read.parquet(str(tmp_path / "t")).count() == 40_000
+
+
+def test_gathered_partitions_are_written_where_they_lie(spark, tmp_path):
+    df = spark.range(0, 8, 1, 2).withColumn("part", F.col("id") % 2)
+    store.write_partitioned(df, str(tmp_path / "t"), ["part"], gathered=True)
+    assert len(list((tmp_path / "t").glob("part=*/*.parquet"))) == 4
+    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [(i, i % 2) for i in range(8)]

@@ -60,6 +60,12 @@ def test_seat_table_sorts_no_seats_as_rows(spark):
     assert "Aggregate" not in after_explode and "Sort" not in after_explode and "hashpartitioning" not in after_explode
 
 
+def test_local_times_are_worked_out_for_first_listings_only(spark):
+    plan = planned(calendar_jobs.all_events(spark, data_dir("sf0.01")))
+    scan = plan.index("FileScan parquet [poll_id")
+    assert "from_utc_timestamp" not in plan[plan.rindex("partial_min", 0, scan):scan]
+
+
 def test_price_legend_reads_a_stored_seat_table(spark):
     files = seat_jobs.colour_convert(spark, data_dir("sf0.01")).inputFiles()
     assert files and not [f for f in files if "api_payloads" in f]
